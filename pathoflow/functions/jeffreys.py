@@ -10,16 +10,23 @@ distinct (k, n) pair.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so Python workers need only NumPy and
+# pandas, not this package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TINY = 1e-300
 _EPS = 1e-15
 
+
 def _lg(x: np.ndarray) -> np.ndarray:
     """Elementwise log-gamma (NumPy has none; the ufunc is built per call so
     nothing unpicklable is captured by the UDF)."""
