@@ -319,3 +319,145 @@ def zip_menu(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) ->
     z = (zip_case_curation(spark, data_dir, as_of).select("ziptext")
          .filter(F.col("ziptext").isNotNull()).distinct())
     return z.withColumn("position", F.row_number().over(Window.orderBy("ziptext")))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables (registered as views under their
+# names) that state the results of the queries above with the default
+# parameters; the tests compare each query with its statement.
+
+_DEDUP_CTE = """
+dedup_rows as (select distinct ziptext, cast(timezone('UTC', updatedate) as date) as day,
+                      ingest_order, case_count
+               from zip_case_reports),
+dedup as (select ziptext, day,
+                 arg_max(case_count, ingest_order) filter (where case_count is not null)
+                     as case_count,
+                 count(*) as reports
+          from dedup_rows group by ziptext, day),
+incidents as (select ziptext, day, coalesce(case_count, 0) as case_count,
+                     case when lag(coalesce(case_count, 0)) over w is null
+                          then coalesce(case_count, 0)
+                          else greatest(coalesce(case_count, 0)
+                                        - lag(coalesce(case_count, 0)) over w, 0) end
+                         as new_cases
+              from dedup window w as (partition by ziptext order by day)),
+weekly_reports as (select ziptext, day, new_cases from incidents where day > date '2021-06-28'),
+weekly_bounds as (select ziptext, min(day) as lo, max(day) as hi from weekly_reports group by 1),
+weekly_days as (select ziptext, cast(unnest(generate_series(lo, hi, interval 1 day)) as date) as day
+                from weekly_bounds),
+weekly_spread as (select wd.ziptext, wd.day,
+                         max(wr.new_cases) over (partition by wd.ziptext order by wd.day
+                             range between current row and interval 6 days following) / 7.0
+                             as new_cases
+                  from weekly_days wd left join weekly_reports wr
+                    on wd.ziptext = wr.ziptext and wd.day = wr.day)
+"""
+
+REPORT_DEDUP_SQL = f"with {_DEDUP_CTE} select ziptext, day, case_count, reports from dedup"
+
+CUMULATIVE_TO_INCIDENT_SQL = f"with {_DEDUP_CTE} select ziptext, day, case_count, new_cases from incidents"
+
+MONOTONE_REPAIR_SQL = f"""with {_DEDUP_CTE}
+select ziptext, day, case_count,
+       max(coalesce(case_count, 0)) over (partition by ziptext order by day
+                                          rows between unbounded preceding and current row)
+           as repaired
+from dedup"""
+
+DAILY_DENSIFY_SQL = f"""with {_DEDUP_CTE},
+bounds as (select ziptext, min(day) as lo, max(day) as hi from dedup group by 1),
+days as (select ziptext, cast(unnest(generate_series(lo, hi, interval 1 day)) as date) as day
+         from bounds)
+select days.ziptext, days.day, dedup.case_count, dedup.reports is not null as reported
+from days left join dedup on days.ziptext = dedup.ziptext and days.day = dedup.day"""
+
+WEEKLY_TO_DAILY_SQL = f"with {_DEDUP_CTE} select ziptext, day, new_cases from weekly_spread"
+
+RUNNING_TOTAL_SQL = f"""with {_DEDUP_CTE}
+select ziptext, day, new_cases,
+       case when new_cases is not null then
+            sum(new_cases) over (partition by ziptext order by day
+                                 rows between unbounded preceding and current row) end
+           as case_count
+from weekly_spread"""
+
+DAYS_BEFORE_ANCHOR_SQL = f"""with {_DEDUP_CTE}
+select ziptext, day, cast(date '2024-06-30' - day as integer) as days_past from dedup"""
+
+_ZIP_CASES_CTE = f"""{_DEDUP_CTE},
+areas as (select zip as ziptext,
+                 case when regexp_matches(trim(replace(total_population, ',', '')), '^[+-]?[0-9]+$')
+                      then cast(trim(replace(total_population, ',', '')) as bigint) end
+                     as population,
+                 replace(treatment_plant, ' ', '') as plant
+          from zip_areas),
+zip_daily as (select ziptext, day, new_cases from incidents where day <= date '2021-06-28'
+              union all select ziptext, day, new_cases from weekly_spread),
+zip_cases as (select z.day as updatedate, z.ziptext, 'Harbor County' as state,
+                     case when z.new_cases is not null then
+                          sum(z.new_cases) over (partition by z.ziptext order by z.day
+                              rows between unbounded preceding and current row) end as case_count,
+                     z.new_cases, a.population,
+                     cast(date '2024-06-30' - z.day as integer) as days_past,
+                     coalesce(a.plant, 'Other') as catchment
+              from zip_daily z left join areas a on z.ziptext = a.ziptext)
+"""
+
+ZIP_CASE_CURATION_SQL = f"with {_ZIP_CASES_CTE} select * from zip_cases"
+
+_STATE_CASES_CTE = """
+state_files as (select distinct file_name,
+                       strptime(regexp_extract(file_name, '([0-9]{8})[^0-9]*$', 1), '%Y%m%d')::date
+                           as file_date
+                from state_case_files),
+chosen as (select file_name from state_files
+           where file_date between date '2024-06-30' - 9 and date '2024-06-30'
+           order by file_date desc, file_name desc limit 1),
+state_long as (unpivot (select * exclude (file_name, cve_ent) from state_case_files
+                        where file_name = (select file_name from chosen))
+               on columns('^d_[0-9]{8}$') into name d value v),
+state_cases as (select updatedate, ziptext, state, case_count, new_cases, population,
+                       days_past, catchment
+                from (select strptime(substr(d, 3), '%Y%m%d')::date as updatedate,
+                             cast(null as varchar) as ziptext, nombre as state,
+                             cast(sum(v) over (partition by nombre
+                                  order by strptime(substr(d, 3), '%Y%m%d')
+                                  rows between unbounded preceding and current row) as double)
+                                 as case_count,
+                             cast(v as double) as new_cases, poblacion as population,
+                             cast(date '2024-06-30' - strptime(substr(d, 3), '%Y%m%d')::date
+                                  as integer) as days_past,
+                             cast(null as varchar) as catchment
+                      from state_long)
+                where case_count > 0)
+"""
+
+STATE_CASE_CURATION_SQL = f"with {_STATE_CASES_CTE} select * from state_cases"
+
+CASES_CTE = f"""{_ZIP_CASES_CTE}, {_STATE_CASES_CTE},
+cases as (select * from zip_cases union all by name select * from state_cases)
+"""
+
+CASE_CURATION_SQL = f"with {CASES_CTE} select * from cases"
+
+LATEST_ZIP_TOTALS_SQL = f"""with {_ZIP_CASES_CTE}
+select ziptext, max(updatedate) as updatedate,
+       arg_max(case_count, updatedate) filter (where case_count is not null) as case_count,
+       arg_max(new_cases, updatedate) filter (where new_cases is not null) as new_cases,
+       arg_max(population, updatedate) filter (where population is not null) as population,
+       arg_max(catchment, updatedate) filter (where catchment is not null) as catchment
+from zip_cases group by ziptext"""
+
+ZIP_MENU_SQL = f"""with {_ZIP_CASES_CTE}
+select ziptext, cast(row_number() over (order by ziptext) as integer) as position
+from (select distinct ziptext from zip_cases where ziptext is not null)"""
+
+STATE_CASES_LONG_SQL = """
+with long as (unpivot (select file_name, nombre, columns('^d_[0-9]{8}$') from state_case_files)
+              on columns('^d_[0-9]{8}$') into name d value v)
+select strptime(regexp_extract(file_name, '([0-9]{8})[^0-9]*$', 1), '%Y%m%d')::date as file_date,
+       nombre, strptime(substr(d, 3), '%Y%m%d')::date as day, v as new_cases,
+       sum(v) over (partition by file_name, nombre order by d
+                    rows between unbounded preceding and current row) as case_count
+from long"""

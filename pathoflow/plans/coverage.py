@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathoflow.functions.columns import epiweek, guarded_ratio
-from pathoflow.plans.cases import (DEFAULT_AS_OF, HOME_REGION, case_curation, latest_zip_totals_of,
-                                   region_cases, zip_case_curation)
-from pathoflow.plans.genomes import genome_curation, sequence_window_filter_of
+from pathoflow.plans.cases import (CASES_CTE, DEFAULT_AS_OF, HOME_REGION, case_curation,
+                                   latest_zip_totals_of, region_cases, zip_case_curation)
+from pathoflow.plans.genomes import SEQUENCES_CTE, genome_curation, sequence_window_filter_of
 
 
 def _zip_list(zips) -> list[str] | None:
@@ -186,3 +186,39 @@ def facet_counts(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
     return (labelled.withColumn("position", F.row_number().over(
         Window.partitionBy("facet").orderBy("label")))
             .select("facet", "value", "sequences", "label", "position"))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating the results of the
+# queries above with their default parameters (home region, no filters).
+
+_DAILY_CTE = f"""{SEQUENCES_CTE}, {CASES_CTE},
+seq_daily as (select collection_date as date, count(*) as new_sequences from sequences
+              where state = 'Harbor County' and collection_date is not null group by 1),
+case_daily as (select updatedate as date, sum(case_count) as total from cases
+               where ziptext is not null group by 1),
+aligned as (select coalesce(s.date, c.date) as date,
+                   cast(coalesce(s.new_sequences, 0) as double) as new_sequences, c.total
+            from seq_daily s full join case_daily c on s.date = c.date),
+running as (select date, new_sequences,
+                   max(coalesce(total, 0)) over (order by date rows between unbounded preceding
+                                                 and current row) as cases,
+                   sum(new_sequences) over (order by date rows between unbounded preceding
+                                            and current row) as sequences
+            from aligned),
+daily as (select date, cases, new_sequences, sequences,
+                 case when lag(cases) over (order by date) is null then 0.0
+                      else greatest(cases - lag(cases) over (order by date), 0.0) end as new_cases
+          from running)
+"""
+
+DAILY_SEQUENCING_COVERAGE_SQL = f"with {_DAILY_CTE} select * from daily"
+
+WEEKLY_SEQUENCING_FRACTION_SQL = f"""with {_DAILY_CTE}
+select epiweek, new_sequences, new_cases,
+       case when new_sequences = 0 and new_cases = 0 then 0.0
+            when new_cases = 0 then null else new_sequences / new_cases end as fraction
+from (select date - cast(dayofweek(date) as integer) as epiweek,
+             sum(new_sequences) as new_sequences, sum(new_cases) as new_cases
+      from daily group by 1)
+where new_sequences <> 0"""

@@ -262,3 +262,109 @@ def sequence_window_filter(spark: SparkSession, data_dir: str, region: str = HOM
 
 
 __all__ = ["RepeatedKeyError"]
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating the results of the
+# queries above; the tests compare each query with its statement.
+
+def _key_sql(v: str) -> str:
+    after = f"substr({v}, strpos({v}, 'GENO-') + 5)"
+    return (f"(case when strpos({v}, 'GENO-') > 0 and regexp_matches({after}, '^[0-9]') "
+            f"then regexp_extract({after}, '^([0-9]+)', 1) else {v} end)")
+
+
+def _zip_sql(raw: str) -> tuple[str, str]:
+    rest = f"split_part(split_part({raw}, '-', 1), ':', 1)"
+    blank = f"({raw} is null or regexp_matches({rest}, '^\\s*$'))"
+    trimmed = f"regexp_replace({rest}, '^\\s+|\\s+$', '', 'g')"
+    numeric = f"regexp_matches({trimmed}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')"
+    zip_ = (f"(case when not {blank} and {numeric} then cast(cast(abs(round_even(cast({trimmed} "
+            f"as decimal(38,10)), 0)) as decimal(38,0)) as varchar) end)")
+    return zip_, f"(not {blank} and not {numeric})"
+
+
+ZIP_CLEAN_SQL = (f"select raw, {_zip_sql('raw')[0]} as zip, {_zip_sql('raw')[1]} as is_text "
+                 f"from (select distinct zipcode as raw from genome_metadata)")
+
+SAMPLE_KEY_SQL = f"""
+select 'genome' as side, value, {_key_sql('value')} as key
+from (select distinct id as value from genome_metadata)
+union all
+select 'call' as side, value, {_key_sql('value')} as key
+from (select distinct taxon as value from lineage_calls)"""
+
+EPIWEEK_SQL = """
+select d as collection_date, d - cast(dayofweek(d) as integer) as epiweek
+from (select distinct try_strptime(collection_date, '%Y-%m-%d')::date as d from genome_metadata
+      where regexp_matches(collection_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'))
+where d is not null"""
+
+_SCREEN_CTE = """
+screened as (select g.*, case when location = 'North America/USA/Westland/Harbor County'
+                              then 'Harbor County' else 'Costa Alta' end as state
+             from (select distinct * from genome_metadata) g
+             where (location = 'North America/USA/Westland/Harbor County'
+                    or starts_with(location, 'North America/Mexico/Costa Alta'))
+               and collection_date is not null and not starts_with(collection_date, '19')
+               and not contains(collection_date, '/')
+               and collection_date not in ('NaT', 'nan', 'Unknown', 'missing')
+               and (host is null or host not in ('Environment', 'Environmental'))
+               and id not in (select entry from sample_lists where list_name = 'blocked'))
+"""
+
+_ATTRIBUTION_CTE = f"""{_SCREEN_CTE},
+lab_alias as (select entry, arg_max_null(value, line_no) as value from sample_lists
+              where list_name = 'lab_alias' group by entry),
+provider_alias as (select entry, arg_max_null(value, line_no) as value from sample_lists
+                   where list_name = 'provider_alias' group by entry),
+campus as (select entry, arg_max_null(value, line_no) as value from sample_lists
+           where list_name = 'campus_provider' group by entry),
+labelled as (select s.*, case when la.entry is not null then la.value else s.originating_lab end
+                              as lab
+             from screened s left join lab_alias la on s.originating_lab = la.entry),
+sequenced as (select l.*,
+                     case when l.id in (select entry from sample_lists where list_name = 'county_lab')
+                               or starts_with(l.id, 'CTY-PHL-') then 'County Public Health Lab'
+                          when l.authors = 'Quillon' then 'Quillon'
+                          when l.lab = 'Campus Screening Lab' then 'Campus Screening Lab'
+                          else 'Core Genomics Lab' end as sequencer,
+                     case when l.lab = 'Campus Screening Lab' then c.value else l.lab end
+                         as provider_raw
+              from labelled l left join campus c on l.id = c.entry),
+attributed as (select q.*, coalesce(case when pa.entry is not null then pa.value
+                                         else q.provider_raw end, q.sequencer) as provider
+               from sequenced q left join provider_alias pa on q.provider_raw = pa.entry)
+"""
+
+METADATA_SCREEN_SQL = f"""with {_SCREEN_CTE}
+select id, collection_date, location, authors, originating_lab, zipcode, host,
+       percent_coverage_cds, state from screened"""
+
+LAB_ALIAS_RECODE_SQL = """
+with lab_alias as (select entry, arg_max_null(value, line_no) as value from sample_lists
+                   where list_name = 'lab_alias' group by entry)
+select l.originating_lab, case when a.entry is not null then a.value else l.originating_lab end
+    as lab
+from (select distinct originating_lab from genome_metadata) l
+left join lab_alias a on l.originating_lab = a.entry"""
+
+SEQUENCER_PROVIDER_ATTRIBUTION_SQL = f"""with {_ATTRIBUTION_CTE}
+select id, lab, sequencer, provider from attributed"""
+
+SEQUENCES_CTE = f"""{_ATTRIBUTION_CTE},
+calls as (select {_key_sql('taxon')} as key, lineage from (select distinct * from lineage_calls)),
+keyed as (select a.*, {_key_sql('a.id')} as key,
+                 case when regexp_matches(a.collection_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                      then try_strptime(a.collection_date, '%Y-%m-%d')::date end as cdate
+          from attributed a),
+anchor as (select max(cdate) as newest from keyed),
+sequences as (select k.id, k.cdate as collection_date, {_zip_sql('k.zipcode')[0]} as zipcode,
+                     k.cdate - cast(dayofweek(k.cdate) as integer) as epiweek,
+                     cast(anchor.newest - k.cdate as integer) as days_past,
+                     k.sequencer, k.provider, c.lineage, k.state
+              from keyed k cross join anchor left join calls c on k.key = c.key
+              where c.lineage is null or c.lineage not in ('None', 'Unassigned'))
+"""
+
+GENOME_CURATION_SQL = f"with {SEQUENCES_CTE} select * from sequences"
