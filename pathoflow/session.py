@@ -15,7 +15,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, app_name: str = "pathoflow",
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  warehouse_dir: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs assume.
 
     UTC session time zone (report days are UTC calendar dates), adaptive
@@ -32,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "pathoflow",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

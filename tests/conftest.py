@@ -1,13 +1,10 @@
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-session_module = __import__("pathoflow.session", fromlist=["build_session"])
-build_session = session_module.build_session
+from pathoflow.session import build_session
 
 
 def data_root() -> Path:
@@ -22,8 +19,8 @@ def data_root() -> Path:
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-")
     session = build_session("local[*]", shuffle_partitions=8,
-                            checkpoint_dir=f"{scratch}/checkpoints")
-    session.conf.set("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+                            checkpoint_dir=f"{scratch}/checkpoints",
+                            warehouse_dir=f"{scratch}/warehouse")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -41,4 +38,5 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return str(data_root().parent / "odd") if (data_root().parent / "odd").exists() else None
+    odd = data_root() / "odd"
+    return str(odd) if odd.exists() else None
