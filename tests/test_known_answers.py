@@ -150,3 +150,15 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.select(series.utc_day("ts")).first()[0] == D(2021, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_mixture_fit_recovers_a_known_curve():
+    from pathoflow.functions.mixture_fit import fit_mixture, mixture
+    truth = np.array([0.02, 0.12, 0.004, 0.09, 3e-7, 0.11, 2e-9, 0.08, 1e-11, 0.06])
+    start = np.array([0.01, 0.1, 0.003, 0.1, 2e-7, 0.1, 1e-9, 0.1, 1e-11, 0.05])
+    t = np.arange(1, 401, dtype=float)
+    y = mixture(t, truth)
+    theta, sigma, converged, rss = fit_mixture(t, y, start)
+    assert rss < 1e-4 * float(y @ y)
+    assert np.max(np.abs(mixture(t, theta) - y)) < 0.02
+    assert np.all(theta > 0) and sigma.shape == (10,)
