@@ -189,30 +189,50 @@ def lineage_join_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.unionByName(repeats)
 
 
+def authors_digest(authors: str | F.Column) -> F.Column:
+    """128-bit fingerprint of the authors text: two independently seeded
+    64-bit hashes, so rows that differ only in authors stay distinct."""
+    a = F.col(authors) if isinstance(authors, str) else authors
+    return F.struct(F.xxhash64(a).alias("h1"), F.xxhash64(F.lit("\u0001"), a).alias("h2"),
+                    F.length(a).alias("n"))
+
+
 def screened_genomes_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screened distinct genomes with the long authors text folded into a
-    company flag and a SHA-256 digest before the distinct, so the shuffle
-    carries 32 bytes instead of up to a few kilobytes per row."""
+    company flag and a fingerprint before the distinct, so the shuffle
+    carries a few bytes instead of up to a few kilobytes per row."""
     g = read_table(spark, data_dir, "genome_metadata")
     folded = (g.withColumn("_company", F.coalesce(F.col("authors") == COMPANY, F.lit(False)))
-              .withColumn("_authors_digest", F.sha2(F.col("authors"), 256))
+              .withColumn("_authors_digest", authors_digest("authors"))
               .drop("authors"))
     lists = read_table(spark, data_dir, "sample_lists")
     return screen(folded, lists).dropDuplicates()
 
 
-def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame) -> DataFrame:
+def newest_screened_date(genomes: DataFrame, lists: DataFrame) -> F.Column:
+    """Newest collection date among screened genomes, as a scalar subquery.
+
+    The maximum needs no dedup, so it reads only the four columns the
+    screen looks at.
+    """
+    narrow = genomes.select("id", "collection_date", "location", "host")
+    return (screen(narrow, lists)
+            .agg(F.max(parse_iso_date("collection_date"))).scalar())
+
+
+def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame,
+                   anchor: F.Column) -> DataFrame:
     """The curation steps after the screen, for any screened input.
 
     ``screened`` holds distinct screened genome rows with a ``_company``
-    flag; ``calls`` distinct lineage calls with ``key``.  A genome-side key
-    repeat fails the job inside the same plan (``raise_error``).
+    flag; ``calls`` distinct lineage calls with ``key``; ``anchor`` the
+    recency anchor.  A genome-side key repeat fails the job inside the same
+    plan (``raise_error``).
     """
     base = (screened
             .withColumn("collection_date", parse_iso_date("collection_date"))
             .withColumn("zipcode", clean_zip("zipcode"))
             .withColumn("key", sample_key("id")))
-    anchor = base.agg(F.max("collection_date")).scalar()
     attributed = attribute(base, lists)
     joined = attributed.join(calls.select("key", "lineage"), "key", "left")
     counted = joined.withColumn("_per_key", F.count(F.lit(1)).over(Window.partitionBy("key")))
@@ -234,7 +254,8 @@ def genome_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = distinct_calls(spark, data_dir)
     assert_unique(calls, ["key"], "lineage_calls sample key")
     lists = read_table(spark, data_dir, "sample_lists")
-    return curate_genomes(screened_genomes_compact(spark, data_dir), calls, lists)
+    anchor = newest_screened_date(read_table(spark, data_dir, "genome_metadata"), lists)
+    return curate_genomes(screened_genomes_compact(spark, data_dir), calls, lists, anchor)
 
 
 def sequence_window_filter_of(seqs: DataFrame, region: str = HOME_REGION,

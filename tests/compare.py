@@ -25,18 +25,19 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.date() if v.time() == dt.time() else v
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+    """Sort key; floats are rounded so that last-digit differences between
+    engines do not reorder rows."""
+    return tuple((0, "") if v is None else
+                 (1, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def rows_of_spark(df) -> list[tuple]:
