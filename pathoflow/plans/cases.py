@@ -461,3 +461,17 @@ select strptime(regexp_extract(file_name, '([0-9]{8})[^0-9]*$', 1), '%Y%m%d')::d
        sum(v) over (partition by file_name, nombre order by d
                     rows between unbounded preceding and current row) as case_count
 from long"""
+
+CASE_WINDOW_FILTER_SQL = f"with {CASES_CTE} select * from cases where ziptext is not null"
+
+POPULATION_JOIN_SQL = f"""with {_ZIP_CASES_CTE}
+select d.ziptext, d.day, a.population from dedup d left join areas a on d.ziptext = a.ziptext"""
+
+CATCHMENT_JOIN_SQL = f"""with {_ZIP_CASES_CTE}
+select d.ziptext, d.day, coalesce(a.plant, 'Other') as catchment
+from dedup d left join areas a on d.ziptext = a.ziptext"""
+
+LATEST_STATE_SNAPSHOT_SQL = f"""with {_STATE_CASES_CTE}
+select s.file_name, f.file_date, s.cve_ent, s.nombre, s.poblacion
+from state_case_files s join state_files f on s.file_name = f.file_name
+where s.file_name = (select file_name from chosen)"""

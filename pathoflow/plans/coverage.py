@@ -222,3 +222,68 @@ from (select date - cast(dayofweek(date) as integer) as epiweek,
              sum(new_sequences) as new_sequences, sum(new_cases) as new_cases
       from daily group by 1)
 where new_sequences <> 0"""
+
+_HOME_CTE = f"""{SEQUENCES_CTE}, {CASES_CTE},
+home as (select * from sequences where state = 'Harbor County'),
+zip_totals as (select ziptext,
+                      arg_max(case_count, updatedate) filter (where case_count is not null)
+                          as case_count
+               from cases where ziptext is not null group by ziptext),
+zip_coverage as (select t.ziptext, t.case_count, coalesce(h.n, 0) as sequences,
+                        case when coalesce(h.n, 0) = 0 and t.case_count = 0 then 0.0
+                             when t.case_count = 0 then null
+                             else coalesce(h.n, 0) / t.case_count end as fraction
+                 from zip_totals t left join (select zipcode, count(*) as n from home
+                                              where zipcode is not null group by 1) h
+                   on t.ziptext = h.zipcode)
+"""
+
+SEQUENCE_WINDOW_FILTER_SQL = f"with {_HOME_CTE} select * from home"
+
+SEQUENCE_COUNTS_SQL = f"""with {_HOME_CTE}
+select strftime(collection_date, '%Y-%m-%d') as value, count(id) as sequences from home
+where collection_date is not null group by 1"""
+
+FACET_COUNTS_SQL = f"""with {_HOME_CTE},
+f as (select 'provider' as facet, provider as value, count(*) as sequences from home
+      where provider is not null group by 2
+      union all
+      select 'sequencer', sequencer, count(*) from home where sequencer is not null group by 2)
+select facet, value, sequences, value || ' (' || sequences || ')' as label,
+       cast(row_number() over (partition by facet order by value || ' (' || sequences || ')')
+            as integer) as position
+from f"""
+
+ZIP_SEQUENCING_COVERAGE_SQL = f"with {_HOME_CTE} select * from zip_coverage"
+
+ZIP_COVERAGE_RANKING_SQL = f"""with {_HOME_CTE}
+select * from (select cast(row_number() over (order by sequences desc nulls last, ziptext)
+                           as integer) as rank, ziptext, case_count, sequences, fraction
+               from zip_coverage) where rank <= 66"""
+
+ZIP_WEEKLY_SEQUENCING_FRACTION_SQL = f"""with {_HOME_CTE},
+zips as (select distinct ziptext from cases where ziptext is not null),
+seq_daily as (select zipcode as ziptext, collection_date as date, count(*) as n from home
+              where zipcode in (select ziptext from zips) and collection_date is not null
+              group by 1, 2),
+case_daily as (select ziptext, updatedate as date, sum(case_count) as total from cases
+               where ziptext is not null group by 1, 2),
+aligned as (select coalesce(s.ziptext, c.ziptext) as ziptext, coalesce(s.date, c.date) as date,
+                   cast(coalesce(s.n, 0) as double) as new_sequences, c.total
+            from seq_daily s full join case_daily c on s.ziptext = c.ziptext and s.date = c.date),
+running as (select ziptext, date, new_sequences,
+                   max(coalesce(total, 0)) over (partition by ziptext order by date
+                       rows between unbounded preceding and current row) as cases
+            from aligned),
+daily as (select ziptext, date, new_sequences,
+                 case when lag(cases) over (partition by ziptext order by date) is null then 0.0
+                      else greatest(cases - lag(cases) over (partition by ziptext order by date),
+                                    0.0) end as new_cases
+          from running)
+select ziptext, epiweek, new_sequences, new_cases,
+       case when new_sequences = 0 and new_cases = 0 then 0.0
+            when new_cases = 0 then null else new_sequences / new_cases end as fraction
+from (select ziptext, date - cast(dayofweek(date) as integer) as epiweek,
+             sum(new_sequences) as new_sequences, sum(new_cases) as new_cases
+      from daily group by 1, 2)
+where new_sequences <> 0"""

@@ -389,3 +389,15 @@ sequences as (select k.id, k.cdate as collection_date, {_zip_sql('k.zipcode')[0]
 """
 
 GENOME_CURATION_SQL = f"with {SEQUENCES_CTE} select * from sequences"
+
+LINEAGE_JOIN_VALIDATION_SQL = f"""with {_SCREEN_CTE},
+g as (select id, {_key_sql('id')} as key from screened),
+c as (select {_key_sql('taxon')} as key, lineage from (select distinct * from lineage_calls))
+select g.key, g.id, c.lineage,
+       case when c.lineage in ('None', 'Unassigned') then 'failed_call' else 'kept' end as status
+from g left join c on g.key = c.key
+union all
+select key, cast(null as varchar), cast(null as varchar), 'repeated_key'
+from (select key from g group by key having count(*) > 1
+      union
+      select key from c where key in (select key from g) group by key having count(*) > 1)"""

@@ -68,3 +68,33 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
               .unionByName(group_config_violations(groups))
               .unionByName(member_violations(groups, columns)))
     return report.distinct().select(*REPORT_COLUMNS)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statement over the landed tables stating the report's rows.
+
+INPUT_QUALITY_REPORT_SQL = """
+with lines as (select list_name, line, regexp_replace(line, '^\\s+|\\s+$', '', 'g') as t
+               from variant_list_lines),
+rest as (select distinct zipcode, split_part(split_part(zipcode, '-', 1), ':', 1) as r
+         from genome_metadata),
+shares as (select column_name from (describe select * from ww_lineage_shares)
+           where regexp_matches(column_name, '^lin_[a-z0-9_]+$')),
+members as (select "group", unnest(members) as member from lineage_groups)
+select distinct * from (
+  select 'dictionary_fields' as "check", list_name as subject, line as detail from lines
+  where not (strpos(t, ',') > 1 and length(t) > strpos(t, ','))
+  union all
+  select 'zip_text', 'zipcode', zipcode from rest
+  where zipcode is not null and not regexp_matches(r, '^\\s*$')
+    and not regexp_matches(regexp_replace(r, '^\\s+|\\s+$', '', 'g'),
+                           '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+  union all
+  select 'group_config', "group", cast(null as varchar) from lineage_groups
+  where "group" <> 'Other' and (members is null or len(members) = 0)
+  union all
+  select 'group_config', 'Other', cast(null as varchar)
+  where not exists (select 1 from lineage_groups where "group" = 'Other')
+  union all
+  select 'member_absent', "group", member from members
+  where 'lin_' || lower(replace(member, '.', '_')) not in (select column_name from shares))"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathoflow.functions.columns import strip_ws
-from pathoflow.plans.genomes import genome_curation, sequence_window_filter_of
+from pathoflow.plans.genomes import SEQUENCES_CTE, genome_curation, sequence_window_filter_of
 from pathoflow.plans.cases import HOME_REGION
 from pathoflow.sources.tables import read_table
 
@@ -223,3 +223,107 @@ def weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     total = F.sum("sequences").over(Window.partitionBy("state", "epiweek"))
     return counts.select("state", "epiweek", "lineage", "sequences",
                          (F.col("sequences") / total).alias("share"))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating the results of the
+# queries above with their default parameters (home region, no filters).
+
+_DICTIONARY_CTE = """
+dict_lines as (select list_name, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') as t
+               from variant_list_lines),
+dictionary as (select list_name, split_part(t, ',', 1) as lineage,
+                      arg_max_null(substr(t, strpos(t, ',') + 1), line_no) as variant
+               from dict_lines where strpos(t, ',') > 0 group by list_name, split_part(t, ',', 1)),
+voc as (select lineage, variant from dictionary where list_name = 'voc'),
+voi as (select lineage, variant from dictionary where list_name = 'voi')
+"""
+
+VARIANT_DICTIONARY_SQL = f"with {_DICTIONARY_CTE} select list_name, lineage, variant from dictionary"
+
+_CLASSED_CTE = f"""{SEQUENCES_CTE}, {_DICTIONARY_CTE},
+home as (select * from sequences where state = 'Harbor County'),
+classed as (select h.*, coalesce(v.variant, 'Other') as class
+            from home h left join voc v on h.lineage = v.lineage where h.lineage is not null)
+"""
+
+VARIANT_CLASS_LOOKUP_SQL = f"""with {SEQUENCES_CTE}, {_DICTIONARY_CTE}
+select s.id, s.lineage, coalesce(v.variant, 'Other') as variant
+from sequences s left join voc v on s.lineage = v.lineage"""
+
+LINEAGE_MENU_SQL = f"""with {_CLASSED_CTE},
+lins as (select distinct lineage from home where lineage is not null),
+sections as (select 'voc' as section, lineage from lins where lineage in (select lineage from voc)
+             union all
+             select 'voi', lineage from lins where lineage in (select lineage from voi)
+             union all
+             select 'other', lineage from lins
+             where lineage not in (select lineage from voc)
+               and lineage not in (select lineage from voi))
+select section, lineage,
+       cast(row_number() over (partition by section order by lineage) as integer) as position
+from sections"""
+
+SEQUENCE_SUMMARY_SQL = f"""with {_CLASSED_CTE}
+select 'Sequences' as category, count(*) as total, count(*) filter (where days_past < 30)
+    as last_month from home
+union all
+select v.variant, count(*), count(*) filter (where h.days_past < 30)
+from home h join voc v on h.lineage = v.lineage group by v.variant"""
+
+LINEAGE_RANKING_SQL = f"""with {_CLASSED_CTE},
+counts as (select lineage, count(*) as sequences from home where lineage is not null group by 1)
+select * from (
+  select cast(row_number() over (order by sequences desc, lineage) as integer) as rank,
+         c.lineage, c.sequences,
+         case when c.lineage in (select lineage from voi) then 'VOI'
+              when c.lineage in (select lineage from voc) then 'VOC' else 'other' end as tag
+  from counts c) where rank <= 51"""
+
+LINEAGE_WEEKLY_COUNTS_SQL = f"""with {_CLASSED_CTE},
+counts as (select epiweek, lineage, count(*) as n from classed group by 1, 2),
+grid as (select w.epiweek, l.lineage from (select distinct epiweek from classed) w,
+         (select distinct lineage from classed) l)
+select g.epiweek, g.lineage, coalesce(c.n, 0) as sequences,
+       coalesce(c.n, 0) / sum(coalesce(c.n, 0)) over (partition by g.epiweek) as share
+from grid g left join counts c on g.epiweek = c.epiweek and g.lineage = c.lineage"""
+
+LINEAGE_FOCUS_WEEKLY_SQL = f"""with {_CLASSED_CTE}
+select epiweek, cast(count(*) filter (where lineage = 'V.2') as double) as focus,
+       cast(count(*) filter (where lineage <> 'V.2') as double) as rest
+from classed group by epiweek"""
+
+VARIANT_CLASS_WEEKLY_SQL = f"""with {_CLASSED_CTE},
+counts as (select epiweek, class, count(*) as n from classed group by 1, 2),
+grid as (select w.epiweek, c.class from (select distinct epiweek from classed) w,
+         (select distinct class from classed) c),
+filled as (select g.epiweek, g.class, coalesce(c.n, 0) as sequences
+           from grid g left join counts c on g.epiweek = c.epiweek and g.class = c.class),
+totals as (select class, sum(sequences) as total from filled group by 1),
+orders as (select class, cast(row_number() over (order by total desc, class) as integer) as o
+           from totals where class <> 'Other'
+           union all
+           select 'Other', cast((select count(*) from totals where class <> 'Other') + 1 as integer))
+select f.epiweek, f.class, f.sequences,
+       f.sequences / sum(f.sequences) over (partition by f.epiweek) as share, o.o as class_order
+from filled f join orders o on f.class = o.class"""
+
+TOP_LINEAGES_IN_CLASS_SQL = f"""with {_CLASSED_CTE},
+top as (select lineage from (select lineage, count(*) as n from classed
+                             where starts_with(class, 'Omicron') group by 1)
+        order by n desc, lineage limit 5),
+top_labelled as (select epiweek, case when lineage in (select lineage from top) then lineage
+                                  when starts_with(class, 'Omicron') then 'Other Omicron lineages'
+                                  else 'Other' end as label from classed),
+labels as (select lineage as label from top union all select 'Other Omicron lineages'
+           union all select 'Other'),
+counts as (select epiweek, label, count(*) as n from top_labelled group by 1, 2),
+grid as (select w.epiweek, l.label from (select distinct epiweek from classed) w, labels l)
+select g.epiweek, g.label, coalesce(c.n, 0) as sequences,
+       coalesce(c.n, 0) / sum(coalesce(c.n, 0)) over (partition by g.epiweek) as share
+from grid g left join counts c on g.epiweek = c.epiweek and g.label = c.label"""
+
+WEEKLY_SHARE_SQL = f"""with {SEQUENCES_CTE}
+select state, epiweek, lineage, count(*) as sequences,
+       count(*) / sum(count(*)) over (partition by state, epiweek) as share
+from sequences where lineage is not null group by state, epiweek, lineage"""

@@ -229,3 +229,52 @@ def ww_variant_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
         out = (shares.join(inc, ["site", "date"], "inner").join(sampled, ["site", "date"], "left_semi")
                .withColumn("value", F.col("pct") / 100.0 * F.col("rate") * F.col("population")))
     return out.filter(F.col("value").isNotNull()).select("site", "date", "group", "value")
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables stating the results of the
+# queries above with their default parameters.
+
+_SCAN_CTE = """
+scan as (select split_part(split_part(source_file, '/', -1), '_', 1) as site,
+                nullif(regexp_extract(split_part(source_file, '/', -1), '_(sars2|mpox)_', 1), '')
+                    as target, sample_date, copies
+         from (select distinct * from ww_qpcr))
+"""
+
+WW_QPCR_SCAN_SQL = f"with {_SCAN_CTE} select * from scan"
+
+SERIES_EXTENT_SQL = f"""with {_SCAN_CTE}
+select site, target, min(sample_date) as first_date, max(sample_date) as last_date,
+       date_trunc('month', min(sample_date))::date as range_start,
+       (date_trunc('month', max(sample_date)) + interval 1 month)::date as range_end
+from scan where copies is not null group by site, target"""
+
+BELOW_DETECTION_FLAG_SQL = f"""with {_SCAN_CTE}
+select site, target, sample_date, copies, copies = 0 as below_limit from scan
+where target = 'sars2'"""
+
+WW_LINEAGE_LONG_SQL = """
+with long as (unpivot (select date, source_file, columns('^lin_[a-z0-9_]+$') from ww_lineage_shares)
+              on columns('^lin_[a-z0-9_]+$') into name c value pct)
+select split_part(split_part(source_file, '/', -1), '_', 1) as site, date,
+       replace(upper(substr(c, 5)), '_', '.') as lineage, pct
+from long where pct is not null"""
+
+WW_LINEAGE_GROUPS_SQL = """
+with long as (unpivot (select date, source_file, columns('^lin_[a-z0-9_]+$') from ww_lineage_shares)
+              on columns('^lin_[a-z0-9_]+$') into name c value pct),
+rows_ as (select distinct split_part(split_part(source_file, '/', -1), '_', 1) as site, date
+          from ww_lineage_shares),
+named_groups as (select "group" from lineage_groups where "group" <> 'Other'),
+members as (select "group", 'lin_' || lower(replace(unnest(members), '.', '_')) as c
+            from lineage_groups where "group" <> 'Other'),
+sums as (select split_part(split_part(l.source_file, '/', -1), '_', 1) as site, l.date,
+                m."group", sum(l.pct) as pct
+         from long l join members m on l.c = m.c group by 1, 2, 3),
+named as (select r.site, r.date, g."group", coalesce(s.pct, 0) as pct
+          from rows_ r cross join named_groups g
+          left join sums s on s.site = r.site and s.date = r.date and s."group" = g."group")
+select site, date, "group", pct from named
+union all
+select site, date, 'Other', greatest(100 - sum(pct), 0) from named group by site, date"""
