@@ -11,7 +11,7 @@ taken before failed calls are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathoflow.functions.columns import (ENVIRONMENTAL_HOSTS, clean_zip, epiweek,
@@ -233,11 +233,16 @@ def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame,
             .withColumn("collection_date", parse_iso_date("collection_date"))
             .withColumn("zipcode", clean_zip("zipcode"))
             .withColumn("key", sample_key("id")))
+    # Keys on two or more distinct genome rows: counted with map-side partial
+    # aggregation (a hot key costs one row per task), normally empty, and
+    # joined back so that any such row fails the job inside this plan.
+    repeated = (base.groupBy("key").agg(F.count(F.lit(1)).alias("_rows"))
+                .filter(F.col("_rows") > 1).select("key", F.lit(True).alias("_repeated")))
     attributed = attribute(base, lists)
-    joined = attributed.join(calls.select("key", "lineage"), "key", "left")
-    counted = joined.withColumn("_per_key", F.count(F.lit(1)).over(Window.partitionBy("key")))
-    checked = counted.filter(fail_if(
-        F.col("_per_key") > 1,
+    joined = (attributed.join(calls.select("key", "lineage"), "key", "left")
+              .join(repeated, "key", "left"))
+    checked = joined.filter(fail_if(
+        F.col("_repeated").isNotNull(),
         F.concat(F.lit("sample key repeated among genomes: "), F.col("key"))).isNull())
     return (checked
             .filter(F.col("lineage").isNull() | ~F.col("lineage").isin(*FAILED_CALLS))

@@ -117,3 +117,20 @@ def test_ww_stream_equals_batch_smoothing(spark, sf0001):
     got = ww_streams.ww_qpcr_stream_smoothing(spark, str(landing), state, max_files_per_trigger=1)
     batch = wastewater.ww_load_smoothed(spark, sf0001)
     assert_same(rows_of_spark(got), rows_of_spark(batch), "ww stream")
+
+
+def test_repeated_genome_key_fails_inside_the_plan(spark, sf0001):
+    from pyspark.sql import functions as F
+    from pathoflow.sources.tables import read_table
+    g = read_table(spark, sf0001, "genome_metadata")
+    lists = read_table(spark, sf0001, "sample_lists")
+    kept = genomes.screen(g, lists).select(*genomes.GENOME_COLUMNS).limit(1)
+    # Made up for the test: the same genome landed again with another coverage value.
+    twin = kept.withColumn("percent_coverage_cds", F.lit(-1.0))
+    rows = (g.unionByName(twin).withColumn("_company", F.lit(False))
+            .withColumn("_authors_digest", genomes.authors_digest("authors")).drop("authors"))
+    screened = genomes.screen(rows, lists).dropDuplicates()
+    df = genomes.curate_genomes(screened, genomes.distinct_calls(spark, sf0001), lists,
+                                F.lit("2024-06-30").cast("date"))
+    with pytest.raises(Exception, match="sample key repeated among genomes"):
+        df.count()
