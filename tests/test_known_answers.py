@@ -162,3 +162,28 @@ def test_mixture_fit_recovers_a_known_curve():
     assert rss < 1e-4 * float(y @ y)
     assert np.max(np.abs(mixture(t, theta) - y)) < 0.02
     assert np.all(theta > 0) and sigma.shape == (10,)
+
+
+def test_ct_bootstrap_matches_numpy_on_the_same_draws(spark):
+    from pathoflow.plans.replicates import bootstrap_draws, ct_bootstrap_of
+    rng = np.random.default_rng(3)
+    rows = [("s1", D(2024, 1, 1) + dt.timedelta(days=i), float(v))
+            for i, v in enumerate(rng.normal(30, 3, size=20).round(2))]
+    rows += [("s2", D(2024, 2, 1), 41.0)]
+    daily = spark.createDataFrame(rows, "series string, day date, ct_mean double")
+    b, w = 200, 14
+    draws = bootstrap_draws(daily, bootstraps=b, seed=11).toPandas()
+    got = {(r["series"], r["day"]): r for r in ct_bootstrap_of(daily, w, b, seed=11).collect()}
+    values = np.array([v for s, _, v in rows if s == "s1"])
+    d1 = draws[draws.series == "s1"].sort_values(["b", "j"])
+    assert d1.pos.between(0, 19).all() and d1.pos.nunique() == 20
+    rolled = []
+    for _, rep in d1.groupby("b"):
+        picked = values[np.sort(rep.pos.to_numpy())]
+        rolled.append([picked[max(0, k - w + 1):k + 1].mean() for k in range(len(picked))])
+    q = np.percentile(np.array(rolled), [2.5, 50, 97.5], axis=0)
+    for k, (_, day, _) in enumerate([r for r in rows if r[0] == "s1"]):
+        r = got[("s1", day)]
+        assert np.allclose([r["lower"], r["median"], r["upper"]], q[:, k])
+    single = got[("s2", D(2024, 2, 1))]
+    assert single["lower"] == single["median"] == single["upper"] == 41.0
