@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathoflow.functions.columns import epiweek, guarded_ratio
-from pathoflow.plans.cases import (CASES_CTE, DEFAULT_AS_OF, HOME_REGION, case_curation,
-                                   latest_zip_totals_of, region_cases, zip_case_curation)
-from pathoflow.plans.genomes import SEQUENCES_CTE, genome_curation, sequence_window_filter_of
+from pathoflow.plans.cases import CASES_CTE, DEFAULT_AS_OF, HOME_REGION, latest_zip_totals_of, region_cases
+from pathoflow.plans.genomes import SEQUENCES_CTE, sequence_window_filter_of
+from pathoflow.plans.inputs import cases_input, sequences_input, zip_cases_input
 
 
 def _zip_list(zips) -> list[str] | None:
@@ -72,11 +72,12 @@ def daily_coverage_of(seqs: DataFrame, cases: DataFrame, zips=None) -> DataFrame
 def daily_sequencing_coverage(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
                               as_of: str = DEFAULT_AS_OF, zips=None, window: int | None = None,
                               provider: str | None = None,
-                              sequencer: str | None = None) -> DataFrame:
+                              sequencer: str | None = None,
+                              curated_root: str | None = None) -> DataFrame:
     """Daily cumulative cases and sequences of a region on one calendar."""
-    seqs = sequence_window_filter_of(genome_curation(spark, data_dir), region, window,
+    seqs = sequence_window_filter_of(sequences_input(spark, data_dir, curated_root), region, window,
                                      provider, sequencer)
-    cases = region_cases(case_curation(spark, data_dir, as_of), region, window)
+    cases = region_cases(cases_input(spark, data_dir, as_of, curated_root), region, window)
     return daily_coverage_of(seqs, cases, zips).select(
         "date", "cases", "new_sequences", "sequences", "new_cases")
 
@@ -84,16 +85,18 @@ def daily_sequencing_coverage(spark: SparkSession, data_dir: str, region: str =
 def weekly_sequencing_fraction(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
                                as_of: str = DEFAULT_AS_OF, zips=None,
                                window: int | None = None, provider: str | None = None,
-                               sequencer: str | None = None) -> DataFrame:
+                               sequencer: str | None = None,
+                               curated_root: str | None = None) -> DataFrame:
     """Fraction of a region's new cases sequenced in each epidemiological week."""
     daily = daily_sequencing_coverage(spark, data_dir, region, as_of, zips, window,
-                                      provider, sequencer)
+                                      provider, sequencer, curated_root)
     return weekly_fraction_of(daily, []).select("epiweek", "new_sequences", "new_cases",
                                                "fraction")
 
 
 def zip_weekly_sequencing_fraction(spark: SparkSession, data_dir: str,
-                                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                                   as_of: str = DEFAULT_AS_OF,
+                                   curated_root: str | None = None) -> DataFrame:
     """The weekly sequenced fraction for every ZIP at once.
 
     Equivalent to running the regional query once per ZIP with that ZIP as
@@ -101,9 +104,9 @@ def zip_weekly_sequencing_fraction(spark: SparkSession, data_dir: str,
     per (ZIP, day) with map-side partial aggregation, so a ZIP holding a
     large share of genomes adds one row per day, not one per genome.
     """
-    zcases = zip_case_curation(spark, data_dir, as_of)
+    zcases = zip_cases_input(spark, data_dir, as_of, curated_root)
     zips = zcases.select("ziptext").distinct()
-    seqs = sequence_window_filter_of(genome_curation(spark, data_dir), HOME_REGION)
+    seqs = sequence_window_filter_of(sequences_input(spark, data_dir, curated_root), HOME_REGION)
     seq_daily = (seqs.filter(F.col("zipcode").isNotNull() & F.col("collection_date").isNotNull())
                  .groupBy(F.col("zipcode").alias("ziptext"), F.col("collection_date").alias("date"))
                  .agg(F.count(F.lit(1)).alias("new_sequences"))
@@ -118,11 +121,11 @@ def zip_weekly_sequencing_fraction(spark: SparkSession, data_dir: str,
 def sequence_counts(spark: SparkSession, data_dir: str, by: str = "collection_date", zips=None,
                     region: str = HOME_REGION, window: int | None = None,
                     provider: str | None = None, sequencer: str | None = None,
-                    zip: str | None = None) -> DataFrame:
+                    zip: str | None = None, curated_root: str | None = None) -> DataFrame:
     """Sequences per collection day or per ZIP, optionally within a ZIP list."""
     if by not in ("collection_date", "zipcode"):
         raise ValueError("by must be 'collection_date' or 'zipcode'")
-    seqs = sequence_window_filter_of(genome_curation(spark, data_dir), region, window,
+    seqs = sequence_window_filter_of(sequences_input(spark, data_dir, curated_root), region, window,
                                      provider, sequencer, zip)
     zl = _zip_list(zips)
     if zl is not None:
@@ -135,13 +138,14 @@ def sequence_counts(spark: SparkSession, data_dir: str, by: str = "collection_da
 
 def zip_sequencing_coverage(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                             window: int | None = None, provider: str | None = None,
-                            sequencer: str | None = None) -> DataFrame:
+                            sequencer: str | None = None,
+                            curated_root: str | None = None) -> DataFrame:
     """Sequences per ZIP against the ZIP's latest cumulative cases.
 
     The window limits sequences only; case totals are all-time.
     """
-    totals = latest_zip_totals_of(zip_case_curation(spark, data_dir, as_of))
-    seqs = sequence_window_filter_of(genome_curation(spark, data_dir), HOME_REGION, window,
+    totals = latest_zip_totals_of(zip_cases_input(spark, data_dir, as_of, curated_root))
+    seqs = sequence_window_filter_of(sequences_input(spark, data_dir, curated_root), HOME_REGION, window,
                                      provider, sequencer)
     per_zip = (seqs.filter(F.col("zipcode").isNotNull())
                .groupBy(F.col("zipcode").alias("ziptext"))
@@ -155,7 +159,7 @@ def zip_sequencing_coverage(spark: SparkSession, data_dir: str, as_of: str = DEF
 def zip_coverage_ranking(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                          window: int | None = None, provider: str | None = None,
                          sequencer: str | None = None, by: str = "sequences",
-                         k: int = 66) -> DataFrame:
+                         k: int = 66, curated_root: str | None = None) -> DataFrame:
     """Top-k ZIPs by sequences or by fraction sequenced.
 
     ``row_number() <= k`` over a global order lets Spark keep only k rows
@@ -163,7 +167,8 @@ def zip_coverage_ranking(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     """
     if by not in ("sequences", "fraction"):
         raise ValueError("by must be 'sequences' or 'fraction'")
-    cov = zip_sequencing_coverage(spark, data_dir, as_of, window, provider, sequencer)
+    cov = zip_sequencing_coverage(spark, data_dir, as_of, window, provider, sequencer,
+                                  curated_root)
     w = Window.orderBy(F.col(by).desc_nulls_last(), F.col("ziptext").asc())
     return (cov.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("rank", "ziptext", "case_count", "sequences", "fraction"))
@@ -171,9 +176,10 @@ def zip_coverage_ranking(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 def facet_counts(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
                  window: int | None = None, provider: str | None = None,
-                 sequencer: str | None = None, zip: str | None = None) -> DataFrame:
+                 sequencer: str | None = None, zip: str | None = None,
+                 curated_root: str | None = None) -> DataFrame:
     """Provider and sequencer choices with counts; each facet ignores its own filter."""
-    seqs = genome_curation(spark, data_dir)
+    seqs = sequences_input(spark, data_dir, curated_root)
 
     def facet(name: str, **filters) -> DataFrame:
         rows = sequence_window_filter_of(seqs, region, window, zip=zip, **filters)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathoflow.functions.columns import strip_ws
-from pathoflow.plans.genomes import SEQUENCES_CTE, genome_curation, sequence_window_filter_of
+from pathoflow.plans.genomes import SEQUENCES_CTE, sequence_window_filter_of
+from pathoflow.plans.inputs import sequences_input
 from pathoflow.plans.cases import HOME_REGION
 from pathoflow.sources.tables import read_table
 
@@ -57,22 +58,25 @@ def with_class(seqs: DataFrame, voc: DataFrame, out: str = "variant") -> DataFra
             .withColumn(out, F.coalesce("_cls", F.lit(OTHER))).drop("_lin", "_cls"))
 
 
-def variant_class_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_class_lookup(spark: SparkSession, data_dir: str,
+                         curated_root: str | None = None) -> DataFrame:
     """Every curated sequence with its variant-of-concern class."""
-    seqs = genome_curation(spark, data_dir).select("id", "lineage")
+    seqs = sequences_input(spark, data_dir, curated_root).select("id", "lineage")
     return with_class(seqs, dictionary_list(spark, data_dir, "voc")).select("id", "lineage", "variant")
 
 
-def _filtered(spark, data_dir, region, window, provider, sequencer, zip) -> DataFrame:
-    return sequence_window_filter_of(genome_curation(spark, data_dir), region, window,
+def _filtered(spark, data_dir, region, window, provider, sequencer, zip,
+              curated_root=None) -> DataFrame:
+    return sequence_window_filter_of(sequences_input(spark, data_dir, curated_root), region, window,
                                      provider, sequencer, zip)
 
 
 # --------------------------------------------------------------------- menus
 
-def lineage_menu(spark: SparkSession, data_dir: str, region: str = HOME_REGION) -> DataFrame:
+def lineage_menu(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
+                 curated_root: str | None = None) -> DataFrame:
     """Distinct lineages of a region in sections voc, voi and other, each sorted."""
-    lins = (_filtered(spark, data_dir, region, None, None, None, None)
+    lins = (_filtered(spark, data_dir, region, None, None, None, None, curated_root)
             .select("lineage").filter(F.col("lineage").isNotNull()).distinct())
     voc = dictionary_list(spark, data_dir, "voc").select("lineage")
     voi = dictionary_list(spark, data_dir, "voi").select("lineage")
@@ -88,9 +92,9 @@ def lineage_menu(spark: SparkSession, data_dir: str, region: str = HOME_REGION)
 
 def sequence_summary(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
                      provider: str | None = None, sequencer: str | None = None,
-                     zip: str | None = None) -> DataFrame:
+                     zip: str | None = None, curated_root: str | None = None) -> DataFrame:
     """Total and last-month (days_past < 30) counts, overall and per VOC class."""
-    seqs = _filtered(spark, data_dir, region, None, provider, sequencer, zip)
+    seqs = _filtered(spark, data_dir, region, None, provider, sequencer, zip, curated_root)
     recent = F.count_if(F.col("days_past") < 30)
     overall = seqs.agg(F.lit("Sequences").alias("category"),
                        F.count(F.lit(1)).alias("total"), recent.alias("last_month"))
@@ -104,9 +108,9 @@ def sequence_summary(spark: SparkSession, data_dir: str, region: str = HOME_REGI
 def lineage_ranking(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
                     window: int | None = None, provider: str | None = None,
                     sequencer: str | None = None, zip: str | None = None,
-                    k: int = 51) -> DataFrame:
+                    k: int = 51, curated_root: str | None = None) -> DataFrame:
     """Top-k lineages by sequences, tagged VOI, VOC or other."""
-    seqs = _filtered(spark, data_dir, region, window, provider, sequencer, zip)
+    seqs = _filtered(spark, data_dir, region, window, provider, sequencer, zip, curated_root)
     counts = (seqs.filter(F.col("lineage").isNotNull()).groupBy("lineage")
               .agg(F.count(F.lit(1)).alias("sequences")))
     voc = dictionary_list(spark, data_dir, "voc").select("lineage", F.lit(True).alias("_voc"))
@@ -145,9 +149,10 @@ def _weekly_counts(rows: DataFrame, label: str) -> DataFrame:
 
 def lineage_weekly_counts(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
                           window: int | None = None, provider: str | None = None,
-                          sequencer: str | None = None, zip: str | None = None) -> DataFrame:
+                          sequencer: str | None = None, zip: str | None = None,
+                          curated_root: str | None = None) -> DataFrame:
     """Weekly counts and shares of every lineage on a zero-filled grid."""
-    rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip)
+    rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip, curated_root)
             .filter(F.col("lineage").isNotNull()))
     return weekly_grid(_weekly_counts(rows, "lineage"), "lineage").select(
         "epiweek", "lineage", "sequences", "share")
@@ -156,11 +161,12 @@ def lineage_weekly_counts(spark: SparkSession, data_dir: str, region: str = HOME
 def lineage_focus_weekly(spark: SparkSession, data_dir: str, lineage: str = "V.2",
                          scaleby: str = "count", region: str = HOME_REGION,
                          window: int | None = None, provider: str | None = None,
-                         sequencer: str | None = None, zip: str | None = None) -> DataFrame:
+                         sequencer: str | None = None, zip: str | None = None,
+                         curated_root: str | None = None) -> DataFrame:
     """One lineage against all others per week, as counts or shares."""
     if scaleby not in ("count", "fraction"):
         raise ValueError("scaleby must be 'count' or 'fraction'")
-    rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip)
+    rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip, curated_root)
             .filter(F.col("lineage").isNotNull()))
     weekly = rows.groupBy("epiweek").agg(
         F.count_if(F.col("lineage") == lineage).cast("double").alias("focus"),
@@ -174,9 +180,10 @@ def lineage_focus_weekly(spark: SparkSession, data_dir: str, lineage: str = "V.2
 
 def variant_class_weekly(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
                          window: int | None = None, provider: str | None = None,
-                         sequencer: str | None = None, zip: str | None = None) -> DataFrame:
+                         sequencer: str | None = None, zip: str | None = None,
+                         curated_root: str | None = None) -> DataFrame:
     """Weekly counts and shares by VOC class; classes ordered by total, Other last."""
-    rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip)
+    rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip, curated_root)
             .filter(F.col("lineage").isNotNull()))
     classed = with_class(rows, dictionary_list(spark, data_dir, "voc"), "class")
     grid = weekly_grid(_weekly_counts(classed, "class"), "class")
@@ -195,9 +202,10 @@ def variant_class_weekly(spark: SparkSession, data_dir: str, region: str = HOME_
 def top_lineages_in_class(spark: SparkSession, data_dir: str, focus: str = "Omicron",
                           region: str = HOME_REGION, window: int | None = None,
                           provider: str | None = None, sequencer: str | None = None,
-                          zip: str | None = None, top: int = 5) -> DataFrame:
+                          zip: str | None = None, top: int = 5,
+                          curated_root: str | None = None) -> DataFrame:
     """The five biggest lineages of the focus classes per week, the rest pooled."""
-    rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip)
+    rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip, curated_root)
             .filter(F.col("lineage").isNotNull()))
     classed = with_class(rows, dictionary_list(spark, data_dir, "voc"), "class")
     in_focus = F.col("class").startswith(focus)
@@ -216,9 +224,9 @@ def top_lineages_in_class(spark: SparkSession, data_dir: str, focus: str = "Omic
     return grid.select("epiweek", "label", "sequences", "share")
 
 
-def weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_share(spark: SparkSession, data_dir: str, curated_root: str | None = None) -> DataFrame:
     """Share of each lineage among a region's sequences per week."""
-    rows = genome_curation(spark, data_dir).filter(F.col("lineage").isNotNull())
+    rows = sequences_input(spark, data_dir, curated_root).filter(F.col("lineage").isNotNull())
     counts = rows.groupBy("state", "epiweek", "lineage").agg(F.count(F.lit(1)).alias("sequences"))
     total = F.sum("sequences").over(Window.partitionBy("state", "epiweek"))
     return counts.select("state", "epiweek", "lineage", "sequences",

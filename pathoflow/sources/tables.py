@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, D, L, DT, TS, I = (T.StringType(), T.DoubleType(), T.LongType(), T.DateType(),
@@ -57,6 +58,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str,
+                   null_values: tuple[str, ...] = ("",), header: bool = True) -> DataFrame:
+    """Read a landed CSV export of one table with its declared schema.
+
+    Columns are matched by position to the declared names (exports rename
+    headers freely), the byte-order mark of a first header is tolerated by
+    the CSV reader, and each text in ``null_values`` (``ND`` for
+    non-detects, say) reads as null.  Rows that do not fit the schema fail
+    the read (FAILFAST) instead of turning silently into nulls.
+    """
+    reader = (spark.read.schema(SCHEMAS[name]).option("header", str(header).lower())
+              .option("mode", "FAILFAST").option("enforceSchema", "true"))
+    df = reader.csv(path) if null_values == ("",) else \
+        reader.option("nullValue", null_values[0]).csv(path)
+    if len(null_values) > 1:
+        for c, t in zip(df.columns, SCHEMAS[name].fields):
+            if isinstance(t.dataType, T.StringType):
+                df = df.withColumn(c, F.when(~F.col(c).isin(*null_values), F.col(c)))
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
     if name == "state_case_files":

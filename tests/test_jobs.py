@@ -134,3 +134,13 @@ def test_repeated_genome_key_fails_inside_the_plan(spark, sf0001):
                                 F.lit("2024-06-30").cast("date"))
     with pytest.raises(Exception, match="sample key repeated among genomes"):
         df.count()
+
+
+def test_dashboard_queries_read_published_tables(spark, sf0001):
+    from pathoflow.plans import coverage, variants
+    root = tempfile.mkdtemp(prefix="run-") + "/curated"
+    refresh.surveillance_refresh(spark, sf0001, output_root=root).collect()
+    for fn in (coverage.weekly_sequencing_fraction, coverage.zip_sequencing_coverage,
+               variants.variant_class_weekly):
+        assert_same(rows_of_spark(fn(spark, sf0001, curated_root=root)),
+                    rows_of_spark(fn(spark, sf0001)), fn.__name__)

@@ -187,3 +187,16 @@ def test_ct_bootstrap_matches_numpy_on_the_same_draws(spark):
         assert np.allclose([r["lower"], r["median"], r["upper"]], q[:, k])
     single = got[("s2", D(2024, 2, 1))]
     assert single["lower"] == single["median"] == single["upper"] == 41.0
+
+
+def test_csv_landing_reads_with_declared_schema(spark, tmp_path):
+    from pathoflow.sources.tables import read_csv_table
+    path = tmp_path / "qpcr.csv"
+    # Made up for the test: a qPCR export with a non-detect marker.
+    path.write_text("source_file,sample_date,copies\n"
+                    "landing/ww/SiteA_sars2_qpcr.csv,2024-01-02,12.5\n"
+                    "landing/ww/SiteA_sars2_qpcr.csv,2024-01-03,ND\n")
+    df = read_csv_table(spark, str(path), "ww_qpcr", null_values=("ND",))
+    rows = df.orderBy("sample_date").collect()
+    assert [r["copies"] for r in rows] == [12.5, None]
+    assert rows[0]["sample_date"] == D(2024, 1, 2)
