@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathoflow.operators.series import utc_day
-from pathoflow.streaming.common import (read_batches, run_until_caught_up, state_dir,
+from pathoflow.streaming.common import (compact, read_state, run_until_caught_up, state_dir,
                                         stream_table, write_batch)
 
 MERGED_SCHEMA = "ziptext STRING, day DATE, case_count DOUBLE, case_ingest BIGINT, last_ingest BIGINT"
@@ -38,7 +38,7 @@ def reports_to_state(reports: DataFrame) -> DataFrame:
 
 def current_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The served table: one row per ZIP and day over every merged batch."""
-    merged = reduce_reports(read_batches(spark, folder, MERGED_SCHEMA))
+    merged = reduce_reports(read_state(spark, folder, MERGED_SCHEMA))
     return merged.select("ziptext", "day", "case_count", "last_ingest")
 
 
@@ -53,4 +53,5 @@ def case_report_upsert(spark: SparkSession, data_dir: str, state_root: str | Non
 
     stream = stream_table(spark, data_dir, "zip_case_reports", max_files_per_trigger)
     run_until_caught_up(stream, f"{root}/checkpoint", handle, "case_report_upsert")
+    compact(spark, merged, MERGED_SCHEMA, reduce_reports)
     return current_reports(spark, merged)

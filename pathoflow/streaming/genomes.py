@@ -20,7 +20,7 @@ from pathoflow.functions.columns import clean_zip, epiweek, parse_iso_date, samp
 from pathoflow.plans.genomes import (COMPANY, CURATED_SEQUENCE_COLUMNS, FAILED_CALLS,
                                      GENOME_COLUMNS, attribute, screen)
 from pathoflow.sources.tables import read_table
-from pathoflow.streaming.common import (read_batches, run_until_caught_up, state_dir,
+from pathoflow.streaming.common import (compact, read_state, run_until_caught_up, state_dir,
                                         stream_table, write_batch)
 
 GENOME_SCHEMA = ("key STRING, row_digest STRING, id STRING, collection_date DATE, "
@@ -58,8 +58,8 @@ def repeated_sample_keys_of(genomes: DataFrame, calls: DataFrame) -> DataFrame:
 
 def served_sequences(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(curated table, repeated keys) over everything stored so far."""
-    genomes = read_batches(spark, f"{root}/genomes", GENOME_SCHEMA).dropDuplicates(["row_digest"])
-    calls = read_batches(spark, f"{root}/calls", CALL_SCHEMA).dropDuplicates()
+    genomes = read_state(spark, f"{root}/genomes", GENOME_SCHEMA).dropDuplicates(["row_digest"])
+    calls = read_state(spark, f"{root}/calls", CALL_SCHEMA).dropDuplicates()
     repeated = repeated_sample_keys_of(genomes, calls)
     anchor = genomes.agg(F.max("collection_date")).scalar()
     kept = genomes.join(repeated.select("key").distinct(), "key", "left_anti")
@@ -87,6 +87,8 @@ def ingest_genome_streams(spark: SparkSession, data_dir: str, state_root: str |
                         f"{root}/checkpoint_genomes", handle_genomes, "genome_stream_metadata")
     run_until_caught_up(stream_table(spark, data_dir, "lineage_calls", max_files_per_trigger),
                         f"{root}/checkpoint_calls", handle_calls, "genome_stream_calls")
+    compact(spark, f"{root}/genomes", GENOME_SCHEMA, lambda d: d.dropDuplicates(["row_digest"]))
+    compact(spark, f"{root}/calls", CALL_SCHEMA, lambda d: d.dropDuplicates())
     return root
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathoflow.plans.wastewater import SARS2, load_smoothed_of, site_of, target_of
-from pathoflow.streaming.common import (read_batches, run_until_caught_up, state_dir,
+from pathoflow.streaming.common import (compact, read_state, run_until_caught_up, state_dir,
                                         stream_table, write_batch)
 
 READING_SCHEMA = "site STRING, target STRING, sample_date DATE, copies DOUBLE"
@@ -29,10 +29,14 @@ def _readings(batch: DataFrame) -> DataFrame:
                                          "sample_date", "copies")
 
 
-def served_loads(spark: SparkSession, folder: str) -> DataFrame:
-    served = read_batches(spark, folder, SERVED_SCHEMA)
+def latest_per_site(served: DataFrame) -> DataFrame:
+    """Rows of the newest version of each site's smoothed series."""
     latest = served.withColumn("_latest", F.max("version").over(Window.partitionBy("site")))
-    return (latest.filter(F.col("version") == F.col("_latest"))
+    return latest.filter(F.col("version") == F.col("_latest")).drop("_latest")
+
+
+def served_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return (latest_per_site(read_state(spark, folder, SERVED_SCHEMA))
             .select("site", "sample_date", "copies", "smoothed"))
 
 
@@ -44,7 +48,7 @@ def ww_qpcr_stream_smoothing(spark: SparkSession, data_dir: str, state_root: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(_readings(batch), readings_dir, batch_id)
-        every = read_batches(spark, readings_dir, READING_SCHEMA).dropDuplicates()
+        every = read_state(spark, readings_dir, READING_SCHEMA).dropDuplicates()
         touched = (_readings(batch).filter(F.col("target") == SARS2)
                    .select("site").distinct())
         series = every.join(touched, "site", "left_semi")
@@ -55,4 +59,6 @@ def ww_qpcr_stream_smoothing(spark: SparkSession, data_dir: str, state_root: str
 
     stream = stream_table(spark, data_dir, "ww_qpcr", max_files_per_trigger)
     run_until_caught_up(stream, f"{root}/checkpoint", handle, "ww_qpcr_stream_smoothing")
+    compact(spark, readings_dir, READING_SCHEMA, lambda d: d.dropDuplicates())
+    compact(spark, served_dir, SERVED_SCHEMA, latest_per_site)
     return served_loads(spark, served_dir)
