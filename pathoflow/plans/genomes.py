@@ -229,10 +229,14 @@ def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame,
     recency anchor.  A genome-side key repeat fails the job inside the same
     plan (``raise_error``).
     """
+    # Ids are never null, so neither are keys; stating it here keeps the
+    # optimizer from adding the filter to only one of the branches below,
+    # which would stop them sharing the dedup shuffle.
     base = (screened
             .withColumn("collection_date", parse_iso_date("collection_date"))
             .withColumn("zipcode", clean_zip("zipcode"))
-            .withColumn("key", sample_key("id")))
+            .withColumn("key", sample_key("id"))
+            .filter(F.col("key").isNotNull()))
     # Keys on two or more distinct genome rows: counted with map-side partial
     # aggregation (a hot key costs one row per task), normally empty, and
     # joined back so that any such row fails the job inside this plan.

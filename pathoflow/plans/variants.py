@@ -129,13 +129,17 @@ def weekly_grid(counts: DataFrame, label: str, labels: DataFrame | None = None)
     """Zero-filled (epiweek, label) grid with shares of the week.
 
     ``counts`` holds epiweek, label and sequences.  The grid's labels are
-    the distinct labels of ``counts`` (or of ``labels``), gathered by one
-    scalar subquery and exploded onto each week.
+    the distinct labels of ``counts`` (or of ``labels``), gathered into one
+    array row and attached to every week by an equi-join on a constant key
+    (a broadcast of one row).  Everything stays in one plan, so the weekly
+    counts are computed once and their shuffle is reused by each branch.
     """
     source = labels if labels is not None else counts.select(label)
-    all_labels = source.agg(F.sort_array(F.collect_set(label))).scalar()
-    weeks = counts.select("epiweek").distinct()
-    grid = weeks.select("epiweek", F.explode(all_labels).alias(label))
+    label_set = source.agg(F.sort_array(F.collect_set(label)).alias("_labels")) \
+        .withColumn("_one", F.lit(1))
+    weeks = counts.select("epiweek").distinct().withColumn("_one", F.lit(1))
+    grid = (weeks.join(F.broadcast(label_set), "_one")
+            .select("epiweek", F.explode("_labels").alias(label)))
     filled = (grid.join(counts, ["epiweek", label], "left")
               .withColumn("sequences", F.coalesce("sequences", F.lit(0)).cast("bigint")))
     week_total = F.sum("sequences").over(Window.partitionBy("epiweek"))
@@ -144,7 +148,11 @@ def weekly_grid(counts: DataFrame, label: str, labels: DataFrame | None = None)
 
 
 def _weekly_counts(rows: DataFrame, label: str) -> DataFrame:
-    return rows.groupBy("epiweek", label).agg(F.count(F.lit(1)).alias("sequences"))
+    """Sequences per (epiweek, label).  Rows without a week or label are
+    dropped here, once, so every branch of the grid reads the same counts
+    (and shares their shuffle)."""
+    keep = rows.filter(F.col("epiweek").isNotNull() & F.col(label).isNotNull())
+    return keep.groupBy("epiweek", label).agg(F.count(F.lit(1)).alias("sequences"))
 
 
 def lineage_weekly_counts(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
@@ -188,13 +196,11 @@ def variant_class_weekly(spark: SparkSession, data_dir: str, region: str = HOME_
     classed = with_class(rows, dictionary_list(spark, data_dir, "voc"), "class")
     grid = weekly_grid(_weekly_counts(classed, "class"), "class")
     totals = grid.groupBy("class").agg(F.sum("sequences").alias("_total"))
-    named = totals.filter(F.col("class") != OTHER)
-    order = named.withColumn("class_order", F.row_number().over(
-        Window.orderBy(F.col("_total").desc(), F.col("class").asc())))
-    n_named = named.agg(F.count(F.lit(1))).scalar()
-    other = (totals.filter(F.col("class") == OTHER)
-             .withColumn("class_order", (n_named + 1).cast("int")))
-    orders = order.unionByName(other).select("class", "class_order")
+    # Named classes by total (ties by name), then Other: one ranking over the
+    # handful of classes present.
+    orders = totals.select("class", F.row_number().over(Window.orderBy(
+        (F.col("class") == OTHER).asc(), F.col("_total").desc(), F.col("class").asc()))
+        .alias("class_order"))
     return (grid.join(orders, "class", "left")
             .select("epiweek", "class", "sequences", "share", "class_order"))
 
