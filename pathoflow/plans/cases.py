@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pathoflow.functions.columns import strip_ws
 from pathoflow.operators import series
 from pathoflow.operators.checks import assert_unique
+from pathoflow.sources.curated import publish, read_published
 from pathoflow.sources.tables import STATE_DAY_COLUMN, read_table, table_path, value_columns
 
 # Region names: the home county (ZIP-level cases) and the border state.
@@ -180,15 +181,27 @@ def zip_case_series(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
                     F.coalesce("plant", F.lit("Other")).alias("catchment")))
 
 
-def zip_case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def _published(spark: SparkSession, table: DataFrame, name: str,
+               output_root: str | None) -> DataFrame:
+    """Publish ``table`` as ``name`` under ``output_root`` (if given) and
+    return the committed version; otherwise return ``table`` as is."""
+    if not output_root:
+        return table
+    publish(spark, {name: table}, output_root)
+    return read_published(spark, output_root, name)
+
+
+def zip_case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                      output_root: str | None = None) -> DataFrame:
     """Daily per-ZIP cumulative and new cases with population, catchment, recency.
 
     Steps: report_dedup (null totals as 0), first differences clipped at 0,
     weekly-era reports spread over days, running total masked where the
     daily value is unknown, then the ZIP dimension.  Days up to 2021-06-28
-    keep report days only; later days are densified per ZIP.
+    keep report days only; later days are densified per ZIP.  With
+    ``output_root`` the table is published there as ``zip_cases``.
     """
-    return zip_case_series(spark, data_dir, as_of)
+    return _published(spark, zip_case_series(spark, data_dir, as_of), "zip_cases", output_root)
 
 
 # -------------------------------------------------------------- state files
@@ -270,11 +283,16 @@ def state_case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
                     F.lit(None).cast("string").alias("catchment")))
 
 
-def case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The curated cases table: ZIP series and state series, unioned by name."""
+def case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                  output_root: str | None = None) -> DataFrame:
+    """The curated cases table: ZIP series and state series, unioned by name.
+
+    With ``output_root`` the table is published there as ``cases``.
+    """
     z = zip_case_curation(spark, data_dir, as_of)
     s = state_case_curation(spark, data_dir, as_of)
-    return z.unionByName(s, allowMissingColumns=True).select(*CURATED_CASE_COLUMNS)
+    table = z.unionByName(s, allowMissingColumns=True).select(*CURATED_CASE_COLUMNS)
+    return _published(spark, table, "cases", output_root)
 
 
 def region_cases(cases: DataFrame, region: str, window: int | None = None) -> DataFrame:
