@@ -39,7 +39,7 @@ def centre_weights(window: int, polyorder: int) -> tuple[float, ...]:
     return hat_matrix(window, polyorder)[(window - 1) // 2]
 
 
-def smooth_reference(values, window: int, polyorder: int):
+def smooth_numpy(values, window: int, polyorder: int):
     """Plain NumPy evaluation of the same rule, for checks on small inputs."""
     y = np.asarray(values, dtype=float)
     n = len(y)

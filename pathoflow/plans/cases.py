@@ -339,7 +339,7 @@ def zip_menu(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) ->
     return z.withColumn("position", F.row_number().over(Window.orderBy("ziptext")))
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # DuckDB statements over the landed tables (registered as views under their
 # names) that state the results of the queries above with the default
 # parameters; the tests compare each query with its statement.

@@ -194,7 +194,7 @@ def facet_counts(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
             .select("facet", "value", "sequences", "label", "position"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # DuckDB statements over the landed tables stating the results of the
 # queries above with their default parameters (home region, no filters).
 

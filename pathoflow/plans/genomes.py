@@ -305,7 +305,7 @@ def sequence_window_filter(spark: SparkSession, data_dir: str, region: str = HOM
 __all__ = ["RepeatedKeyError"]
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # DuckDB statements over the landed tables stating the results of the
 # queries above; the tests compare each query with its statement.
 

@@ -70,7 +70,7 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.distinct().select(*REPORT_COLUMNS)
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # DuckDB statement over the landed tables stating the report's rows.
 
 INPUT_QUALITY_REPORT_SQL = """

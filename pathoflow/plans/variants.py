@@ -239,7 +239,7 @@ def weekly_share(spark: SparkSession, data_dir: str, curated_root: str | None =
                          (F.col("sequences") / total).alias("share"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # DuckDB statements over the landed tables stating the results of the
 # queries above with their default parameters (home region, no filters).
 

@@ -231,7 +231,7 @@ def ww_variant_load(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     return out.filter(F.col("value").isNotNull()).select("site", "date", "group", "value")
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- SQL statements
 # DuckDB statements over the landed tables stating the results of the
 # queries above with their default parameters.
 

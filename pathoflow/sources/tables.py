@@ -109,16 +109,3 @@ def read_wide(spark: SparkSession, data_dir: str, name: str, fixed: T.StructType
 
 def value_columns(df: DataFrame, pattern: re.Pattern) -> list[str]:
     return [c for c in df.columns if pattern.match(c)]
-
-
-class Landed:
-    """Lazy accessor for the landed tables under one folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pathoflow.functions import columns as C
 from pathoflow.functions.jeffreys import jeffreys_bounds
-from pathoflow.functions.savgol import centre_weights, savgol_column, smooth_reference
+from pathoflow.functions.savgol import centre_weights, savgol_column, smooth_numpy
 from pathoflow.operators import series
 from pathoflow.plans.cases import weekly_to_daily_of
 from pathoflow.plans.mpox import parse_loose_date
@@ -64,11 +64,11 @@ def test_savgol_centre_weights():
     assert np.allclose(w7, [-2, 3, 6, 7, 6, 3, -2])
     w11 = np.array(centre_weights(11, 2)) * 429
     assert np.allclose(w11, [-36, 9, 44, 69, 84, 89, 84, 69, 44, 9, -36])
-    assert np.allclose(smooth_reference([1.0, 5.0, 2.0], 3, 2), [1.0, 5.0, 2.0])
+    assert np.allclose(smooth_numpy([1.0, 5.0, 2.0], 3, 2), [1.0, 5.0, 2.0])
 
 
 @pytest.mark.parametrize("w,p", [(7, 2), (11, 2), (21, 1), (3, 2)])
-def test_savgol_column_matches_reference_and_keeps_polynomials(spark, w, p):
+def test_savgol_column_matches_numpy_and_keeps_polynomials(spark, w, p):
     rng = np.random.default_rng(7)
     noisy = rng.normal(size=40).round(3).tolist()
     poly = [0.5 * i * i - 3 * i + 2 if p >= 2 else 4 - 0.25 * i for i in range(25)]
@@ -78,7 +78,7 @@ def test_savgol_column_matches_reference_and_keeps_polynomials(spark, w, p):
     df = spark.createDataFrame(rows, "k string, i int, y double")
     out = df.withColumn("s", savgol_column("y", ["k"], ["i"], w, p)).orderBy("k", "i").collect()
     got = {k: [r["s"] for r in out if r["k"] == k] for k in "abc"}
-    assert np.allclose(got["a"], smooth_reference(noisy, w, p))
+    assert np.allclose(got["a"], smooth_numpy(noisy, w, p))
     assert np.allclose(got["b"], poly, atol=1e-8)
     if w > 2:
         assert got["c"] == [None, None]
