@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathoflow.functions.columns import clip_at_zero, epiweek
-from pathoflow.functions.savgol import savgol_column
+from pathoflow.functions.savgol import savgol_smooth_series
 from pathoflow.operators import series
 from pathoflow.plans.wastewater import MPOX, smooth_readings, ww_qpcr_scan
 from pathoflow.sources.tables import read_table
@@ -43,8 +43,9 @@ def weekly_incidence_of(totals: DataFrame) -> DataFrame:
         "weekly", F.coalesce("weekly", F.lit(0.0)))
     spread = series.forward_max(dense, ["region"], "date", "weekly", "cases", days=7,
                                 scale=1.0 / 7.0)
-    return (spread.withColumn("smoothed", clip_at_zero(
-        savgol_column("cases", ["region"], ["date"], 11, 2)))
+    smoothed = savgol_smooth_series(spread, ["region"], "date", ["date"], "cases", "smoothed",
+                                    11, 2)
+    return (smoothed.withColumn("smoothed", clip_at_zero(F.col("smoothed")))
             .select("region", "date", "cases", "smoothed"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathoflow.functions.columns import clip_at_zero
-from pathoflow.functions.savgol import savgol_column
+from pathoflow.functions.savgol import savgol_smooth_series
 from pathoflow.plans.cases import DEFAULT_AS_OF, zip_case_curation
 from pathoflow.sources.tables import WW_LINEAGE_COLUMN, read_table, value_columns
 
@@ -54,12 +54,13 @@ def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smooth_readings(readings: DataFrame, keys: list[str], window: int, polyorder: int,
-                    value: str = "copies", order: list | None = None) -> DataFrame:
-    """Savitzky-Golay over the non-null readings of each series; null
-    readings are kept with a null smoothed value."""
-    order = order or ["sample_date", value]
+                    value: str = "copies") -> DataFrame:
+    """Savitzky-Golay over the non-null readings of each series, ordered by
+    sample date and then value; null readings are kept with a null smoothed
+    value."""
     present = readings.filter(F.col(value).isNotNull())
-    smoothed = present.withColumn("smoothed", savgol_column(value, keys, order, window, polyorder))
+    smoothed = savgol_smooth_series(present, keys, "sample_date", [value], value, "smoothed",
+                                    window, polyorder)
     missing = readings.filter(F.col(value).isNull()).withColumn("smoothed", F.lit(None).cast("double"))
     return smoothed.unionByName(missing)
 
@@ -67,8 +68,8 @@ def smooth_readings(readings: DataFrame, keys: list[str], window: int, polyorder
 def savgol_smooth(spark: SparkSession, data_dir: str, w: int = 11, p: int = 2) -> DataFrame:
     """Savitzky-Golay smoothing of every qPCR series by row position."""
     s = ww_qpcr_scan(spark, data_dir).filter(F.col("copies").isNotNull())
-    return (s.withColumn("smoothed", savgol_column("copies", ["site", "target"],
-                                                   ["sample_date", "copies"], w, p))
+    return (savgol_smooth_series(s, ["site", "target"], "sample_date", ["copies"], "copies",
+                                 "smoothed", w, p)
             .select("site", "target", "sample_date", "copies", "smoothed"))
 
 
@@ -100,7 +101,8 @@ def catchment_incidence_of(zcases: DataFrame) -> DataFrame:
     daily = (zcases.groupBy("catchment", F.col("updatedate").alias("day"))
              .agg(F.coalesce(F.sum("new_cases"), F.lit(0.0)).cast("double").alias("reported_cases"),
                   F.coalesce(F.sum("population"), F.lit(0)).cast("bigint").alias("population")))
-    sm = daily.withColumn("smoothed", savgol_column("reported_cases", ["catchment"], ["day"], 21, 2))
+    sm = savgol_smooth_series(daily, ["catchment"], "day", ["day"], "reported_cases", "smoothed",
+                              21, 2)
     rate = F.when((F.col("smoothed") >= 0) & (F.col("population") != 0),
                   F.col("smoothed") / F.col("population"))
     return sm.withColumn("rate", rate).select("catchment", "day", "reported_cases", "population",
@@ -194,8 +196,8 @@ def ww_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def composition_smoothed_of(grouped: DataFrame) -> DataFrame:
-    s = clip_at_zero(savgol_column("pct", ["site", "group"], ["date"], 21, 1))
-    sm = grouped.withColumn("_s", s)
+    sm = savgol_smooth_series(grouped, ["site", "group"], "date", ["date"], "pct", "_s", 21, 1)
+    sm = sm.withColumn("_s", clip_at_zero(F.col("_s")))
     total = F.sum("_s").over(Window.partitionBy("site", "date"))
     return sm.withColumn("pct", F.when(total != 0, F.col("_s") * 100.0 / total)).drop("_s")
 

@@ -200,3 +200,27 @@ def test_csv_landing_reads_with_declared_schema(spark, tmp_path):
     rows = df.orderBy("sample_date").collect()
     assert [r["copies"] for r in rows] == [12.5, None]
     assert rows[0]["sample_date"] == D(2024, 1, 2)
+
+
+@pytest.mark.parametrize("w,p", [(7, 2), (11, 2), (21, 1)])
+def test_blocked_savgol_matches_numpy_across_blocks(spark, w, p):
+    from pathoflow.functions.savgol import savgol_smooth_series
+    rng = np.random.default_rng(5)
+    rows = []
+    for key, n in (("a", 95), ("b", 30), ("c", w - 1)):
+        day = D(2024, 1, 1)
+        for i in range(n):
+            if rng.random() < 0.6:
+                day = day + dt.timedelta(days=int(rng.integers(1, 3)))
+            rows.append((key, day, round(float(rng.normal()), 4) + i * 0.001))
+    df = spark.createDataFrame(rows, "k string, day date, y double")
+    out = savgol_smooth_series(df, ["k"], "day", ["y"], "y", "s", w, p, block=w + 3).collect()
+    for key in "abc":
+        mine = sorted((r["day"], r["y"], r["s"]) for r in out if r["k"] == key)
+        series = sorted((d, y) for k, d, y in rows if k == key)
+        expect = smooth_numpy([y for _, y in series], w, p)
+        assert len(mine) == len(series)
+        if expect[0] is None:
+            assert all(m[2] is None for m in mine)
+        else:
+            assert np.allclose([m[2] for m in mine], expect)
