@@ -177,15 +177,18 @@ def lineage_join_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                       .otherwise(F.lit("kept")).alias("status")))
     genome_keys = genomes.select("key").distinct()
     genome_repeats = (genomes.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.min("id").alias("id"))
-                      .filter(F.col("n") > 1)
-                      .select("key", F.lit(None).cast("string").alias("id")))
+                                                  F.min("id").alias("genome_id"))
+                      .filter(F.col("n") > 1).select("key", "genome_id"))
     call_repeats = (calls.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
                     .filter(F.col("n") > 1)
                     .join(genome_keys, "key", "left_semi")
-                    .select("key", F.lit(None).cast("string").alias("id")))
-    repeats = (genome_repeats.unionByName(call_repeats).distinct()
-               .select("key", "id", F.lit(None).cast("string").alias("lineage"),
+                    .select("key", F.lit(True).alias("call_side")))
+    # One row per repeated key: no id when the calls repeat it, else the
+    # (smallest) genome id that repeats.
+    repeats = (genome_repeats.join(call_repeats, "key", "full")
+               .select("key", F.when(F.col("call_side"), F.lit(None).cast("string"))
+                       .otherwise(F.col("genome_id")).alias("id"),
+                       F.lit(None).cast("string").alias("lineage"),
                        F.lit("repeated_key").alias("status")))
     return joined.unionByName(repeats)
 
@@ -417,7 +420,9 @@ select g.key, g.id, c.lineage,
        case when c.lineage in ('None', 'Unassigned') then 'failed_call' else 'kept' end as status
 from g left join c on g.key = c.key
 union all
-select key, cast(null as varchar), cast(null as varchar), 'repeated_key'
-from (select key from g group by key having count(*) > 1
-      union
-      select key from c where key in (select key from g) group by key having count(*) > 1)"""
+select coalesce(gr.key, cr.key), case when cr.key is not null then cast(null as varchar)
+                                       else gr.genome_id end,
+       cast(null as varchar), 'repeated_key'
+from (select key, min(id) as genome_id from g group by key having count(*) > 1) gr
+full join (select key from c where key in (select key from g)
+           group by key having count(*) > 1) cr on gr.key = cr.key"""
