@@ -89,20 +89,37 @@ def betainc(a, b, x) -> np.ndarray:
     return out
 
 
-def beta_quantile(q: float, a, b, iterations: int = 200) -> np.ndarray:
-    """x with I_x(a, b) = q, by bisection on [0, 1] (monotone in x)."""
+def beta_quantile(q: float, a, b, bracket_steps: int = 8, newton_steps: int = 40) -> np.ndarray:
+    """x with I_x(a, b) = q.
+
+    A few bisection steps bracket the root; safeguarded Newton steps (the
+    beta density is the derivative) then converge quadratically, falling
+    back to bisection whenever a step leaves the bracket.
+    """
     a = np.asarray(a, float)
     b = np.asarray(b, float)
     lo = np.zeros_like(a)
     hi = np.ones_like(a)
-    for _ in range(iterations):
+    for _ in range(bracket_steps):
         mid = 0.5 * (lo + hi)
         below = betainc(a, b, mid) < q
         lo = np.where(below, mid, lo)
         hi = np.where(below, hi, mid)
-        if np.all(hi - lo < 1e-16):
-            break
-    return 0.5 * (lo + hi)
+    log_beta = _lg(a) + _lg(b) - _lg(a + b)
+    x = 0.5 * (lo + hi)
+    for _ in range(newton_steps):
+        f = betainc(a, b, x) - q
+        lo = np.where(f < 0, x, lo)
+        hi = np.where(f < 0, hi, x)
+        with np.errstate(divide="ignore", over="ignore", invalid="ignore"):
+            density = np.exp((a - 1.0) * np.log(x) + (b - 1.0) * np.log1p(-x) - log_beta)
+            step = x - f / density
+        ok = np.isfinite(step) & (step > lo) & (step < hi)
+        nxt = np.where(ok, step, 0.5 * (lo + hi))
+        if np.all(np.abs(nxt - x) <= 1e-15 * np.maximum(x, 1e-300)):
+            return nxt
+        x = nxt
+    return x
 
 
 def jeffreys_bounds(k, n, confidence: float = 0.95) -> tuple[np.ndarray, np.ndarray]:
