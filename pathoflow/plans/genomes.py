@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pathoflow.functions.columns import (ENVIRONMENTAL_HOSTS, clean_zip, epiweek,
                                          parse_iso_date, sample_key, usable_collection_date,
                                          zip_is_text)
-from pathoflow.operators.checks import RepeatedKeyError, assert_unique, fail_if
+from pathoflow.operators.checks import assert_unique, fail_if
 from pathoflow.plans.cases import BORDER_REGION, HOME_REGION
 from pathoflow.sources.curated import publish, read_published
 from pathoflow.sources.tables import read_table
@@ -305,8 +305,6 @@ def sequence_window_filter(spark: SparkSession, data_dir: str, region: str = HOM
                                      provider, sequencer, zip)
 
 
-__all__ = ["RepeatedKeyError"]
-
 
 # ------------------------------------------------------- SQL statements
 # DuckDB statements over the landed tables stating the results of the
