@@ -155,3 +155,30 @@ def test_curation_jobs_publish_and_rerun_to_the_same_table(spark, sf0001):
     assert cases_first == rows_of_spark(read_published(spark, root, "cases"))
     assert len(rows_of_spark(cases.zip_case_curation(spark, sf0001, output_root=root))) > 0
     assert rows_of_spark(read_published(spark, root, "sequences")) == first
+
+
+def test_case_upsert_recovers_from_a_failed_batch(spark, sf0001, monkeypatch):
+    landing = Path(tempfile.mkdtemp(prefix="run-")) / "landing"
+    state = str(landing.parent / "state")
+    landing.mkdir()
+    _land(sf0001, landing, "zip_case_reports", 4, [0, 1, 2, 3])
+    real_write = case_streams.write_batch
+    calls = {"n": 0}
+
+    def write_then_fail(df, folder, batch_id):
+        real_write(df, folder, batch_id)
+        calls["n"] += 1
+        if batch_id == 2:
+            raise RuntimeError("stopped after writing batch 2, before its commit")
+
+    monkeypatch.setattr(case_streams, "write_batch", write_then_fail)
+    with pytest.raises(Exception):
+        case_streams.case_report_upsert(spark, str(landing), state, max_files_per_trigger=1)
+    monkeypatch.setattr(case_streams, "write_batch", real_write)
+    got = case_streams.case_report_upsert(spark, str(landing), state, max_files_per_trigger=1)
+    reports = spark.read.parquet(f"{sf0001}/zip_case_reports.parquet")
+    expect = (cases.report_dedup_of(reports).select("ziptext", "day", "case_count")
+              .join(case_streams.reduce_reports(case_streams.reports_to_state(reports))
+                    .select("ziptext", "day", "last_ingest"), ["ziptext", "day"]))
+    assert calls["n"] == 3
+    assert_same(rows_of_spark(got), rows_of_spark(expect), "case upsert after a failure")
