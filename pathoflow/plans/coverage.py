@@ -178,16 +178,25 @@ def facet_counts(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
                  window: int | None = None, provider: str | None = None,
                  sequencer: str | None = None, zip: str | None = None,
                  curated_root: str | None = None) -> DataFrame:
-    """Provider and sequencer choices with counts; each facet ignores its own filter."""
-    seqs = sequences_input(spark, data_dir, curated_root)
+    """Provider and sequencer choices with counts; each facet ignores its own filter.
 
-    def facet(name: str, **filters) -> DataFrame:
-        rows = sequence_window_filter_of(seqs, region, window, zip=zip, **filters)
-        return (rows.filter(F.col(name).isNotNull())
-                .groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("sequences"))
+    The curated sequences are read once and reduced to counts per
+    (provider, sequencer) pair; both facets are small aggregations of that
+    pair table, so the facet filters never split the heavy input into two
+    differently filtered branches.
+    """
+    rows = sequence_window_filter_of(sequences_input(spark, data_dir, curated_root), region,
+                                     window, zip=zip)
+    pairs = rows.groupBy("provider", "sequencer").agg(F.count(F.lit(1)).alias("n"))
+
+    def facet(name: str, other: str, other_value: str | None) -> DataFrame:
+        kept = pairs if other_value is None else pairs.filter(F.col(other) == other_value)
+        return (kept.filter(F.col(name).isNotNull())
+                .groupBy(F.col(name).alias("value")).agg(F.sum("n").alias("sequences"))
                 .withColumn("facet", F.lit(name)))
 
-    both = facet("provider", sequencer=sequencer).unionByName(facet("sequencer", provider=provider))
+    both = (facet("provider", "sequencer", sequencer)
+            .unionByName(facet("sequencer", "provider", provider)))
     labelled = both.withColumn("label", F.format_string("%s (%d)", F.col("value"), F.col("sequences")))
     return (labelled.withColumn("position", F.row_number().over(
         Window.partitionBy("facet").orderBy("label")))

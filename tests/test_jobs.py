@@ -182,3 +182,19 @@ def test_case_upsert_recovers_from_a_failed_batch(spark, sf0001, monkeypatch):
                     .select("ziptext", "day", "last_ingest"), ["ziptext", "day"]))
     assert calls["n"] == 3
     assert_same(rows_of_spark(got), rows_of_spark(expect), "case upsert after a failure")
+
+
+def test_facets_with_filters_match_direct_counts(spark, sf0001):
+    from pyspark.sql import functions as F
+    from pathoflow.plans import coverage
+    seqs = genomes.genome_curation(spark, sf0001).filter(F.col("state") == "Harbor County")
+    top = seqs.groupBy("provider", "sequencer").count().orderBy(F.desc("count")).first()
+    got = {(r["facet"], r["value"]): r["sequences"] for r in coverage.facet_counts(
+        spark, sf0001, provider=top["provider"], sequencer=top["sequencer"]).collect()}
+    by_provider = (seqs.filter(F.col("sequencer") == top["sequencer"])
+                   .groupBy("provider").count().collect())
+    by_sequencer = (seqs.filter(F.col("provider") == top["provider"])
+                    .groupBy("sequencer").count().collect())
+    expect = {("provider", r[0]): r[1] for r in by_provider if r[0] is not None}
+    expect.update({("sequencer", r[0]): r[1] for r in by_sequencer if r[0] is not None})
+    assert got == expect
