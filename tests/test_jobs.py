@@ -198,3 +198,35 @@ def test_facets_with_filters_match_direct_counts(spark, sf0001):
     expect = {("provider", r[0]): r[1] for r in by_provider if r[0] is not None}
     expect.update({("sequencer", r[0]): r[1] for r in by_sequencer if r[0] is not None})
     assert got == expect
+
+
+def test_weekly_fraction_with_region_and_window_matches_pandas(spark, sf0001):
+    import pandas as pd
+    from pathoflow.plans import coverage
+    window = 365
+    seqs = genomes.genome_curation(spark, sf0001).toPandas()
+    allcases = cases.case_curation(spark, sf0001).toPandas()
+    s = seqs[(seqs.state == "Costa Alta") & (seqs.days_past <= window)]
+    c = allcases[(allcases.state == "COSTA ALTA") & (allcases.days_past <= window)]
+    new_seq = s.groupby("collection_date").size().rename("new_sequences")
+    total = c.groupby("updatedate")["case_count"].sum(min_count=1).rename("total")
+    daily = pd.concat([new_seq, total], axis=1).sort_index()
+    daily["new_sequences"] = daily["new_sequences"].fillna(0.0)
+    daily["cases"] = daily["total"].fillna(0.0).cummax()
+    daily["new_cases"] = daily["cases"].diff().clip(lower=0).fillna(0.0)
+    week = [d - pd.Timedelta(days=(pd.Timestamp(d).dayofweek + 1) % 7) for d in daily.index]
+    weekly = daily.groupby(week)[["new_sequences", "new_cases"]].sum()
+    weekly = weekly[weekly.new_sequences != 0]
+    expect = {}
+    for wk, r in weekly.iterrows():
+        frac = 0.0 if r.new_cases == 0 and r.new_sequences == 0 else (
+            None if r.new_cases == 0 else r.new_sequences / r.new_cases)
+        expect[pd.Timestamp(wk).date()] = (r.new_sequences, r.new_cases, frac)
+    got = {r["epiweek"]: (r["new_sequences"], r["new_cases"], r["fraction"]) for r in
+           coverage.weekly_sequencing_fraction(spark, sf0001, region="Costa Alta",
+                                               window=window).collect()}
+    assert got.keys() == expect.keys() and len(got) > 0
+    for k, (a, b, f) in got.items():
+        ea, eb, ef = expect[k]
+        assert a == ea and abs(b - eb) < 1e-9
+        assert (f is None and ef is None) or abs(f - ef) < 1e-12
