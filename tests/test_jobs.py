@@ -230,3 +230,26 @@ def test_weekly_fraction_with_region_and_window_matches_pandas(spark, sf0001):
         ea, eb, ef = expect[k]
         assert a == ea and abs(b - eb) < 1e-9
         assert (f is None and ef is None) or abs(f - ef) < 1e-12
+
+
+def test_genome_stream_withholds_and_reports_repeated_keys(spark, sf0001):
+    import pyarrow as pa
+    from pyspark.sql import functions as F
+    landing = Path(tempfile.mkdtemp(prefix="run-")) / "landing"
+    state = str(landing.parent / "state")
+    landing.mkdir()
+    _copy_static(sf0001, landing, ["sample_lists"])
+    _land(sf0001, landing, "genome_metadata", 2, [0, 1])
+    _land(sf0001, landing, "lineage_calls", 2, [0, 1])
+    curated = genomes.genome_curation(spark, sf0001)
+    victim = curated.filter(F.col("id").startswith("GENO-")).orderBy("id").first()["id"]
+    digits = victim.split("-", 1)[1]
+    # Made up for the test: a second call for the same sample under another taxon form.
+    extra = pa.table({"taxon": [f"hCoV-19/USA/WL-GENO-{digits}/2099"], "lineage": ["XX.9"]})
+    pq.write_table(extra, landing / "lineage_calls.parquet" / "part-900.parquet")
+    streamed = genome_streams.genome_curation_stream(spark, str(landing), state)
+    repeated = {(r["key"], r["side"]) for r in
+                genome_streams.repeated_sample_keys(spark, str(landing), state).collect()}
+    assert (digits, "call") in repeated
+    assert streamed.filter(F.col("id") == victim).count() == 0
+    assert streamed.count() == curated.count() - 1
