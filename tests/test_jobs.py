@@ -253,3 +253,12 @@ def test_genome_stream_withholds_and_reports_repeated_keys(spark, sf0001):
     assert (digits, "call") in repeated
     assert streamed.filter(F.col("id") == victim).count() == 0
     assert streamed.count() == curated.count() - 1
+
+
+def test_zip_ranking_by_fraction_keeps_top_k_with_nulls_last(spark, sf0001):
+    from pathoflow.plans import coverage
+    cov = coverage.zip_sequencing_coverage(spark, sf0001).collect()
+    order = sorted(cov, key=lambda r: (r["fraction"] is None, -(r["fraction"] or 0.0), r["ziptext"]))
+    got = coverage.zip_coverage_ranking(spark, sf0001, by="fraction", k=3).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, min(3, len(order)) + 1))
+    assert [r["ziptext"] for r in got] == [r["ziptext"] for r in order[:3]]
