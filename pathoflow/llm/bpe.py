@@ -16,16 +16,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathoflow.llm.words import count_words, frequent_words, text_bytes
 
 TABLE_SHARE = 2.0 ** -18
 #: Words outside the table that a task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Text bytes whose words are looked up together.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
+#: Words given to the tokenizer at once; its own records take far more room than the ids.
+WORDS_AT_ONCE = 2_000
+DECODED = "doc_id long, ids binary, decoded string"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -45,9 +48,12 @@ def _encoder(tokenizer: str):
     model = Tokenizer.from_str(tokenizer)
 
     def encode(words: list[bytes]) -> list[bytes]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            texts = [w.decode("utf-8", "replace") for w in words[start:start + WORDS_AT_ONCE]]
+            ids += [np.array(e.ids, "<u4").tobytes()
+                    for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+        return ids
 
     return encode
 
@@ -73,13 +79,8 @@ def word_table(docs: DataFrame, tokenizer: str) -> dict[bytes, bytes]:
     return {bytes(w): bytes(i) for w, i in rows}
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, ids) of every whole text.
-
-    ``ids`` holds unsigned 32-bit little-endian token ids.  A null or empty
-    text has no ids; repeated rows are encoded each; other columns of
-    ``docs`` are ignored; an empty table gives an empty result.
-    """
+def _encoding(docs: DataFrame, tokenizer: str):
+    """Task function from (doc_id, text bytes) to (doc_id, ids)."""
     table = docs.sparkSession.sparkContext.broadcast(word_table(docs, tokenizer))
 
     def run(batches):
@@ -109,16 +110,11 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
             if doc_ids:
                 yield rows(doc_ids, texts)
 
-    return (docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-            .mapInArrow(run, "doc_id long, ids binary"))
+    return run
 
 
-def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, ids, decoded): pieces looked up by id and joined by one space.
-
-    That is the text of a tokenizer file without a decoder section; special
-    tokens stay.  No ids give an empty text.
-    """
+def _decoding(spark: SparkSession, tokenizer: str):
+    """Task function from (doc_id, ids) to (doc_id, ids, decoded)."""
     spec = json.loads(tokenizer)
     if spec.get("decoder"):
         raise ValueError("only tokenizer files without a decoder section are supported")
@@ -126,7 +122,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     pieces = [""] * (max(vocab.values()) + 1)
     for piece, i in vocab.items():
         pieces[i] = piece
-    table = encoded.sparkSession.sparkContext.broadcast(pieces)
+    table = spark.sparkContext.broadcast(pieces)
 
     def run(batches):
         piece = table.value.__getitem__
@@ -139,5 +135,34 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
                     [part.column(0), part.column(1), pa.array(texts, pa.string())],
                     names=["doc_id", "ids", "decoded"])
 
+    return run
+
+
+def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, ids) of every whole text.
+
+    ``ids`` holds unsigned 32-bit little-endian token ids.  A null or empty
+    text has no ids; repeated rows are encoded each; other columns of
+    ``docs`` are ignored; an empty table gives an empty result.
+    """
+    return _texts(docs).mapInArrow(_encoding(docs, tokenizer), "doc_id long, ids binary")
+
+
+def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """(doc_id, ids, decoded): pieces looked up by id and joined by one space.
+
+    That is the text of a tokenizer file without a decoder section; special
+    tokens stay.  No ids give an empty text.
+    """
     return (encoded.select("doc_id", "ids")
-            .mapInArrow(run, "doc_id long, ids binary, decoded string"))
+            .mapInArrow(_decoding(encoded.sparkSession, tokenizer), DECODED))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``decode(encode(docs))`` in one pass through each task."""
+    ids, text = _encoding(docs, tokenizer), _decoding(docs.sparkSession, tokenizer)
+    return _texts(docs).mapInArrow(lambda batches: text(ids(batches)), DECODED)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathoflow.llm import bpe, packing, simhash
+from pathoflow.llm import bpe, chat, html_text, line_dedup, outliers, packing, simhash
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,7 +24,7 @@ def document_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_digests(docs: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document."""
     tokenizer = bpe.read_tokenizer("word_bpe_49k.json")
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.encode_and_decode(docs, tokenizer).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -41,3 +41,38 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_read(spark, data_dir, "documents"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document, with the verdict of the quality rules."""
+    return outliers.judge(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "distance")
+
+
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Render a chat event log, then read turns and loss text back from the result."""
+    read = chat.render(chat.fold_events(events)).select(
+        "conv_id", "formatted", chat.parse(F.col("formatted")).alias("turns"),
+        chat.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(
+        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns.cast("binary"), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts and the remaining text, as a digest, after line dedup."""
+    return line_dedup.drop_shared_lines(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped",
+        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_text.extract(_read(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
