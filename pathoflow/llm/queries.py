@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathoflow.llm import bpe, chat, html_text, line_dedup, outliers, packing, simhash
+from pathoflow.llm import (bpe, chat, decontamination, html_text, line_dedup, outliers, packing,
+                           simhash)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -76,3 +77,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     return html_text.extract(_read(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains."""
+    return decontamination.find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
