@@ -35,12 +35,13 @@ ITEM_WEIGHT = 30.0
 CHUNK_BYTES = 1_000_000
 ANSWER_WORDS = 5
 
-FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+NO_PUNCTUATION = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def plain_words(text: bytes) -> list[bytes]:
     """Lower-case words without ASCII punctuation."""
-    return text.translate(FOLD).split()
+    text = text.lower() if text.isascii() else text.decode("utf-8", "replace").lower().encode()
+    return text.translate(NO_PUNCTUATION).split()
 
 
 def common_length(a: list[bytes], b: list[bytes]) -> int:
@@ -189,7 +190,7 @@ def _parts(benchmark: DataFrame) -> list[dict]:
     return parts
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.3,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5,
                copied: float = 0.8, paraphrased: float = 0.6) -> DataFrame:
     """(doc_id, item_id, similarity, overlap) of documents that hold benchmark items.
 

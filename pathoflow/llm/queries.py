@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathoflow.llm import (bpe, chat, decontamination, html_text, line_dedup, outliers, packing,
+from pathoflow.llm import (bpe, chat, class_lm, decontamination, html_text, line_dedup, outliers, packing,
                            simhash)
 
 
@@ -82,3 +82,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains."""
     return decontamination.find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document; a fifth of them, chosen by id, is not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("train"))
+    return class_lm.score(docs).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
