@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathoflow.llm import (bpe, chat, class_lm, decontamination, html_text, line_dedup, outliers, packing,
-                           simhash)
+from pathoflow.llm import (bpe, chat, class_lm, decontamination, html_text, line_dedup, ngram_quality,
+                           outliers, packing, simhash)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -90,3 +90,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("train"))
     return class_lm.score(docs).select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_like_trusted_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity and verdict of every document, judged by the documents labelled good."""
+    trusted = _read(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
+    return ngram_quality.judge(_read(spark, data_dir, "documents"), trusted)
