@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from pathoflow.llm.words import count_words, frequent_words, text_bytes
 
-TABLE_SHARE = 2.0 ** -18
+TABLE_SHARE = 2.0 ** -20
 #: Words outside the table that a task remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Text bytes whose words are looked up together.
 CHUNK_BYTES = 1_000_000
 #: Words given to the tokenizer at once; its own records take far more room than the ids.
