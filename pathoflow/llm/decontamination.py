@@ -24,10 +24,10 @@ from pathoflow.llm.words import text_bytes
 
 #: Words in a cell; a passage is two neighbouring cells.
 CELL = 16
-RANK = 96
-OVERSAMPLING = 16
+RANK = 64
+OVERSAMPLING = 8
 #: Words above this share of all tokens are too common to tell passages apart.
-COMMON = 0.002
+COMMON = 0.0003
 #: Tokens added to the corpus size, so that a tiny corpus does not make all words common.
 PRIOR_TOKENS = 100_000
 #: How much more an item weighs in the decomposition than a corpus passage.
