@@ -2,8 +2,7 @@
 
 The bounds are quantiles of Beta(k + 1/2, n - k + 1/2).  Spark has no beta
 quantile, so a vectorised NumPy routine evaluates the regularised incomplete
-beta function by its continued fraction (modified Lentz method) and inverts
-it by bisection.  It runs inside an Arrow-batched pandas UDF, once per
+beta function by its power series and inverts it by bracketed Newton steps.  It runs inside an Arrow-batched pandas UDF, once per
 distinct (k, n) pair.
 """
 
@@ -23,8 +22,9 @@ from pyspark.sql import types as T
 # pandas, not this package on their import path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TINY = 1e-300
-_EPS = 1e-15
+_EPS = 1e-17
+#: Series terms summed at once.
+SERIES_BLOCK = 256
 
 
 def _lg(x: np.ndarray) -> np.ndarray:
@@ -33,59 +33,42 @@ def _lg(x: np.ndarray) -> np.ndarray:
     return np.frompyfunc(math.lgamma, 1, 1)(x).astype(float)
 
 
-def _continued_fraction(a, b, x, max_iter: int = 5000):
-    """Continued fraction of the incomplete beta function, elementwise."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    done = np.zeros(x.shape, dtype=bool)
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        h = np.where(done, h, h * d * c)
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = d * c
-        h = np.where(done, h, h * delta)
-        done |= np.abs(delta - 1.0) < _EPS
-        if done.all():
-            break
-    return h
+def _series(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Sum of (a + b)_n x^n / (a + 1)_n over n >= 0, elementwise.
+
+    Every term is positive.  For x up to the mean of the distribution the
+    terms fall from the start, so the sum ends once they no longer count.
+    """
+    total, term = np.ones_like(x), np.ones_like(x)
+    start, open_ = 0, np.arange(len(x))
+    while len(open_):
+        n = start + np.arange(SERIES_BLOCK)
+        factors = (a[open_, None] + b[open_, None] + n) / (a[open_, None] + 1 + n) * x[open_, None]
+        terms = term[open_, None] * np.cumprod(factors, axis=1)
+        total[open_] += terms.sum(axis=1)
+        term[open_] = terms[:, -1]
+        start += SERIES_BLOCK
+        open_ = open_[terms[:, -1] > _EPS * (1 - x[open_]) * total[open_]]
+    return total
 
 
 def betainc(a, b, x) -> np.ndarray:
-    """Regularised incomplete beta I_x(a, b), elementwise over arrays."""
-    a, b, x = np.broadcast_arrays(np.asarray(a, float), np.asarray(b, float),
-                                  np.asarray(x, float))
+    """Regularised incomplete beta I_x(a, b), elementwise over arrays.
+
+    I_x(a, b) = x^a (1 - x)^b / (a B(a, b)) times the series above
+    (DLMF 8.17.8).  Beyond the mean, the other tail is summed instead.
+    """
+    a, b, x = (np.array(v, float) for v in np.broadcast_arrays(a, b, x))
     out = np.where(x <= 0.0, 0.0, 1.0)
     inner = (x > 0.0) & (x < 1.0)
     if not inner.any():
         return out
-    ai, bi, xi = a[inner], b[inner], x[inner]
-    log_front = (_lg(ai + bi) - _lg(ai) - _lg(bi) + ai * np.log(xi) + bi * np.log1p(-xi))
-    front = np.exp(log_front)
-    direct = xi < (ai + 1.0) / (ai + bi + 2.0)
-    val = np.empty_like(xi)
-    if direct.any():
-        val[direct] = front[direct] * _continued_fraction(
-            ai[direct], bi[direct], xi[direct]) / ai[direct]
-    flip = ~direct
-    if flip.any():
-        val[flip] = 1.0 - front[flip] * _continued_fraction(
-            bi[flip], ai[flip], 1.0 - xi[flip]) / bi[flip]
-    out[inner] = val
+    a, b, x = a[inner], b[inner], x[inner]
+    upper = x > a / (a + b)
+    p, q, y = np.where(upper, b, a), np.where(upper, a, b), np.where(upper, 1 - x, x)
+    scale = _lg(a + b) - _lg(a) - _lg(b) + a * np.log(x) + b * np.log1p(-x)
+    tail = np.exp(scale) / p * _series(p, q, y)
+    out[inner] = np.where(upper, 1 - tail, tail)
     return out
 
 
