@@ -1,22 +1,29 @@
 """Join-cardinality and input checks that stop a job before it writes.
 
 Checks aggregate by key first (map-side partial counts), so a hot key costs
-one row per task, and only the offending keys (at most ``limit``) ever reach
-the Spark driver.
+one row per task.  An error names all offending keys: up to ``NAMED_KEYS`` in
+its message, more in a table whose path and row count it gives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pathoflow.session import checkpoint_root
+
+NAMED_KEYS = 20
+
 
 class RepeatedKeyError(ValueError):
     """A key that must be unique occurs on more than one row."""
 
-    def __init__(self, what: str, keys: list):
-        self.keys = keys
-        super().__init__(f"{what}: repeated key(s) {keys}")
+    def __init__(self, what: str, keys: list, count: int, path: str | None):
+        self.keys, self.count, self.path = keys, count, path
+        where = f", all listed in {path}; the first are" if path else ":"
+        super().__init__(f"{what}: {count} repeated key(s){where} {keys}")
 
 
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -25,18 +32,18 @@ def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
             .filter(F.col("rows") > 1))
 
 
-def assert_unique(df: DataFrame, keys: list[str], what: str, limit: int = 20) -> None:
-    """Raise ``RepeatedKeyError`` naming up to ``limit`` keys that repeat."""
-    bad = repeated_keys(df, keys).select(*keys).orderBy(*keys).limit(limit).collect()
-    if bad:
-        names = [r[0] if len(keys) == 1 else tuple(r) for r in bad]
-        raise RepeatedKeyError(what, names)
-
+def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
+    """Raise ``RepeatedKeyError`` if any key repeats."""
+    assert_none(repeated_keys(df, keys).select(*keys), what)
 
-def fail_if(condition: Column, message: Column) -> Column:
-    """Column that raises ``message`` on any row where ``condition`` holds.
 
-    Used to enforce a rule lazily, inside the same plan that produces the
-    data, so no separate pass over the input is needed.
-    """
-    return F.when(condition, F.raise_error(message))
+def assert_none(bad: DataFrame, what: str) -> None:
+    """Raise ``RepeatedKeyError`` for the keys in ``bad``, if there are any."""
+    first = [tuple(r) if len(r) > 1 else r[0] for r in bad.orderBy(*bad.columns).limit(NAMED_KEYS + 1).collect()]
+    if len(first) <= NAMED_KEYS:
+        if first:
+            raise RepeatedKeyError(what, first, len(first), None)
+        return
+    path = f"{checkpoint_root(bad.sparkSession)}/repeated-keys-{uuid4()}"
+    bad.write.parquet(path)
+    raise RepeatedKeyError(what, first[:NAMED_KEYS], bad.sparkSession.read.parquet(path).count(), path)

@@ -71,11 +71,11 @@ def densify(df: DataFrame, keys: list[str], day: str) -> DataFrame:
 
 
 def forward_max(df: DataFrame, keys: list[str], day: str, value: str, out: str,
-                days: int = 7, scale: float = 1.0) -> DataFrame:
-    """Largest ``value`` dated from this day to ``days - 1`` days later, times ``scale``."""
+                days: int = 7, divisor: float = 1.0) -> DataFrame:
+    """Largest ``value`` dated from this day to ``days - 1`` days later, divided by ``divisor``."""
     w = (Window.partitionBy(*keys).orderBy(day_number(day))
          .rangeBetween(0, days - 1))
-    return df.withColumn(out, F.max(value).over(w) * F.lit(scale))
+    return df.withColumn(out, F.max(value).over(w) / F.lit(divisor))
 
 
 def share_of(df: DataFrame, group: list[str], value: str, out: str,

@@ -98,7 +98,7 @@ def weekly_to_daily_of(incidents: DataFrame) -> DataFrame:
     weekly = incidents.filter(F.col("day") > _date(WEEKLY_ERA_AFTER)).select("ziptext", "day", "new_cases")
     dense = series.densify(weekly, ["ziptext"], "day")
     return (series.forward_max(dense, ["ziptext"], "day", "new_cases", "spread",
-                               days=7, scale=1.0 / 7.0)
+                               days=7, divisor=7.0)
             .select("ziptext", "day", F.col("spread").alias("new_cases")))
 
 

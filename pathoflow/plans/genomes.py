@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pathoflow.functions.columns import (ENVIRONMENTAL_HOSTS, clean_zip, epiweek,
                                          parse_iso_date, sample_key, usable_collection_date,
                                          zip_is_text)
-from pathoflow.operators.checks import assert_unique, fail_if
+from pathoflow.operators.checks import assert_none, assert_unique
 from pathoflow.plans.cases import BORDER_REGION, HOME_REGION
 from pathoflow.sources.curated import publish, read_published
 from pathoflow.sources.tables import read_table
@@ -155,7 +155,16 @@ def sequencer_provider_attribution(spark: SparkSession, data_dir: str) -> DataFr
     lists = read_table(spark, data_dir, "sample_lists")
     s = metadata_screen(spark, data_dir).withColumn(
         "_company", F.coalesce(F.col("authors") == COMPANY, F.lit(False)))
-    return attribute(s, lists).select("id", "lab", "sequencer", "provider")
+    return one_per_id(attribute(s, lists).select("id", "lab", "sequencer", "provider"))
+
+
+def one_per_id(attributed: DataFrame) -> DataFrame:
+    """One row per id.  Of several, the first by lab, sequencer and provider
+    name stays, missing names last."""
+    names = ["lab", "sequencer", "provider"]
+    order = F.struct(*[f(n) for n in names for f in (F.isnull, F.col)])
+    first = F.min_by(F.struct(*names), order)
+    return attributed.groupBy("id").agg(first.alias("_first")).select("id", "_first.*")
 
 
 # ------------------------------------------------------------- lineage join
@@ -201,16 +210,29 @@ def authors_digest(authors: str | F.Column) -> F.Column:
                     F.length(a).alias("n"))
 
 
-def screened_genomes_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screened distinct genomes with the long authors text folded into a
-    company flag and a fingerprint before the distinct, so the shuffle
-    carries a few bytes instead of up to a few kilobytes per row."""
+def screened_rows_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screened genome rows with the long authors text folded into a company
+    flag and a fingerprint, so that later shuffles carry a few bytes instead
+    of up to a few kilobytes per row."""
     g = read_table(spark, data_dir, "genome_metadata")
     folded = (g.withColumn("_company", F.coalesce(F.col("authors") == COMPANY, F.lit(False)))
               .withColumn("_authors_digest", authors_digest("authors"))
               .drop("authors"))
     lists = read_table(spark, data_dir, "sample_lists")
-    return screen(folded, lists).dropDuplicates()
+    return screen(folded, lists)
+
+
+def assert_unique_sample_keys(screened: DataFrame) -> None:
+    """Fail if two different screened genome rows share a sample key.
+
+    Exact repeats of a row are fine.  Every row enters, whatever its region
+    or call, and each task sends one row per key: the least and the greatest
+    row hash differ if the rows do.
+    """
+    columns = [f(c) for c in screened.columns for f in (F.isnull, F.col)]
+    rows = screened.select(sample_key("id").alias("key"), F.xxhash64(*columns).alias("row"))
+    ends = rows.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high"))
+    assert_none(ends.where("low <> high").select("key"), "genome_metadata sample key")
 
 
 def newest_screened_date(genomes: DataFrame, lists: DataFrame) -> F.Column:
@@ -230,29 +252,14 @@ def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame,
 
     ``screened`` holds distinct screened genome rows with a ``_company``
     flag; ``calls`` distinct lineage calls with ``key``; ``anchor`` the
-    recency anchor.  A genome-side key repeat fails the job inside the same
-    plan (``raise_error``).
+    recency anchor.  Sample keys must be unique on both sides.
     """
-    # Ids are never null, so neither are keys; stating it here keeps the
-    # optimizer from adding the filter to only one of the branches below,
-    # which would stop them sharing the dedup shuffle.
     base = (screened
             .withColumn("collection_date", parse_iso_date("collection_date"))
             .withColumn("zipcode", clean_zip("zipcode"))
-            .withColumn("key", sample_key("id"))
-            .filter(F.col("key").isNotNull()))
-    # Keys on two or more distinct genome rows: counted with map-side partial
-    # aggregation (a hot key costs one row per task), normally empty, and
-    # joined back so that any such row fails the job inside this plan.
-    repeated = (base.groupBy("key").agg(F.count(F.lit(1)).alias("_rows"))
-                .filter(F.col("_rows") > 1).select("key", F.lit(True).alias("_repeated")))
+            .withColumn("key", sample_key("id")))
     attributed = attribute(base, lists)
-    joined = (attributed.join(calls.select("key", "lineage"), "key", "left")
-              .join(repeated, "key", "left"))
-    checked = joined.filter(fail_if(
-        F.col("_repeated").isNotNull(),
-        F.concat(F.lit("sample key repeated among genomes: "), F.col("key"))).isNull())
-    return (checked
+    return (attributed.join(calls.select("key", "lineage"), "key", "left")
             .filter(F.col("lineage").isNull() | ~F.col("lineage").isin(*FAILED_CALLS))
             .select("id", "collection_date", "zipcode",
                     epiweek("collection_date").alias("epiweek"),
@@ -263,8 +270,8 @@ def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame,
 def genome_curation(spark: SparkSession, data_dir: str,
                     output_root: str | None = None) -> DataFrame:
     """The curated sequences table, one row per screened genome with a
-    usable call.  Fails, naming the keys, when a sample key repeats on the
-    call side; a genome-side repeat fails when the plan runs.
+    usable call.  Fails, naming the keys, when a sample key repeats on either
+    side; no later filter can hide a repeat.
 
     With ``output_root`` the table is also published there as ``sequences``
     (replacing the previous version only once it is fully written) and the
@@ -274,7 +281,9 @@ def genome_curation(spark: SparkSession, data_dir: str,
     assert_unique(calls, ["key"], "lineage_calls sample key")
     lists = read_table(spark, data_dir, "sample_lists")
     anchor = newest_screened_date(read_table(spark, data_dir, "genome_metadata"), lists)
-    table = curate_genomes(screened_genomes_compact(spark, data_dir), calls, lists, anchor)
+    screened = screened_rows_compact(spark, data_dir)
+    assert_unique_sample_keys(screened)
+    table = curate_genomes(screened.dropDuplicates(), calls, lists, anchor)
     if output_root:
         publish(spark, {"sequences": table}, output_root)
         return read_published(spark, output_root, "sequences")
@@ -392,7 +401,8 @@ from (select distinct originating_lab from genome_metadata) l
 left join lab_alias a on l.originating_lab = a.entry"""
 
 SEQUENCER_PROVIDER_ATTRIBUTION_SQL = f"""with {_ATTRIBUTION_CTE}
-select id, lab, sequencer, provider from attributed"""
+select distinct on (id) id, lab, sequencer, provider from attributed
+order by id, lab nulls last, sequencer nulls last, provider nulls last"""
 
 SEQUENCES_CTE = f"""{_ATTRIBUTION_CTE},
 calls as (select {_key_sql('taxon')} as key, lineage from (select distinct * from lineage_calls)),

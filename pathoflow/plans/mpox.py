@@ -42,7 +42,7 @@ def weekly_incidence_of(totals: DataFrame) -> DataFrame:
     dense = series.densify(weekly, ["region"], "date").withColumn(
         "weekly", F.coalesce("weekly", F.lit(0.0)))
     spread = series.forward_max(dense, ["region"], "date", "weekly", "cases", days=7,
-                                scale=1.0 / 7.0)
+                                divisor=7.0)
     smoothed = savgol_smooth_series(spread, ["region"], "date", ["date"], "cases", "smoothed",
                                     11, 2)
     return (smoothed.withColumn("smoothed", clip_at_zero(F.col("smoothed")))

@@ -37,6 +37,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("lab", S), ("date", DT), ("sgtf_all", L), ("sgtf_likely", L), ("sgtf_unlikely", L),
         ("no_sgtf", L), ("total_positive", L), ("percent_low", D), ("percent_all", D),
         ("unnamed_9", D)),
+    "growth_rates": _schema(
+        ("region", S), ("lineage", S), ("variant", S), ("total_count", L), ("recent_counts", L),
+        ("est_proportion", D), ("now_proportion", D), ("now_proportion_str", S),
+        ("growth_rate", D), ("growth_rate_str", S), ("first_date", DT), ("last_date", DT),
+        ("today", DT)),
+    "ww_growth_rates": _schema(
+        ("source_file", S), ("lineage", S), ("estimated_advantage", S), ("bootstrap_interval", S)),
     "variant_list_lines": _schema(("list_name", S), ("line_no", L), ("line", S)),
     "lineage_groups": T.StructType([
         T.StructField("group", S), T.StructField("name", S), T.StructField("position", I),
@@ -65,18 +72,17 @@ def read_csv_table(spark: SparkSession, path: str, name: str,
     Columns are matched by position to the declared names (exports rename
     headers freely), the byte-order mark of a first header is tolerated by
     the CSV reader, and each text in ``null_values`` (``ND`` for
-    non-detects, say) reads as null.  Rows that do not fit the schema fail
-    the read (FAILFAST) instead of turning silently into nulls.
+    non-detects, say) reads as null in a column of any type.  Any other text
+    that does not fit its column fails the query instead of turning silently
+    into null.
     """
-    reader = (spark.read.schema(SCHEMAS[name]).option("header", str(header).lower())
-              .option("mode", "FAILFAST").option("enforceSchema", "true"))
-    df = reader.csv(path) if null_values == ("",) else \
-        reader.option("nullValue", null_values[0]).csv(path)
-    if len(null_values) > 1:
-        for c, t in zip(df.columns, SCHEMAS[name].fields):
-            if isinstance(t.dataType, T.StringType):
-                df = df.withColumn(c, F.when(~F.col(c).isin(*null_values), F.col(c)))
-    return df
+    fields = SCHEMAS[name].fields
+    texts = T.StructType([T.StructField(f.name, S) for f in fields])
+    df = (spark.read.schema(texts).option("header", str(header).lower())
+          .option("mode", "FAILFAST").option("enforceSchema", "true").csv(path))
+    return df.select(*[
+        F.when(~F.col(f.name).isin(*null_values), F.col(f.name)).cast(f.dataType).alias(f.name)
+        for f in fields])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

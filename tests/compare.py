@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["genome_metadata", "lineage_calls", "sample_lists", "zip_case_reports", "zip_areas",
           "state_case_files", "ww_qpcr", "ww_lineage_shares", "mpox_case_totals", "sgtf_tests",
-          "variant_list_lines", "lineage_groups", "events"]
+          "variant_list_lines", "lineage_groups", "events", "growth_rates", "ww_growth_rates"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

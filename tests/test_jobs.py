@@ -1,17 +1,21 @@
 """Fail-fast rules, the atomic refresh, and the streaming jobs against their
 batch equivalents (landed in pieces, restarted, replayed)."""
 
+import os
 import shutil
 import tempfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_spark
-from pathoflow.operators.checks import RepeatedKeyError
-from pathoflow.plans import cases, genomes, refresh, wastewater
+from pathoflow.functions.columns import sample_key
+from pathoflow.operators.checks import RepeatedKeyError, assert_unique
+from pathoflow.plans import cases, genomes, inputs, refresh, wastewater
 from pathoflow.sources.curated import read_published
+from pathoflow.sources.tables import read_csv_table, read_table
 from pathoflow.streaming import cases as case_streams
 from pathoflow.streaming import genomes as genome_streams
 from pathoflow.streaming import wastewater as ww_streams
@@ -119,21 +123,60 @@ def test_ww_stream_equals_batch_smoothing(spark, sf0001):
     assert_same(rows_of_spark(got), rows_of_spark(batch), "ww stream")
 
 
-def test_repeated_genome_key_fails_inside_the_plan(spark, sf0001):
-    from pyspark.sql import functions as F
-    from pathoflow.sources.tables import read_table
+@pytest.mark.parametrize("which", ["border region", "failed call"])
+def test_repeated_genome_key_fails_every_sequence_query(spark, sf0001, which):
+    """No filter hides a repeat, be it in another region or on a failed call."""
     g = read_table(spark, sf0001, "genome_metadata")
-    lists = read_table(spark, sf0001, "sample_lists")
-    kept = genomes.screen(g, lists).select(*genomes.GENOME_COLUMNS).limit(1)
-    # Made up for the test: the same genome landed again with another coverage value.
-    twin = kept.withColumn("percent_coverage_cds", F.lit(-1.0))
-    rows = (g.unionByName(twin).withColumn("_company", F.lit(False))
-            .withColumn("_authors_digest", genomes.authors_digest("authors")).drop("authors"))
-    screened = genomes.screen(rows, lists).dropDuplicates()
-    df = genomes.curate_genomes(screened, genomes.distinct_calls(spark, sf0001), lists,
-                                F.lit("2024-06-30").cast("date"))
-    with pytest.raises(Exception, match="sample key repeated among genomes"):
-        df.count()
+    screened = genomes.screen(g, read_table(spark, sf0001, "sample_lists"))
+    if which == "border region":
+        screened = screened.where("state = 'Costa Alta'")
+    else:
+        failed = (genomes.distinct_calls(spark, sf0001).where("lineage = 'Unassigned'").select("key"))
+        screened = screened.withColumn("key", sample_key("id")).join(failed, "key", "left_semi")
+    # Made up for the test: one genome landed again with another coverage value.
+    twin = screened.select(*g.columns).limit(1).withColumn("percent_coverage_cds", F.lit(-1.0))
+    landed = tempfile.mkdtemp(prefix="run-")
+    for name in ("lineage_calls", "sample_lists"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{landed}/{name}.parquet")
+    g.unionByName(twin).write.parquet(f"{landed}/genome_metadata.parquet")
+    for query in (genomes.genome_curation, genomes.sequence_window_filter):
+        with pytest.raises(RepeatedKeyError, match="genome_metadata sample key: 1 repeated"):
+            query(spark, landed)
+
+
+def test_error_lists_all_repeated_keys(spark):
+    rows = spark.range(50).union(spark.range(50)).toDF("k")
+    with pytest.raises(RepeatedKeyError) as err:
+        assert_unique(rows, ["k"], "rows")
+    assert err.value.count == 50 and len(err.value.keys) == 20
+    assert spark.read.parquet(err.value.path).count() == 50
+
+
+def test_attribution_has_one_row_per_id(spark, odd_dir):
+    if odd_dir is None:
+        pytest.skip("no odd table set")
+    got = genomes.sequencer_provider_attribution(spark, odd_dir)
+    assert got.count() == got.select("id").distinct().count()
+    # Made up for the test: an id with two labs, one missing.
+    rows = spark.createDataFrame([("a", None, "s", "p"), ("a", "lab", "t", None)],
+                                 "id string, lab string, sequencer string, provider string")
+    assert [tuple(r) for r in genomes.one_per_id(rows).collect()] == [("a", "lab", "t", None)]
+
+
+def test_published_cases_count_recency_from_the_callers_date(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-") + "/curated"
+    refresh.surveillance_refresh(spark, sf0001, output_root=root)
+    published = inputs.cases_input(spark, sf0001, "2024-06-29", root)
+    assert_same(rows_of_spark(published.select("days_past", "updatedate")),
+                rows_of_spark(published.select(F.datediff(F.lit("2024-06-29").cast("date"), "updatedate"),
+                                               "updatedate")), "recency")
+
+
+def test_csv_null_markers_fit_numeric_columns(spark, tmp_path):
+    # Made up for the test.
+    (tmp_path / "q.csv").write_text("source_file,sample_date,copies\na,2024-01-02,ND\nb,2024-01-03,NA\nc,2024-01-04,5\n")
+    got = read_csv_table(spark, str(tmp_path), "ww_qpcr", null_values=("ND", "NA"))
+    assert [r["copies"] for r in got.orderBy("source_file").collect()] == [None, None, 5.0]
 
 
 def test_dashboard_queries_read_published_tables(spark, sf0001):
