@@ -166,8 +166,8 @@ def main_text(html: str) -> str:
     def links(node: Element) -> float:
         return node.linked / max(node.size, 1)
 
-    best = max(holders, key=lambda n: n.score * (1 - links(n)))
-    kept = {id(best)}
+    best = max(holders, key=lambda n: (n.score * (1 - links(n)), n.tag in ("article", "main"), n.size))
+    kept = {id(best)} | {id(part) for part in root.parts if best is root}
     # Neighbours on every level up to an article element or the page itself.
     while best.tag not in ("article", "main") and best.parent is not None:
         up = best.parent

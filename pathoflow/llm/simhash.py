@@ -104,7 +104,8 @@ def allot_thresholds(both: np.ndarray, n: int, distance: int) -> list[tuple[list
     A partition with threshold t costs one row for every way to leave out t of
     its bits, and the comparisons expected from how often its bits agree.
     """
-    p = np.diag(both) / max(n, 1)
+    n = max(n, 1)
+    p = np.diag(both) / n
     best: tuple[float, list] = (np.inf, [])
     for groups in range(1, distance + 2):
         plans: dict[int, tuple[float, list]] = {0: (0.0, [])}
@@ -184,7 +185,7 @@ def _edges(table: np.ndarray, distance: int) -> pa.RecordBatch:
     at, found = np.arange(len(values)), []
     for step in range(1, int(sizes.max())):
         at = at[at + step < end[at]]
-        near = at[np.bitwise_count(values[at] ^ values[at + step]) <= distance]
+        near = at[np.bitwise_count((values[at] ^ values[at + step]).view(np.uint64)) <= distance]
         for i in near[label[near] != label[near + step]]:
             a, b = label[i], label[i + step]
             if a != b:
