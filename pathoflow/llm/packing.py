@@ -14,7 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Tokens packed together; more give fuller rows and need more memory.
@@ -28,13 +28,9 @@ SCHEMA = ("doc_ids array<long>, piece_starts array<int>, cu_seqlens array<int>,
           "input_ids array<int>, position_ids array<int>")
 
 
-def byte_level_ids(docs: DataFrame, ranks_file: str, folder: str | None = None) -> DataFrame:
-    """(doc_id, ids) of every whole text under a byte-level vocabulary of ranks.
-
-    ``folder`` defaults to $TOKENIZER_DIR.  ``ids`` holds unsigned 32-bit
-    little-endian ids, as ``pack`` expects; a null text has none.
-    """
-    ranks = docs.sparkSession.sparkContext.broadcast(
+def _tokenizing(spark: SparkSession, ranks_file: str, folder: str | None):
+    """Task function from (doc_id, text) to (doc_id, ids)."""
+    ranks = spark.sparkContext.broadcast(
         (Path(folder or os.environ["TOKENIZER_DIR"]) / ranks_file).read_bytes())
 
     def run(batches):
@@ -48,8 +44,20 @@ def byte_level_ids(docs: DataFrame, ranks_file: str, folder: str | None = None)
                 ids = [np.array(encode(text.as_py()), "<u4").tobytes() for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(run, "doc_id long, ids binary"))
+    return run
+
+
+def byte_level_ids(docs: DataFrame, ranks_file: str, folder: str | None = None) -> DataFrame:
+    """(doc_id, ids) of every whole text under a byte-level vocabulary of ranks.
+
+    ``folder`` defaults to $TOKENIZER_DIR.  ``ids`` holds unsigned 32-bit
+    little-endian ids, as ``pack`` expects; a null text has none.
+    """
+    return _texts(docs).mapInArrow(_tokenizing(docs.sparkSession, ranks_file, folder), "doc_id long, ids binary")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 class RoomTree:
@@ -100,16 +108,8 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
-def pack(encoded: DataFrame, row_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Pack (doc_id, ids) into rows of ``row_tokens`` ids.
-
-    ``ids`` holds unsigned 32-bit little-endian ids.  Each result row has the
-    padded ``input_ids``, ``cu_seqlens`` (0 and the end of every piece),
-    ``position_ids`` that restart with every piece (padding counts on as a
-    piece of its own), and for every piece its document and its first token's
-    place in it.  Documents without ids take no room; other columns are
-    ignored; repeated rows are packed each.
-    """
+def _packing(row_tokens: int, pad_id: int):
+    """Task function from (doc_id, ids) to packed rows."""
     if row_tokens < 1:
         raise ValueError("row_tokens must be positive")
 
@@ -152,4 +152,24 @@ def pack(encoded: DataFrame, row_tokens: int = 2048, pad_id: int = 0) -> DataFra
                         pieces, held = [], 0
         yield from packed(pieces)
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, SCHEMA)
+    return run
+
+
+def pack(encoded: DataFrame, row_tokens: int = 2048, pad_id: int = 0) -> DataFrame:
+    """Pack (doc_id, ids) into rows of ``row_tokens`` ids.
+
+    ``ids`` holds unsigned 32-bit little-endian ids.  Each result row has the
+    padded ``input_ids``, ``cu_seqlens`` (0 and the end of every piece),
+    ``position_ids`` that restart with every piece (padding counts on as a
+    piece of its own), and for every piece its document and its first token's
+    place in it.  Documents without ids take no room; other columns are
+    ignored; repeated rows are packed each.
+    """
+    return encoded.select("doc_id", "ids").mapInArrow(_packing(row_tokens, pad_id), SCHEMA)
+
+
+def pack_texts(docs: DataFrame, ranks_file: str, row_tokens: int = 2048, pad_id: int = 0,
+               folder: str | None = None) -> DataFrame:
+    """``pack(byte_level_ids(docs))`` in one pass through each task."""
+    ids, rows = _tokenizing(docs.sparkSession, ranks_file, folder), _packing(row_tokens, pad_id)
+    return _texts(docs).mapInArrow(lambda batches: rows(ids(batches)), SCHEMA)

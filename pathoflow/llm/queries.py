@@ -33,8 +33,8 @@ def encoding_digests(docs: DataFrame) -> DataFrame:
 
 def packed_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids packed into rows of 2,048."""
-    ids = packing.byte_level_ids(_read(spark, data_dir, "documents"), "byte_bpe_50k.tiktoken")
-    return packing.pack(ids, row_tokens=2048, pad_id=50256)
+    return packing.pack_texts(_read(spark, data_dir, "documents"), "byte_bpe_50k.tiktoken",
+                              row_tokens=2048, pad_id=50256)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

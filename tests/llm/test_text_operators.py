@@ -95,6 +95,8 @@ def test_packed_rows_hold_every_token_once(odd_docs, no_docs):
             assert r.position_ids[at:to] == list(range(to - at))
         assert set(r.input_ids[r.cu_seqlens[-1]:]) <= {-1}
     assert {d: [x for s in sorted(p) for x in p[s]] for d, p in got.items()} == want
+    texts = odd_docs.where("doc_id is not null")
+    assert packing.pack_texts(texts, "byte_bpe_50k.tiktoken", 64).count() == packing.pack(ids, 64).count()
     assert packing.pack(bpe.encode(no_docs, bpe.read_tokenizer("word_bpe_49k.json"))).count() == 0
 
 
