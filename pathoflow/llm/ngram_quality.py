@@ -26,6 +26,8 @@ UNKNOWN, START, END = 0, 1, 2
 FIRST_WORD = 3
 #: Fewer trusted documents than this do not set a threshold for their language.
 LEAST_TRUSTED = 50
+#: Trusted documents of a language are ranked in this many parts first.
+PARTS = 64
 
 
 def _numbers(text: bytes, vocabulary: dict[bytes, int]) -> np.ndarray:
@@ -135,8 +137,13 @@ def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"),
                        text_bytes().alias("text"))
     trusted = trusted.select(F.col("doc_id").cast("long")).distinct()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.select("doc_id", "lang").join(trusted, "doc_id").withColumn("place", F.row_number().over(order))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # The first documents of a language are among the first of its parts; only those meet in one task.
+    part = F.pmod(F.xxhash64(F.col("doc_id") + 1), F.lit(PARTS))
+    first = (docs.select("doc_id", "lang").join(trusted, "doc_id")
+             .withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
+             .where(F.col("place") < 2 * TRAINING_DOCS))
+    chosen = (first.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
               .where((F.col("place") % 2 == 1) & (F.col("place") < 2 * TRAINING_DOCS)).select("doc_id").distinct().checkpoint())
     model = docs.sparkSession.sparkContext.broadcast(
         train(docs.join(F.broadcast(chosen), "doc_id").select("text")))

@@ -22,6 +22,8 @@ CORE_FACTOR = 1.487
 #: Smaller groups are pooled by language, then altogether.
 LEAST_DOCS = 100
 STEPS = 3
+#: A group's documents are joined with the group's figures in this many parts.
+PARTS = 64
 
 
 def _line_and_word_lists(text: Column) -> tuple[Column, Column]:
@@ -83,6 +85,11 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _for_each_part(groups: DataFrame) -> DataFrame:
+    """One copy of every group's row per part, so that no join gathers a large group in one task."""
+    return groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+
+
 def _pool_small_groups(stats: DataFrame) -> DataFrame:
     """Add ``pool``: the document's language and source, or a wider group if that is small."""
     sizes = stats.groupBy("lang", "source").agg(F.count("*").alias("n"))
@@ -90,7 +97,7 @@ def _pool_small_groups(stats: DataFrame) -> DataFrame:
     pools = sizes.join(by_lang, "lang").select("lang", "source", F.when(
         F.col("n") >= LEAST_DOCS, F.to_json(F.array("lang", "source"))).when(
         F.col("n_lang") >= LEAST_DOCS, F.to_json(F.array("lang"))).otherwise("").alias("pool"))
-    return stats.join(pools, ["lang", "source"])
+    return stats.join(_for_each_part(pools), ["lang", "source", "part"])
 
 
 def _distance(mean: list[Column], low: dict[tuple[int, int], Column]) -> Column:
@@ -127,7 +134,7 @@ def _with_distance(stats: DataFrame, estimate: DataFrame) -> DataFrame:
     k = len(FEATURES)
     distance = _distance([F.col(f"m{i}") for i in range(k)],
                          {(i, j): F.col(f"l{i}{j}") for i in range(k) for j in range(i + 1)})
-    return stats.join(estimate, "pool").select(*stats.columns, distance.alias("distance"))
+    return stats.join(_for_each_part(estimate), ["pool", "part"]).select(*stats.columns, distance.alias("distance"))
 
 
 def judge(docs: DataFrame, least_words: int = 50, most_repeats: int = 50,
@@ -144,18 +151,19 @@ def judge(docs: DataFrame, least_words: int = 50, most_repeats: int = 50,
     """
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_repeats * F.col("n_words"))
-    stats = document_statistics(docs).withColumns({"base_failed": failed} | _features()).checkpoint()
+    part = F.pmod(F.xxhash64("doc_id", "n_words", "word_chars"), F.lit(PARTS))
+    stats = document_statistics(docs).withColumns({"base_failed": failed, "part": part} | _features()).checkpoint()
     vectors = _pool_small_groups(stats.where("not base_failed"))
     middle = vectors.groupBy("pool").agg(*[F.percentile_approx(f, 0.5).alias(f"m{i}")
                                            for i, f in enumerate(FEATURES)])
-    first = vectors.join(middle, "pool")
+    first = vectors.join(_for_each_part(middle), ["pool", "part"])
     first = first.withColumn("distance", sum(
         F.pow((F.col(f) - F.col(f"m{i}")) / FLOORS[f], 2) for i, f in enumerate(FEATURES)))
     for step in range(STEPS):
         cut = first.groupBy("pool").agg(F.percentile_approx("distance", CORE).alias("cut"))
-        core = first.join(cut, "pool").where("distance <= cut")
+        core = first.join(_for_each_part(cut), ["pool", "part"]).where("distance <= cut")
         estimate = _estimate(core, CORE_FACTOR).checkpoint()
         first = _with_distance(vectors, estimate)
     judged = first.select(*stats.columns, "distance").unionByName(
         stats.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= most_distance))
+    return judged.drop("part").withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= most_distance))
