@@ -59,15 +59,22 @@ def running_sum_masked(df: DataFrame, keys: list[str], order: str, value: str,
     return df.withColumn(out, F.when(F.col(value).isNotNull(), F.sum(value).over(w)))
 
 
-def day_spine(df: DataFrame, keys: list[str], day: str) -> DataFrame:
-    """One row per key and calendar day from the key's first to its last day."""
-    bounds = df.groupBy(*keys).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    return bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(day))
-
-
-def densify(df: DataFrame, keys: list[str], day: str) -> DataFrame:
-    """Left-join the rows onto the daily spine of each key (missing days null)."""
-    return day_spine(df, keys, day).join(df, on=[*keys, day], how="left")
+def densify(df: DataFrame, keys: list[str], day: str, after: Column | None = None) -> DataFrame:
+    """Add the days missing between the rows of each key, with all other columns null.
+
+    Every row is followed by the days up to the next one, so the table is read
+    once.  With ``after``, only rows for which it holds are followed by days.
+    Rows without a day are dropped.
+    """
+    w = Window.partitionBy(*keys).orderBy(day)
+    missing = F.coalesce(F.datediff(F.lead(day).over(w), F.col(day)) - 1, F.lit(0))
+    if after is not None:
+        missing = F.when(after, missing).otherwise(0)
+    rows = (df.filter(F.col(day).isNotNull()).withColumn("_missing", F.greatest(missing, F.lit(0)))
+            .withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.col("_missing")))))
+    return rows.select(*keys, F.date_add(day, F.col("_ahead")).alias(day),
+                       *[F.when(F.col("_ahead") == 0, F.col(c)).alias(c)
+                         for c in df.columns if c not in (*keys, day)])
 
 
 def forward_max(df: DataFrame, keys: list[str], day: str, value: str, out: str,

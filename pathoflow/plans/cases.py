@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pathoflow.functions.columns import strip_ws
 from pathoflow.operators import series
 from pathoflow.operators.checks import assert_unique
-from pathoflow.sources.curated import publish, read_published
 from pathoflow.sources.tables import STATE_DAY_COLUMN, read_table, table_path, value_columns
 
 # Region names: the home county (ZIP-level cases) and the border state.
@@ -164,15 +163,26 @@ def catchment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ curated series
 
-def zip_case_series(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The repaired daily per-ZIP series (see ``zip_case_curation``)."""
+def zip_case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily per-ZIP cumulative and new cases with population, catchment, recency.
+
+    Steps: report_dedup (null totals as 0), first differences clipped at 0,
+    weekly-era reports spread over days, running total masked where the
+    daily value is unknown, then the ZIP dimension.  Days up to 2021-06-28
+    keep report days only; later days are densified per ZIP.
+    """
     dim = zip_dimension(spark, data_dir)
     dedup = (report_dedup(spark, data_dir)
              .select("ziptext", "day", F.coalesce("case_count", F.lit(0.0)).alias("case_count")))
-    inc = series.incident(dedup, ["ziptext"], "day", "case_count", "new_cases", "value")
-    daily_era = inc.filter(F.col("day") <= _date(WEEKLY_ERA_AFTER)).select("ziptext", "day", "new_cases")
-    both = daily_era.unionByName(weekly_to_daily_of(inc))
-    totals = series.running_sum_masked(both, ["ziptext"], "day", "new_cases", "case_count")
+    inc = (series.incident(dedup, ["ziptext"], "day", "case_count", "new_cases", "value")
+           .select("ziptext", "day", "new_cases"))
+    # Both eras stay in one series: it is read once and shuffled once for all windows.
+    weekly = F.col("day") > _date(WEEKLY_ERA_AFTER)
+    dense = series.densify(inc, ["ziptext"], "day", after=weekly)
+    spread = series.forward_max(dense, ["ziptext"], "day", "new_cases", "spread", days=7, divisor=7.0)
+    daily = spread.select("ziptext", "day", F.when(weekly, F.col("spread")).otherwise(F.col("new_cases"))
+                          .alias("new_cases"))
+    totals = series.running_sum_masked(daily, ["ziptext"], "day", "new_cases", "case_count")
     return (totals.join(dim, "ziptext", "left")
             .select(F.col("day").alias("updatedate"), "ziptext",
                     F.lit(HOME_REGION).alias("state"), "case_count", "new_cases",
@@ -181,29 +191,6 @@ def zip_case_series(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
                     F.coalesce("plant", F.lit("Other")).alias("catchment")))
 
 
-def _published(spark: SparkSession, table: DataFrame, name: str,
-               output_root: str | None) -> DataFrame:
-    """Publish ``table`` as ``name`` under ``output_root`` (if given) and
-    return the committed version; otherwise return ``table`` as is."""
-    if not output_root:
-        return table
-    publish(spark, {name: table}, output_root)
-    return read_published(spark, output_root, name)
-
-
-def zip_case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                      output_root: str | None = None) -> DataFrame:
-    """Daily per-ZIP cumulative and new cases with population, catchment, recency.
-
-    Steps: report_dedup (null totals as 0), first differences clipped at 0,
-    weekly-era reports spread over days, running total masked where the
-    daily value is unknown, then the ZIP dimension.  Days up to 2021-06-28
-    keep report days only; later days are densified per ZIP.  With
-    ``output_root`` the table is published there as ``zip_cases``.
-    """
-    return _published(spark, zip_case_series(spark, data_dir, as_of), "zip_cases", output_root)
-
-
 # -------------------------------------------------------------- state files
 
 def file_date_of(file_name: str | F.Column) -> F.Column:
@@ -283,16 +270,11 @@ def state_case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
                     F.lit(None).cast("string").alias("catchment")))
 
 
-def case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                  output_root: str | None = None) -> DataFrame:
-    """The curated cases table: ZIP series and state series, unioned by name.
-
-    With ``output_root`` the table is published there as ``cases``.
-    """
+def case_curation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The curated cases table: ZIP series and state series, unioned by name."""
     z = zip_case_curation(spark, data_dir, as_of)
     s = state_case_curation(spark, data_dir, as_of)
-    table = z.unionByName(s, allowMissingColumns=True).select(*CURATED_CASE_COLUMNS)
-    return _published(spark, table, "cases", output_root)
+    return z.unionByName(s, allowMissingColumns=True).select(*CURATED_CASE_COLUMNS)
 
 
 def region_cases(cases: DataFrame, region: str, window: int | None = None) -> DataFrame:

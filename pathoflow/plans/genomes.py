@@ -19,7 +19,6 @@ from pathoflow.functions.columns import (ENVIRONMENTAL_HOSTS, clean_zip, epiweek
                                          zip_is_text)
 from pathoflow.operators.checks import assert_none, assert_unique
 from pathoflow.plans.cases import BORDER_REGION, HOME_REGION
-from pathoflow.sources.curated import publish, read_published
 from pathoflow.sources.tables import read_table
 
 # Location rules of the two regions: an exact path and a path prefix.
@@ -267,15 +266,10 @@ def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame,
                     "sequencer", "provider", "lineage", "state"))
 
 
-def genome_curation(spark: SparkSession, data_dir: str,
-                    output_root: str | None = None) -> DataFrame:
+def genome_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated sequences table, one row per screened genome with a
     usable call.  Fails, naming the keys, when a sample key repeats on either
     side; no later filter can hide a repeat.
-
-    With ``output_root`` the table is also published there as ``sequences``
-    (replacing the previous version only once it is fully written) and the
-    committed table is returned.
     """
     calls = distinct_calls(spark, data_dir)
     assert_unique(calls, ["key"], "lineage_calls sample key")
@@ -283,11 +277,7 @@ def genome_curation(spark: SparkSession, data_dir: str,
     anchor = newest_screened_date(read_table(spark, data_dir, "genome_metadata"), lists)
     screened = screened_rows_compact(spark, data_dir)
     assert_unique_sample_keys(screened)
-    table = curate_genomes(screened.dropDuplicates(), calls, lists, anchor)
-    if output_root:
-        publish(spark, {"sequences": table}, output_root)
-        return read_published(spark, output_root, "sequences")
-    return table
+    return curate_genomes(screened.dropDuplicates(), calls, lists, anchor)
 
 
 def sequence_window_filter_of(seqs: DataFrame, region: str = HOME_REGION,

@@ -1,17 +1,44 @@
-"""The batch refresh: rebuild and publish the curated sequences and cases.
+"""Batch jobs that rebuild tables from the landed inputs and publish them.
 
-Both tables are computed from the landed inputs, then published together
-(see ``sources.curated``): if either fails, neither is replaced, and a
-rerun after a stop rewrites the same uncommitted folders before committing.
+The tables of one job are replaced together (see ``sources.curated``): if any
+part fails, none is replaced and readers keep the previous version.  All jobs
+publish under ``output_root``, by default a folder of the warehouse.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pathoflow.plans.cases import DEFAULT_AS_OF, case_curation
+from pathoflow.plans import mpox, wastewater
+from pathoflow.plans.cases import DEFAULT_AS_OF, case_curation, zip_case_curation
 from pathoflow.plans.genomes import genome_curation
-from pathoflow.sources.curated import default_output_root, publish
+from pathoflow.sources.curated import default_output_root, publish, read_published
+
+
+def _publish_one(spark: SparkSession, name: str, table: DataFrame, output_root: str | None) -> DataFrame:
+    root = output_root or default_output_root(spark)
+    publish(spark, {name: table}, root)
+    return read_published(spark, root, name)
+
+
+def publish_sequences(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Rebuild and publish the curated ``sequences``; returns the published table."""
+    return _publish_one(spark, "sequences", genome_curation(spark, data_dir), output_root)
+
+
+def publish_zip_cases(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                      output_root: str | None = None) -> DataFrame:
+    """Rebuild and publish ``zip_cases``, the repaired daily cases per ZIP; returns the published table."""
+    return _publish_one(spark, "zip_cases", zip_case_curation(spark, data_dir, as_of), output_root)
+
+
+def publish_cases(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                  output_root: str | None = None) -> DataFrame:
+    """Rebuild and publish the curated ``cases``; returns the published table."""
+    return _publish_one(spark, "cases", case_curation(spark, data_dir, as_of), output_root)
 
 
 def surveillance_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -21,3 +48,33 @@ def surveillance_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     tables = {"sequences": genome_curation(spark, data_dir),
               "cases": case_curation(spark, data_dir, as_of)}
     return publish(spark, tables, root)
+
+
+def wastewater_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                       main_site: str | None = None, output_root: str | None = None) -> DataFrame:
+    """Rebuild and publish the six wastewater and mpox tables that dashboard pages read.
+
+    Returns one row per table: its row count, its number of sites (regions
+    for mpox incidence), and its first and last date.
+    """
+    root = output_root or default_output_root(spark)
+    publish(spark, {
+        "ww_load_smoothed": wastewater.ww_load_smoothed(spark, data_dir),
+        "ww_load_vs_cases": wastewater.ww_load_vs_cases(spark, data_dir, as_of),
+        "ww_composition_smoothed": wastewater.ww_composition_smoothed(spark, data_dir),
+        "ww_variant_load": wastewater.ww_variant_load(spark, data_dir, as_of),
+        "mpox_load_smoothed": mpox.mpox_load_smoothed(spark, data_dir, main_site),
+        "mpox_weekly_incidence": mpox.mpox_weekly_incidence(spark, data_dir),
+    }, root)
+
+    def summary(name: str, series: str = "site", date: str = "date") -> DataFrame:
+        return read_published(spark, root, name).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(series).alias("series"),
+            F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+
+    return reduce(DataFrame.unionByName, [
+        summary("ww_load_smoothed", date="sample_date"), summary("ww_load_vs_cases"),
+        summary("ww_composition_smoothed"), summary("ww_variant_load"),
+        summary("mpox_load_smoothed", date="sample_date"),
+        summary("mpox_weekly_incidence", series="region")])

@@ -78,12 +78,10 @@ def lineage_menu(spark: SparkSession, data_dir: str, region: str = HOME_REGION,
     """Distinct lineages of a region in sections voc, voi and other, each sorted."""
     lins = (_filtered(spark, data_dir, region, None, None, None, None, curated_root)
             .select("lineage").filter(F.col("lineage").isNotNull()).distinct())
-    voc = dictionary_list(spark, data_dir, "voc").select("lineage")
-    voi = dictionary_list(spark, data_dir, "voi").select("lineage")
-    sections = (lins.join(voc, "lineage", "left_semi").withColumn("section", F.lit("voc"))
-                .unionByName(lins.join(voi, "lineage", "left_semi").withColumn("section", F.lit("voi")))
-                .unionByName(lins.join(voc, "lineage", "left_anti").join(voi, "lineage", "left_anti")
-                             .withColumn("section", F.lit("other"))))
+    lists = variant_dictionary(spark, data_dir).groupBy("lineage").agg(
+        F.collect_set("list_name").alias("sections"))
+    sections = lins.join(lists, "lineage", "left").select(
+        "lineage", F.explode(F.coalesce("sections", F.array(F.lit("other")))).alias("section"))
     return sections.select("section", "lineage", F.row_number().over(
         Window.partitionBy("section").orderBy("lineage")).alias("position"))
 
@@ -95,13 +93,12 @@ def sequence_summary(spark: SparkSession, data_dir: str, region: str = HOME_REGI
                      zip: str | None = None, curated_root: str | None = None) -> DataFrame:
     """Total and last-month (days_past < 30) counts, overall and per VOC class."""
     seqs = _filtered(spark, data_dir, region, None, provider, sequencer, zip, curated_root)
-    recent = F.count_if(F.col("days_past") < 30)
-    overall = seqs.agg(F.lit("Sequences").alias("category"),
-                       F.count(F.lit(1)).alias("total"), recent.alias("last_month"))
+    counts = seqs.groupBy("lineage").agg(F.count(F.lit(1)).alias("total"),
+                                         F.count_if(F.col("days_past") < 30).alias("last_month"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "last_month")]
+    overall = counts.agg(F.lit("Sequences").alias("category"), *sums)
     voc = dictionary_list(spark, data_dir, "voc")
-    per_class = (seqs.join(voc, "lineage", "inner")
-                 .groupBy(F.col("variant").alias("category"))
-                 .agg(F.count(F.lit(1)).alias("total"), recent.alias("last_month")))
+    per_class = counts.join(voc, "lineage").groupBy(F.col("variant").alias("category")).agg(*sums)
     return overall.unionByName(per_class)
 
 
@@ -193,8 +190,8 @@ def variant_class_weekly(spark: SparkSession, data_dir: str, region: str = HOME_
     """Weekly counts and shares by VOC class; classes ordered by total, Other last."""
     rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip, curated_root)
             .filter(F.col("lineage").isNotNull()))
-    classed = with_class(rows, dictionary_list(spark, data_dir, "voc"), "class")
-    grid = weekly_grid(_weekly_counts(classed, "class"), "class")
+    classed = with_class(_weekly_counts(rows, "lineage"), dictionary_list(spark, data_dir, "voc"), "class")
+    grid = weekly_grid(classed.groupBy("epiweek", "class").agg(F.sum("sequences").alias("sequences")), "class")
     totals = grid.groupBy("class").agg(F.sum("sequences").alias("_total"))
     # Named classes by total (ties by name), then Other: one ranking over the
     # handful of classes present.
@@ -213,9 +210,10 @@ def top_lineages_in_class(spark: SparkSession, data_dir: str, focus: str = "Omic
     """The five biggest lineages of the focus classes per week, the rest pooled."""
     rows = (_filtered(spark, data_dir, region, window, provider, sequencer, zip, curated_root)
             .filter(F.col("lineage").isNotNull()))
-    classed = with_class(rows, dictionary_list(spark, data_dir, "voc"), "class")
+    counts = rows.groupBy("epiweek", "lineage").agg(F.count(F.lit(1)).alias("sequences"))
+    classed = with_class(counts, dictionary_list(spark, data_dir, "voc"), "class")
     in_focus = F.col("class").startswith(focus)
-    ranked = (classed.filter(in_focus).groupBy("lineage").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = (classed.filter(in_focus).groupBy("lineage").agg(F.sum("sequences").alias("_n"))
               .withColumn("_rank", F.row_number().over(
                   Window.orderBy(F.col("_n").desc(), F.col("lineage").asc())))
               .filter(F.col("_rank") <= top).select("lineage", F.lit(True).alias("_top")))
@@ -226,7 +224,9 @@ def top_lineages_in_class(spark: SparkSession, data_dir: str, focus: str = "Omic
                             .when(in_focus, F.lit(pooled)).otherwise(F.lit(OTHER))))
     labels = ranked.select(F.col("lineage").alias("label")).unionByName(
         rows.sparkSession.createDataFrame([(pooled,), (OTHER,)], "label string"))
-    grid = weekly_grid(_weekly_counts(labelled, "label"), "label", labels)
+    weekly = (labelled.filter(F.col("epiweek").isNotNull()).groupBy("epiweek", "label")
+              .agg(F.sum("sequences").alias("sequences")))
+    grid = weekly_grid(weekly, "label", labels)
     return grid.select("epiweek", "label", "sequences", "share")
 
 

@@ -1,17 +1,19 @@
 """Writing and reading the curated tables.
 
 Tables are published as a set: every table of one run is first written in
-full under ``<root>/<table>/run=<n>`` (n = the next commit number), and only
+full under ``<root>/<table>/run=<id>``, a folder of the run's own, and only
 when all of them are written does a small commit record land in
 ``<root>/_commits``.  Readers resolve a table through the newest commit, so
-a failed or interrupted run replaces nothing, and a rerun after a stop
-rewrites the same uncommitted folders and then commits.  All I/O goes through Spark, so the root
-can be any shared file system the cluster reads.
+a failed or interrupted run replaces nothing, and a later run starts afresh.
+Commit numbers are taken by a rename that fails if the number is in use: of two
+runs at once, one commits and the other fails.  The root can be any shared file
+system the cluster reads.
 """
 
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,16 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _take_name(spark: SparkSession, written: str, name: str) -> None:
+    """Rename a folder; raises if the new name is taken, also by a run at the same moment."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(written), hadoop.Path(name)
+    files = hadoop.FileContext.getFileContext(source.toUri(), spark._jsc.hadoopConfiguration())
+    files.mkdir(target.getParent(), hadoop.permission.FsPermission.getDirDefault(), True)
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    files.rename(source, target, options)
+
+
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     path = f"{root}/{COMMITS}"
     if not _path_exists(spark, path):
@@ -59,25 +71,25 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write every table, then commit them together; returns (table_name, rows).
 
-    The run writes under the next commit number, so a committed folder is
-    never overwritten.  If any table fails to compute or write, no commit is
-    recorded and readers keep the previous set; a rerun reuses the same
-    uncommitted number and overwrites its partial folders.
+    If any table fails to compute or write, or another run has committed in
+    the meantime, no commit is recorded and readers keep the previous set.
     """
     prior = _commits(spark, root)
     seq = 1
     if prior is not None:
         latest = prior.agg(F.max("seq")).first()[0]
         seq = (latest or 0) + 1
-    run_id = f"{seq:012d}"
+    run_id = f"{seq:012d}-{uuid4().hex}"
     counts = []
     for name, df in tables.items():
         target = f"{root}/{name}/run={run_id}"
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(target)
         counts.append((name, spark.read.parquet(target).count()))
     record = spark.createDataFrame([(seq, run_id, n, c) for n, c in counts],
                                    "seq LONG, run_id STRING, table_name STRING, rows LONG")
-    record.coalesce(1).write.mode("overwrite").json(f"{root}/{COMMITS}/seq={run_id}")
+    written = f"{root}/_pending/run={run_id}"
+    record.coalesce(1).write.json(written)
+    _take_name(spark, written, f"{root}/{COMMITS}/seq={seq:012d}")
     return spark.createDataFrame(counts, "table_name STRING, rows LONG")
 
 

@@ -191,12 +191,12 @@ def test_dashboard_queries_read_published_tables(spark, sf0001):
 
 def test_curation_jobs_publish_and_rerun_to_the_same_table(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-") + "/curated"
-    first = rows_of_spark(genomes.genome_curation(spark, sf0001, output_root=root))
-    again = rows_of_spark(genomes.genome_curation(spark, sf0001, output_root=root))
+    first = rows_of_spark(refresh.publish_sequences(spark, sf0001, output_root=root))
+    again = rows_of_spark(refresh.publish_sequences(spark, sf0001, output_root=root))
     assert first == again == rows_of_spark(genomes.genome_curation(spark, sf0001))
-    cases_first = rows_of_spark(cases.case_curation(spark, sf0001, output_root=root))
+    cases_first = rows_of_spark(refresh.publish_cases(spark, sf0001, output_root=root))
     assert cases_first == rows_of_spark(read_published(spark, root, "cases"))
-    assert len(rows_of_spark(cases.zip_case_curation(spark, sf0001, output_root=root))) > 0
+    assert len(rows_of_spark(refresh.publish_zip_cases(spark, sf0001, output_root=root))) > 0
     assert rows_of_spark(read_published(spark, root, "sequences")) == first
 
 

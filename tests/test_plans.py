@@ -38,3 +38,9 @@ def test_qpcr_scan_reads_only_its_columns(spark, sf0001):
     read = [line for line in plan.split("\n") if "ReadSchema" in line]
     assert read and all("ReadSchema: struct<source_file:string,sample_date:date,copies:double>"
                         in line for line in read)
+
+
+def test_zip_cases_are_read_once(spark, sf0001):
+    scans = [line for line in _plan(cases.zip_case_curation(spark, sf0001)).split("\n")
+             if "Location" in line and "zip_case_reports" in line]
+    assert len(scans) == 1
