@@ -245,13 +245,13 @@ def newest_screened_date(genomes: DataFrame, lists: DataFrame) -> F.Column:
             .agg(F.max(parse_iso_date("collection_date"))).scalar())
 
 
-def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame,
-                   anchor: F.Column) -> DataFrame:
-    """The curation steps after the screen, for any screened input.
+def with_calls(screened: DataFrame, calls: DataFrame, lists: DataFrame) -> DataFrame:
+    """Screened genomes with clean dates and ZIPs, their labs and their lineage
+    call, failed calls included.
 
     ``screened`` holds distinct screened genome rows with a ``_company``
-    flag; ``calls`` distinct lineage calls with ``key``; ``anchor`` the
-    recency anchor.  Sample keys must be unique on both sides.
+    flag; ``calls`` distinct lineage calls with ``key``.  Sample keys must be
+    unique on both sides.
     """
     base = (screened
             .withColumn("collection_date", parse_iso_date("collection_date"))
@@ -259,25 +259,50 @@ def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame,
             .withColumn("key", sample_key("id")))
     attributed = attribute(base, lists)
     return (attributed.join(calls.select("key", "lineage"), "key", "left")
+            .withColumn("epiweek", epiweek("collection_date")))
+
+
+def curate_genomes(screened: DataFrame, calls: DataFrame, lists: DataFrame,
+                   anchor: F.Column) -> DataFrame:
+    """The curation steps after the screen, for any input of ``with_calls``;
+    ``anchor`` is the recency anchor."""
+    return (with_calls(screened, calls, lists)
             .filter(F.col("lineage").isNull() | ~F.col("lineage").isin(*FAILED_CALLS))
-            .select("id", "collection_date", "zipcode",
-                    epiweek("collection_date").alias("epiweek"),
+            .select("id", "collection_date", "zipcode", "epiweek",
                     F.datediff(anchor, F.col("collection_date")).alias("days_past"),
                     "sequencer", "provider", "lineage", "state"))
 
 
+def _checked_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Distinct screened genomes, distinct calls, and the lists; fails if a sample key repeats."""
+    calls = distinct_calls(spark, data_dir)
+    assert_unique(calls, ["key"], "lineage_calls sample key")
+    screened = screened_rows_compact(spark, data_dir)
+    assert_unique_sample_keys(screened)
+    return screened.dropDuplicates(), calls, read_table(spark, data_dir, "sample_lists")
+
+
+def sequencing_quality_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and missing lineage calls and the median coverage of every
+    sequencing lab by region and week."""
+    failed = F.col("lineage").isin(*FAILED_CALLS)
+    counts = (with_calls(*_checked_inputs(spark, data_dir)).groupBy("state", "sequencer", "epiweek")
+              .agg(F.count(F.lit(1)).alias("genomes"), F.count_if(F.col("lineage").isNull()).alias("no_call"),
+                   F.count_if(failed).alias("failed_calls"),
+                   F.median("percent_coverage_cds").alias("median_coverage")))
+    called = F.col("genomes") - F.col("no_call")
+    return counts.select("state", "sequencer", "epiweek", "genomes", "no_call", "failed_calls",
+                         F.try_divide("failed_calls", called).alias("failed_share"), "median_coverage")
+
+
 def genome_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated sequences table, one row per screened genome with a
     usable call.  Fails, naming the keys, when a sample key repeats on either
     side; no later filter can hide a repeat.
     """
-    calls = distinct_calls(spark, data_dir)
-    assert_unique(calls, ["key"], "lineage_calls sample key")
-    lists = read_table(spark, data_dir, "sample_lists")
+    screened, calls, lists = _checked_inputs(spark, data_dir)
     anchor = newest_screened_date(read_table(spark, data_dir, "genome_metadata"), lists)
-    screened = screened_rows_compact(spark, data_dir)
-    assert_unique_sample_keys(screened)
-    return curate_genomes(screened.dropDuplicates(), calls, lists, anchor)
+    return curate_genomes(screened, calls, lists, anchor)
 
 
 def sequence_window_filter_of(seqs: DataFrame, region: str = HOME_REGION,

@@ -1,17 +1,30 @@
-"""Lineage growth tables as the dashboard's regional and wastewater pages show them."""
+"""Lineage growth: landed reports as the dashboard shows them, and estimates of our own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pathoflow.plans.wastewater import site_of
+from pathoflow.functions.logistic_growth import fit_growth
+from pathoflow.plans.cases import DEFAULT_AS_OF
+from pathoflow.plans.inputs import sequences_input
+from pathoflow.plans.variants import dictionary_list
+from pathoflow.plans.wastewater import site_of, ww_lineage_groups
 from pathoflow.sources.tables import read_table
 
 #: Lineages with fewer sequences in all are left out of the report.
 LEAST_SEQUENCES = 6
 #: Daily growth beyond which a lineage counts as clearly growing or declining.
 CLEAR_GROWTH = 0.05
+#: Days before the latest date that growth is estimated from.
+GROWTH_WINDOW_DAYS = 112
+#: Days between the cases of an infection chain; turns a daily rate into an advantage.
+SERIAL_INTERVAL_DAYS = 3.1
+BOOTSTRAP_DRAWS = 1000
 
 
 def growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +43,92 @@ def ww_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("estimated_advantage").alias("growth_advantage"), "bootstrap_interval")
 
 
+@F.pandas_udf("level double, rate double, error double")
+def _fitted(days: pd.Series, hits: pd.Series, trials: pd.Series) -> pd.DataFrame:
+    fits = [np.ravel(fit_growth(np.asarray(d, float), np.asarray(h, float)[None], np.asarray(n, float)[None]))
+            for d, h, n in zip(days, hits, trials)]
+    return pd.DataFrame(fits, columns=["level", "rate", "error"])
+
+
+def lineage_growth_of(sequences: DataFrame, voc: DataFrame, as_of: str) -> DataFrame:
+    """Growth rate and prevalence of every lineage in each region.
+
+    Sequences are counted by week first; the fits see one number per week.
+    Lineages with few sequences in the window are left out.  Prevalences are
+    rescaled to sum to one over the lineages that have a growth rate.
+    """
+    weekly = (sequences.filter(F.col("lineage").isNotNull() & F.col("epiweek").isNotNull())
+              .groupBy("state", "lineage", "epiweek").agg(F.count(F.lit(1)).alias("n")))
+    totals = weekly.groupBy("state", "epiweek").agg(F.sum("n").alias("n"))
+    ends = totals.groupBy("state").agg(F.max("epiweek").alias("last_date")).withColumn(
+        "first_date", F.date_sub("last_date", GROWTH_WINDOW_DAYS))
+    regions = (totals.join(ends, "state").filter(F.col("epiweek") >= F.col("first_date"))
+               .groupBy("state", "first_date", "last_date")
+               .agg(F.sort_array(F.collect_list(F.struct("epiweek", "n"))).alias("weeks")))
+    lineages = weekly.groupBy("state", "lineage").agg(
+        F.sum("n").alias("total_count"),
+        F.map_from_entries(F.collect_list(F.struct("epiweek", "n"))).alias("own"))
+    hits = F.transform("weeks", lambda w: F.coalesce(F.try_element_at("own", w["epiweek"]), F.lit(0)))
+    rows = (lineages.join(regions, "state").withColumn("hits", hits)
+            .withColumn("recent_counts", F.aggregate("hits", F.lit(0).cast("long"), lambda a, n: a + n))
+            .filter(F.col("recent_counts") >= LEAST_SEQUENCES))
+    days = F.transform("weeks", lambda w: F.datediff(w["epiweek"], F.col("last_date")))
+    rows = rows.withColumn("fit", _fitted(days, "hits", F.col("weeks.n")))
+
+    def known(column):
+        return F.nanvl(column, F.lit(None).cast("double"))
+
+    region = Window.partitionBy("state")
+    rate, error = F.col("growth_rate"), 1.96 * known(F.col("fit.error"))
+    ahead = F.datediff(F.lit(as_of).cast("date"), "last_date")
+    rows = (rows.withColumn("growth_rate", known(F.col("fit.rate")))
+            .withColumn("p", 1 / (1 + F.exp(-known(F.col("fit.level")))))
+            .withColumn("est_proportion", F.col("p") / F.sum("p").over(region))
+            .withColumn("p", F.col("est_proportion") * F.exp(rate * ahead))
+            .withColumn("now_proportion", F.col("p") / F.sum("p").over(region)))
+    return rows.join(voc, "lineage", "left").select(
+        "state", "lineage", "variant", "total_count", "recent_counts", "est_proportion", "now_proportion",
+        "growth_rate", (rate - error).alias("growth_lower"), (rate + error).alias("growth_upper"),
+        "first_date", "last_date")
+
+
+def lineage_growth(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                   curated_root: str | None = None) -> DataFrame:
+    """Growth of every lineage, estimated from the curated sequences and projected to ``as_of``."""
+    return lineage_growth_of(sequences_input(spark, data_dir, curated_root),
+                             dictionary_list(spark, data_dir, "voc"), as_of)
+
+
+def ww_growth_of(groups: DataFrame, seed: int = 0) -> DataFrame:
+    """Growth advantage of every lineage group (site, date, group, pct) with a bootstrap interval."""
+    latest = F.max("date").over(Window.partitionBy("site"))
+    recent = (groups.withColumn("day", F.datediff("date", latest))
+              .filter(F.col("day") >= -GROWTH_WINDOW_DAYS))
+
+    def estimate(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["day", "pct"])
+        days, share = rows["day"].to_numpy(float), np.clip(rows["pct"].to_numpy(float) / 100, 0, 1)
+        random = np.random.default_rng([seed, crc32("/".join(map(str, key)).encode())])
+        draws = random.multinomial(len(days), np.full(len(days), 1 / len(days)), BOOTSTRAP_DRAWS)
+        weights = np.vstack([np.ones(len(days)), draws])
+        rates = fit_growth(days, weights * share, weights)[1]
+        drawn = rates[1:][np.isfinite(rates[1:])] * SERIAL_INTERVAL_DAYS
+        known = np.isfinite(rates[0]) and len(drawn) > 0
+        lower, upper = np.percentile(drawn, [2.5, 97.5]) if known else (None, None)
+        rate = float(rates[0]) if np.isfinite(rates[0]) else None
+        return pd.DataFrame([(*key, rows["day"].nunique(), rate, rate and rate * SERIAL_INTERVAL_DAYS, lower, upper)],
+                            columns=["site", "group", "samples", "growth_rate", "advantage", "lower", "upper"])
+
+    return recent.select("site", "group", "day", "pct").groupBy("site", "group").applyInPandas(
+        estimate, "site string, group string, samples long, growth_rate double, advantage double, "
+                  "lower double, upper double")
+
+
+def ww_growth_estimates(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Current growth advantage of every lineage group in the sewage of each site."""
+    return ww_growth_of(ww_lineage_groups(spark, data_dir), seed)
+
+
 GROWTH_REPORT_SQL = """
 select *, case when isnan(growth_rate) then null when growth_rate > 0.05 then 'up'
                when growth_rate < -0.05 then 'down' end as trend

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pathoflow.plans import mpox, wastewater
 from pathoflow.plans.cases import DEFAULT_AS_OF, case_curation, zip_case_curation
 from pathoflow.plans.genomes import genome_curation
+from pathoflow.plans.growth import lineage_growth
 from pathoflow.sources.curated import default_output_root, publish, read_published
 
 
@@ -41,6 +42,12 @@ def publish_cases(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
     return _publish_one(spark, "cases", case_curation(spark, data_dir, as_of), output_root)
 
 
+def lineage_growth_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                           output_root: str | None = None) -> DataFrame:
+    """Estimate and publish ``lineage_growth``; returns the published table."""
+    return _publish_one(spark, "lineage_growth", lineage_growth(spark, data_dir, as_of), output_root)
+
+
 def surveillance_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                          output_root: str | None = None) -> DataFrame:
     """Rebuild and publish ``sequences`` and ``cases``; one row per table written."""

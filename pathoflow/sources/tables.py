@@ -44,6 +44,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("today", DT)),
     "ww_growth_rates": _schema(
         ("source_file", S), ("lineage", S), ("estimated_advantage", S), ("bootstrap_interval", S)),
+    "zip_outlines": _schema(("zip", S), ("geometry", S)),
     "variant_list_lines": _schema(("list_name", S), ("line_no", L), ("line", S)),
     "lineage_groups": T.StructType([
         T.StructField("group", S), T.StructField("name", S), T.StructField("position", I),
