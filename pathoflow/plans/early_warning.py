@@ -40,8 +40,9 @@ def lead_of(load: DataFrame, incidence: DataFrame) -> DataFrame:
              .withColumn("date", F.date_add("date", F.col("lag")))
              .join(incidence.filter(F.col("rate").isNotNull()), ["site", "date"]))
     varied = (F.min("smoothed") < F.max("smoothed")) & (F.min("rate") < F.max("rate"))
+    correlation = F.try_divide(F.covar_pop("smoothed", "rate"), F.stddev_pop("smoothed") * F.stddev_pop("rate"))
     lagged = pairs.groupBy("site", "lag").agg(
-        F.count(F.lit(1)).alias("pairs"), F.when(varied, F.corr("smoothed", "rate")).alias("correlation"))
+        F.count(F.lit(1)).alias("pairs"), F.when(varied, correlation).alias("correlation"))
     order = Window.partitionBy("site").orderBy(F.col("correlation").desc_nulls_last(), "lag")
     return lagged.withColumn("best", (F.row_number().over(order) == 1) & F.col("correlation").isNotNull())
 

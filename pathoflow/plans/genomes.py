@@ -57,12 +57,14 @@ def recode_once(df: DataFrame, column: str, mapping: DataFrame, out: str) -> Dat
 
     A name equal to an entry takes its value; other names pass through and
     null stays null.  A value that is itself an entry is not recoded again.
+    The aliases, a short curated list, become one map value: a join would
+    gather all genomes of a large lab under one key.
     """
-    m = mapping.select(F.col("entry").alias("_alias"), F.col("value").alias("_canon"),
-                       F.lit(True).alias("_hit"))
-    return (df.join(m, F.col(column) == F.col("_alias"), "left")
-            .withColumn(out, F.when(F.col("_hit"), F.col("_canon")).otherwise(F.col(column)))
-            .drop("_alias", "_canon", "_hit"))
+    aliases = mapping.filter(F.col("entry").isNotNull()).agg(
+        F.map_from_entries(F.collect_list(F.struct("entry", "value")))).scalar()
+    name = F.col(column)
+    return df.withColumn(out, F.when(F.map_contains_key(aliases, name), F.try_element_at(aliases, name))
+                         .otherwise(name))
 
 
 # ---------------------------------------------------------- metadata screen

@@ -6,7 +6,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathoflow.functions.logistic_growth import fit_growth
@@ -43,11 +43,15 @@ def ww_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("estimated_advantage").alias("growth_advantage"), "bootstrap_interval")
 
 
-@F.pandas_udf("level double, rate double, error double")
-def _fitted(days: pd.Series, hits: pd.Series, trials: pd.Series) -> pd.DataFrame:
-    fits = [np.ravel(fit_growth(np.asarray(d, float), np.asarray(h, float)[None], np.asarray(n, float)[None]))
-            for d, h, n in zip(days, hits, trials)]
-    return pd.DataFrame(fits, columns=["level", "rate", "error"])
+def _fitted(days: Column, hits: Column, trials: Column) -> Column:
+    """(level, rate, error) of the growth fit to arrays of days, hits and trials."""
+    @F.pandas_udf("level double, rate double, error double")
+    def run(days: pd.Series, hits: pd.Series, trials: pd.Series) -> pd.DataFrame:
+        fits = [np.ravel(fit_growth(np.asarray(d, float), np.asarray(h, float)[None], np.asarray(n, float)[None]))
+                for d, h, n in zip(days, hits, trials)]
+        return pd.DataFrame(fits, columns=["level", "rate", "error"])
+
+    return run(days, hits, trials)
 
 
 def lineage_growth_of(sequences: DataFrame, voc: DataFrame, as_of: str) -> DataFrame:
@@ -73,7 +77,7 @@ def lineage_growth_of(sequences: DataFrame, voc: DataFrame, as_of: str) -> DataF
             .withColumn("recent_counts", F.aggregate("hits", F.lit(0).cast("long"), lambda a, n: a + n))
             .filter(F.col("recent_counts") >= LEAST_SEQUENCES))
     days = F.transform("weeks", lambda w: F.datediff(w["epiweek"], F.col("last_date")))
-    rows = rows.withColumn("fit", _fitted(days, "hits", F.col("weeks.n")))
+    rows = rows.withColumn("fit", _fitted(days, F.col("hits"), F.col("weeks.n")))
 
     def known(column):
         return F.nanvl(column, F.lit(None).cast("double"))
