@@ -50,8 +50,6 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("group", S), T.StructField("name", S), T.StructField("position", I),
         T.StructField("members", T.ArrayType(S)), T.StructField("parent", S),
         T.StructField("color", S)]),
-    "events": _schema(("event_id", L), ("ts", T.TimestampNTZType()), ("user_id", L),
-                      ("event_type", S), ("value", D), ("props", S)),
 }
 
 # Wide tables: fixed leading columns, then one column per day or lineage whose
