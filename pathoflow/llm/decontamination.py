@@ -24,10 +24,11 @@ from pathoflow.llm.words import text_bytes
 
 #: Words in a cell; a passage is two neighbouring cells.
 CELL = 16
-RANK = 64
-OVERSAMPLING = 8
-#: Words above this share of all tokens are too common to tell passages apart.
-COMMON = 0.0003
+RANK = 96
+OVERSAMPLING = 16
+#: Words above this share of all tokens are too common to tell passages apart,
+#: unless an item would lose more than half of its words with them.
+COMMON = 0.002
 #: Tokens added to the corpus size, so that a tiny corpus does not make all words common.
 PRIOR_TOKENS = 100_000
 #: How much more an item weighs in the decomposition than a corpus passage.
@@ -124,6 +125,20 @@ def _count_terms(texts: DataFrame, vocabulary) -> tuple[np.ndarray, float]:
     return counts[:-1], counts[-1]
 
 
+def _word_weights(parts: list, vocabulary: dict[bytes, int], counts: np.ndarray, tokens: float) -> np.ndarray:
+    """Inverse frequency of each word, zero for common ones.
+
+    The rarer half of every part's words always count: an item that many
+    documents copy makes its own words common, and must still be found.
+    """
+    common = counts > COMMON * tokens
+    for part in parts:
+        words = np.array(sorted({vocabulary[w] for w in part["words"]}), np.int64)
+        rarest = words[np.argsort(counts[words], kind="stable")]
+        common[rarest[:-(-len(rarest) // 2)]] = False
+    return np.where(common, 0, np.log(tokens / (counts + 1))).astype(np.float32)
+
+
 def _item_rows(parts: list, vocabulary: dict[bytes, int], weights: np.ndarray) -> np.ndarray:
     rows = np.zeros((len(parts), len(weights)), np.float32)
     for row, part in zip(rows, parts):
@@ -186,7 +201,7 @@ def _parts(benchmark: DataFrame) -> list[dict]:
         pieces = -(-len(words) // (2 * CELL))
         for i in range(pieces):
             piece = words[i * len(words) // pieces:(i + 1) * len(words) // pieces]
-            parts.append({"item_id": item_id, "words": piece, "answer": told})
+            parts.append({"item_id": item_id, "words": piece, "distinct": frozenset(piece), "answer": told})
     return parts
 
 
@@ -213,12 +228,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5,
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     counts, tokens = _count_terms(texts, known)
     tokens += PRIOR_TOKENS
-    weights = np.where(counts > COMMON * tokens, 0, np.log(tokens / (counts + 1))).astype(np.float32)
+    weights = _word_weights(parts, vocabulary, counts, tokens)
     items = _item_rows(parts, vocabulary, weights)
     space = _latent_space(texts, known, weights, items)
     places = items @ space
     places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
     shared = spark.sparkContext.broadcast((parts, weights, weights[:, None] * space, places))
+    least = min(copied, paraphrased)
 
     def run(batches):
         parts, weight, vectors, places = shared.value
@@ -241,6 +257,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5,
                         begin = (at[start + row] - first[doc]) * CELL
                         size = len(item["words"])
                         region = words[max(0, begin - size):begin + 2 * CELL + size]
+                        # Every missing word shortens the common subsequence by one at least.
+                        if size - len(item["distinct"].difference(region)) < least * size:
+                            continue
                         overlap = common_length(item["words"], region) / size
                         if overlap >= copied or overlap >= paraphrased and item["answer"] <= set(words):
                             key = (doc, item["item_id"])

@@ -269,6 +269,16 @@ def test_leaks_verbatim_and_paraphrased(spark):
     assert decontamination.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_item_in_a_third_of_all_documents_is_found(spark):
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choices("abcdefghiklmnoprstuvz", k=7)) for _ in range(3000)]
+    items = [" ".join(rng.sample(vocabulary, 24)) for _ in range(20)]
+    docs = [" ".join(rng.choices(vocabulary, k=40)) + (" " + items[0] if i % 3 == 0 else "") for i in range(1200)]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 0) for i in range(0, 1200, 3)}
+
+
 def test_class_model_beats_the_unigram_model(spark, no_docs):
     rng = random.Random(7)
     kinds = [f"noun{i}" for i in range(40)], [f"verb{i}" for i in range(40)]
