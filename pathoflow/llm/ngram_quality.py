@@ -5,6 +5,10 @@ sample of trusted documents in each language.  N-gram counts, continuation
 counts and discounts are grouped and joined by Spark; the finished tables are
 sorted by n-gram and looked up in the scoring tasks.  A document is kept if
 its perplexity is usual for trusted text of its language.
+
+A few insults hardly move the perplexity of a long text.  Its words are
+therefore also compared one by one with a model of toxic text, and a document
+is rejected if one of them is more typical of toxic text than is usual.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pathoflow.llm.words import count_words, folded_words, text_bytes
 
-#: Trusted documents of each language that the model learns from; bounds the model's size.
+#: Documents of each language that a model learns from; bounds the model's size.
 TRAINING_DOCS = 500
 #: A word number takes 21 bits of an n-gram's key.
 BITS = 21
@@ -26,7 +30,7 @@ UNKNOWN, START, END = 0, 1, 2
 FIRST_WORD = 3
 #: Fewer trusted documents than this do not set a threshold for their language.
 LEAST_TRUSTED = 50
-#: Trusted documents of a language are ranked in this many parts first.
+#: Labelled documents of a language are ranked in this many parts first.
 PARTS = 64
 
 
@@ -78,29 +82,30 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, otherwise:
 class TrigramModel:
     """Interpolated probabilities; unknown words share the unknown word's probability."""
 
-    def __init__(self, vocabulary: dict[bytes, int], unseen: int, tables: list):
-        self.vocabulary, self.unseen, self.tables = vocabulary, unseen, tables
+    def __init__(self, unseen: int, tables: list):
+        self.unseen, self.tables = unseen, tables
 
-    def log10(self, text: bytes) -> tuple[float, int]:
-        """Log10 probability of a text and its number of tokens, the end included."""
-        words = _numbers(text, self.vocabulary)
+    def log10(self, words: np.ndarray) -> np.ndarray:
+        """Log10 probability of each token of a numbered text, the end included."""
         grams3, left3, grams2, left2, grams1 = self.tables
         keys = _trigrams(words)
         pairs = keys & ((1 << 2 * BITS) - 1)
         p = grams1[words[2:]]
         p = _look_up(grams2, pairs, 0.0) + _look_up(left2, words[1:-1], 1.0) * p
         p = _look_up(grams3, keys, 0.0) + _look_up(left3, keys >> BITS, 1.0) * p
-        unknown = int((words[2:] == UNKNOWN).sum())
-        return float(np.log10(p).sum()) - unknown * float(np.log10(self.unseen)), len(words) - 2
+        return np.log10(p) - np.where(words[2:] == UNKNOWN, np.log10(self.unseen), 0.0)
 
 
-def train(texts: DataFrame) -> TrigramModel:
-    """Fit the model to ``texts`` (text as UTF-8 bytes), a bounded set of trusted documents."""
-    spark = texts.sparkSession
+def number_words(texts: DataFrame) -> tuple[dict[bytes, int], int]:
+    """Numbers of the words that occur repeatedly in ``texts``, and how many others there are."""
     counts = count_words(texts, folded_words).collect()
     words = sorted(bytes(r["word"]) for r in counts if r["n"] > 1)
-    vocabulary = {w: i + FIRST_WORD for i, w in enumerate(words)}
-    known = spark.sparkContext.broadcast(vocabulary)
+    return {w: i + FIRST_WORD for i, w in enumerate(words)}, max(1, len(counts) - len(words))
+
+
+def _count_ngrams(texts: DataFrame, vocabulary: dict[bytes, int]) -> tuple[DataFrame, DataFrame]:
+    """(key, n) of all trigrams, and of all bigrams with the number of their contexts."""
+    known = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
         for batch in batches:
@@ -109,58 +114,105 @@ def train(texts: DataFrame) -> TrigramModel:
                                                  names=["key"])
 
     pair = F.col("key").bitwiseAND((1 << 2 * BITS) - 1)
-    last = F.col("key").bitwiseAND((1 << BITS) - 1)
     trigrams = texts.mapInArrow(run, "key long").groupBy("key").agg(F.count("*").alias("n")).checkpoint()
     # In how many contexts an n-gram occurs counts for the shorter orders, not how often.
-    bigrams = trigrams.groupBy(pair.alias("key")).agg(F.count("*").alias("n")).checkpoint()
-    grams3, left3 = _interpolated(trigrams, F.shiftright("key", BITS))
-    grams2, left2 = _interpolated(bigrams, F.shiftright("key", BITS))
-    single = np.full(len(vocabulary) + FIRST_WORD, 0.5)
+    return trigrams, trigrams.groupBy(pair.alias("key")).agg(F.count("*").alias("n")).checkpoint()
+
+
+def _word_probabilities(bigrams: DataFrame, unseen: np.ndarray) -> np.ndarray:
+    """Probability of each word by the number of its contexts; ``unseen`` is added to that."""
+    last = F.col("key").bitwiseAND((1 << BITS) - 1)
+    single = unseen.astype(np.float64)
     for key, n in bigrams.groupBy(last.alias("key")).count().collect():
         single[key] += n
     single[START] = 0
-    return TrigramModel(vocabulary, max(1, len(counts) - len(words)),
-                        [_table(grams3), _table(left3), _table(grams2), _table(left2), single / single.sum()])
+    return single / single.sum()
+
+
+def train(texts: DataFrame, vocabulary: dict[bytes, int], unseen: int) -> TrigramModel:
+    """Fit the model to ``texts`` (text as UTF-8 bytes), a bounded set of trusted documents."""
+    trigrams, bigrams = _count_ngrams(texts, vocabulary)
+    grams3, left3 = _interpolated(trigrams, F.shiftright("key", BITS))
+    grams2, left2 = _interpolated(bigrams, F.shiftright("key", BITS))
+    single = _word_probabilities(bigrams, np.full(len(vocabulary) + FIRST_WORD, 0.5))
+    return TrigramModel(unseen, [_table(grams3), _table(left3), _table(grams2), _table(left2), single])
 
 
-def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
-    """(doc_id, lang, n_tokens, perplexity, kept) of every whole text.
+def toxic_words(texts: DataFrame, vocabulary: dict[bytes, int], general: TrigramModel) -> np.ndarray:
+    """Log10 of how much likelier each word is in ``texts``, a bounded set of toxic documents.
+
+    As in a Kneser-Ney model, contexts count and not occurrences, so that a
+    phrase repeated in one document weighs little.  Words that the texts lack
+    are as likely as in the ``general`` model.
+    """
+    _, bigrams = _count_ngrams(texts, vocabulary)
+    usual = general.tables[-1]
+    single = _word_probabilities(bigrams, usual * len(vocabulary) / 2)
+    return np.log10(np.maximum(single, 1e-30) / np.maximum(usual, 1e-30))
+
+
+def training_sample(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(doc_id) of up to ``TRAINING_DOCS`` labelled documents in each language, half at most."""
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # The first documents of a language are among the first of its parts; only those meet in one task.
+    part = F.pmod(F.xxhash64(F.col("doc_id") + 1), F.lit(PARTS))
+    first = (docs.select("doc_id", "lang").join(labelled, "doc_id")
+             .withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
+             .where(F.col("place") < 2 * TRAINING_DOCS))
+    return (first.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+            .where((F.col("place") % 2 == 1) & (F.col("place") < 2 * TRAINING_DOCS)).select("doc_id").distinct().checkpoint())
+
+
+def judge(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None, quantile: float = 0.995) -> DataFrame:
+    """(doc_id, lang, n_tokens, perplexity, toxicity, kept) of every whole text.
 
     ``trusted`` (doc_id) names documents of known good quality.  Up to
     ``TRAINING_DOCS`` of them in each language, half at most, train the model; the
     others' perplexities give each language's threshold at ``quantile``.  Languages
     with too few of them take the threshold of all trusted text, and without
-    any trusted text all documents are kept.  Null languages are a language
-    of their own, null texts are empty, repeated rows count each, other
-    columns are ignored, and an empty table gives an empty result.
+    any trusted text all documents are kept.  ``toxic`` (doc_id) names documents
+    that insult; as many of them at most are learned from.  ``toxicity`` is by how many
+    powers of ten the text's most toxic word is likelier there than in trusted text,
+    with thresholds from the same trusted documents; without toxic documents it
+    is zero.  Null languages are a language of their own, null texts are empty,
+    repeated rows count each, other columns are ignored, and an empty table
+    gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"),
                        text_bytes().alias("text"))
     trusted = trusted.select(F.col("doc_id").cast("long")).distinct()
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    # The first documents of a language are among the first of its parts; only those meet in one task.
-    part = F.pmod(F.xxhash64(F.col("doc_id") + 1), F.lit(PARTS))
-    first = (docs.select("doc_id", "lang").join(trusted, "doc_id")
-             .withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
-             .where(F.col("place") < 2 * TRAINING_DOCS))
-    chosen = (first.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
-              .where((F.col("place") % 2 == 1) & (F.col("place") < 2 * TRAINING_DOCS)).select("doc_id").distinct().checkpoint())
-    model = docs.sparkSession.sparkContext.broadcast(
-        train(docs.join(F.broadcast(chosen), "doc_id").select("text")))
+    chosen = training_sample(docs, trusted)
+    good = docs.join(F.broadcast(chosen), "doc_id").select("text")
+    insulting = chosen.limit(0) if toxic is None else training_sample(
+        docs, toxic.select(F.col("doc_id").cast("long")).distinct())
+    bad = docs.join(F.broadcast(insulting), "doc_id").select("text")
+    vocabulary, unseen = number_words(good.unionAll(bad))
+    general = train(good, vocabulary, unseen)
+    toxicity = toxic_words(bad, vocabulary, general) if insulting.count() else np.zeros(len(vocabulary) + FIRST_WORD)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, general, toxicity))
 
     def run(batches):
+        vocabulary, general, toxicity = shared.value
         for batch in batches:
-            scores = [model.value.log10(t.as_py()) for t in batch.column(2)]
+            sizes, perplexities, toxicities = [], [], []
+            for text in batch.column(2):
+                words = _numbers(text.as_py(), vocabulary)
+                p = general.log10(words)
+                sizes.append(len(p))
+                perplexities.append(10 ** min(-float(p.sum()) / len(p), 300.0))
+                toxicities.append(float(toxicity[words[2:]].max()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([n for _, n in scores], pa.int64()),
-                 pa.array([10 ** min(-s / n, 300.0) for s, n in scores], pa.float64())],
-                names=["doc_id", "lang", "n_tokens", "perplexity"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
+                 pa.array(perplexities, pa.float64()), pa.array(toxicities, pa.float64())],
+                names=["doc_id", "lang", "n_tokens", "perplexity", "toxicity"])
 
-    scored = docs.mapInArrow(run, "doc_id long, lang string, n_tokens long, perplexity double").checkpoint()
+    scored = docs.mapInArrow(run, "doc_id long, lang string, n_tokens long, perplexity double, toxicity double").checkpoint()
     held = scored.join(trusted, "doc_id").join(F.broadcast(chosen), "doc_id", "left_anti")
-    usual = F.percentile_approx("perplexity", quantile, 10_000)
-    limits = held.groupBy("lang").agg(usual.alias("own"), F.count("*").alias("n")).where(F.col("n") >= LEAST_TRUSTED)
-    overall = held.agg(usual.alias("overall"))
-    limit = F.coalesce("own", "overall", F.lit(float("inf")))
+    scores = ["perplexity", "toxicity"]
+    usual = {s: F.percentile_approx(s, quantile, 10_000) for s in scores}
+    limits = (held.groupBy("lang").agg(*[usual[s].alias(f"own_{s}") for s in scores], F.count("*").alias("n"))
+              .where(F.col("n") >= LEAST_TRUSTED))
+    overall = held.agg(*[usual[s].alias(f"overall_{s}") for s in scores])
+    below = [F.col(s) <= F.coalesce(f"own_{s}", f"overall_{s}", F.lit(float("inf"))) for s in scores]
     return (scored.join(F.broadcast(overall)).join(limits, "lang", "left")
-            .select("doc_id", "lang", "n_tokens", "perplexity", (F.col("perplexity") <= limit).alias("kept")))
+            .select("doc_id", "lang", "n_tokens", *scores, (below[0] & below[1]).alias("kept")))

@@ -93,6 +93,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_like_trusted_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity and verdict of every document, judged by the documents labelled good."""
-    trusted = _read(spark, data_dir, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
-    return ngram_quality.judge(_read(spark, data_dir, "documents"), trusted)
+    """Perplexity, toxicity and verdict of every document, judged by the documents labelled good and toxic."""
+    labels = _read(spark, data_dir, "labels")
+    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0")
+    return ngram_quality.judge(_read(spark, data_dir, "documents"), trusted, labels.where("toxic = 1"))

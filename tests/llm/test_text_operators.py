@@ -307,3 +307,16 @@ def test_trusted_text_sets_the_perplexity_limit(spark, odd_docs, no_docs):
     none = docs.limit(0).select("doc_id")
     assert ngram_quality.judge(odd_docs, none).where("kept").count() == odd_docs.count()
     assert ngram_quality.judge(no_docs, none).count() == 0
+
+
+def test_a_few_insults_in_a_long_text_are_rejected(spark):
+    rng = random.Random(10)
+    texts = [made_up_words(rng, 300).split() for _ in range(400)]
+    for words in texts[300:]:  # insults made up for the test
+        for at in rng.sample(range(300), 3):
+            words[at] = rng.choice(["blorghead", "snivelwit", "gruntface"])
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    ids = docs.select("doc_id")
+    kept = {r.doc_id: r.kept for r in ngram_quality.judge(
+        docs, ids.where("doc_id < 200"), ids.where("doc_id between 300 and 349")).collect()}
+    assert sum(kept[i] for i in range(300)) >= 290 and not any(kept[i] for i in range(300, 400))
