@@ -167,20 +167,27 @@ def main_text(html: str) -> str:
         return node.linked / max(node.size, 1)
 
     best = max(holders, key=lambda n: (n.score * (1 - links(n)), n.tag in ("article", "main"), n.size))
-    kept = {id(best)} | {id(part) for part in root.parts if best is root}
-    # Neighbours on every level up to an article element or the page itself.
-    while best.tag not in ("article", "main") and best.parent is not None:
-        up = best.parent
-        kept |= {id(p) for p in up.parts if isinstance(p, Element) and not p.apart
-                 and p.tag != "header" and links(p) < MOST_LINKS}
-        kept |= {id(p) for p in up.parts if isinstance(p, str)}
-        best = up
+    article = best
+    while article is not None and article.tag not in ("article", "main"):
+        article = article.parent
     out: list[str] = []
-    inside = best.tag in ("article", "main")
-    for part in [best] if inside else best.parts:
-        if id(part) in kept or inside:
-            _text(part, inside, out) if isinstance(part, Element) else out.append(part)
-    return " ".join("".join(out).split())
+    _text(article or best, article is not None, out)
+    # Without an article element, neighbours on every level up to the page itself stay too.
+    before: list[list[str]] = []
+    while article is None and best.parent is not None:
+        sides: tuple[list[str], list[str]] = [" "], [" "]
+        side = 0
+        for part in best.parent.parts:
+            if part is best:
+                side = 1
+            elif isinstance(part, str):
+                sides[side].append(part)
+            elif not part.apart and part.tag != "header" and links(part) < MOST_LINKS:
+                _text(part, False, sides[side])
+        before.append(sides[0])
+        out += sides[1]
+        best = best.parent
+    return " ".join("".join([t for texts in reversed(before) for t in texts] + out).split())
 
 
 def extract(pages: DataFrame) -> DataFrame:

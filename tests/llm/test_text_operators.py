@@ -239,6 +239,10 @@ PAGES = {
     "": "", "<script>var a = '<p>no</p>'</script>": "", "plain\n text": "plain text",
     "<div><p>Kept, as it is long enough to count.</p><form><p>Name</p></form><!-- gone --></div>":
         "Kept, as it is long enough to count.",
+    "<body><div><div><p>A short article, beside many links.</p></div><div>" + "<a href=/x>Another page of the site</a> " * 20
+    + "</div></div></body>": "A short article, beside many links.",
+    "<body><div><div><p>" + "A long article, " * 40 + "</p></div><div>" + "<a href=/x>Another page</a> " * 9
+    + "</div></div></body>": ("A long article, " * 40).strip(),
 }
 
 
