@@ -9,6 +9,7 @@ neighbours stay too unless they are mostly links.
 from __future__ import annotations
 
 import re
+from heapq import heappop, heappush
 from html import unescape
 
 import pyarrow as pa
@@ -26,12 +27,12 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 #: Their contents are not markup and not text of the page.
 RAW = set("script style textarea title noscript template iframe svg math xmp noembed noframes".split())
 #: Elements that never belong to an article's text.
-APART = RAW | set("nav footer aside form button select option menu dialog object canvas audio video head".split())
+APART = RAW | set("nav footer aside button select option menu dialog object canvas audio video head".split())
 #: A new one of these ends an open one.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PARAGRAPHS = set("p pre td blockquote li dd div section article main h1 h2 h3 h4 h5 h6 figcaption".split())
-#: Words in class, id and role that mark what surrounds an article.
+#: Words in class, id and role that mark what surrounds an article, or a wrapper of the whole page.
 SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|cookies?|consent|"
     r"disqus|disclaimer|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
@@ -39,31 +40,35 @@ SURROUNDINGS = re.compile(
     r"sidebar|side|signup|skip|social|sponsor\w*|subscribe|subscription|tags?|toolbar|topbar|widgets?|"
     r"search|contentinfo|complementary|login|legal|copyright|outbrain|taboola)(?:$|[\s_-])")
 MOST_LINKS = 0.5
+#: Marked elements are searched too while less text than this, and than this share of all, is outside of them.
+LEAST_CHARS, LEAST_SHARE = 250, 0.1
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "apart", "score", "size", "linked")
+    __slots__ = ("tag", "parent", "parts", "apart", "marked", "score", "size", "linked")
 
-    def __init__(self, tag: str, parent: Element | None, apart: bool = False):
-        self.tag, self.parent, self.apart = tag, parent, apart
+    def __init__(self, tag: str, parent: Element | None, apart: bool = False, marked: bool = False):
+        self.tag, self.parent, self.apart, self.marked = tag, parent, apart, marked
         self.parts: list = []
         self.score, self.size, self.linked = 0.0, 0, 0
 
 
-def _surrounds(tag: str, attributes: str) -> bool:
+def _surrounds(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is never part of an article, and whether it is marked as something else."""
     if tag in APART:
-        return True
+        return True, False
+    marked = tag == "form"
     if not attributes.strip() or tag in ("html", "body", "article", "main"):
-        return False
+        return False, marked
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return True, False
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
+            return True, False
         if name in ("class", "id", "role") and SURROUNDINGS.search(value):
-            return True
-    return False
+            marked = True
+    return False, marked
 
 
 def parse(html: str) -> Element:
@@ -108,7 +113,7 @@ def parse(html: str) -> Element:
                 if up.tag in ends:
                     node = up.parent
                 up = up.parent
-        child = Element(tag, node, _surrounds(tag, found[4]))
+        child = Element(tag, node, *_surrounds(tag, found[4]))
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
@@ -118,6 +123,39 @@ def parse(html: str) -> Element:
     return root
 
 
+def _set_marked_apart(root: Element) -> None:
+    """Set marked elements apart, except those that wrap nearly all of the page's text.
+
+    The largest ones are opened until enough text is outside of the others;
+    marked elements inside an opened one are judged on their own.
+    """
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack += [p for p in node.parts if isinstance(p, Element) and not p.apart]
+    sizes: dict[int, int] = {}
+    for node in reversed(order):
+        sizes[id(node)] = 0 if node.tag == "a" else sum(
+            len(p.strip()) if isinstance(p, str) else sizes.get(id(p), 0) for p in node.parts)
+    enough = min(LEAST_CHARS, LEAST_SHARE * sizes[id(root)])
+    outside, closed, open_ = 0, [], [(root, False)]
+    while open_:
+        node, linked = open_.pop()
+        linked = linked or node.tag == "a"
+        for part in node.parts:
+            if isinstance(part, str):
+                outside += 0 if linked else len(part.strip())
+            elif part.marked:
+                heappush(closed, (-sizes.get(id(part), 0), id(part), part, linked))
+            elif not part.apart:
+                open_.append((part, linked))
+        if not open_ and outside < enough and closed:
+            open_.append(heappop(closed)[2:])
+    for _, _, node, _ in closed:
+        node.apart = True
+
+
 def _measure(root: Element) -> list[Element]:
     """Set text sizes, link sizes and scores; returns the elements that may hold the article."""
     order, stack = [], [root]
@@ -159,6 +197,7 @@ def _text(node: Element, inside: bool, out: list[str]) -> None:
 def main_text(html: str) -> str:
     """The article of a page in one line; empty if there is none."""
     root = parse(html)
+    _set_marked_apart(root)
     holders = _measure(root)
     if not root.size:
         return ""

@@ -243,6 +243,10 @@ PAGES = {
     + "</div></div></body>": "A short article, beside many links.",
     "<body><div><div><p>" + "A long article, " * 40 + "</p></div><div>" + "<a href=/x>Another page</a> " * 9
     + "</div></div></body>": ("A long article, " * 40).strip(),
+    **{f"<body>{start}<div class=sidebar><p>Side</p></div><p>{text}</p>{end}<p>Foot</p></body>": f"{text} Foot"
+       for text in ["An article in a marked wrapper, long enough to count."]
+       for start, end in [("<div class='post tag-news'>", "</div>"), ("<div class='layout no-sidebar'>", "</div>"),
+                          ("<div id=page class=header-fixed>", "</div>"), ("<form>", "</form>")]},
 }
 
 
