@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, data folder) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents.
+
+Rows that repeat a doc_id and its text are one document, of which one row is
+left after the near duplicates.  Documents without a doc_id get one in the first
+stage, so that the later ones can tell them apart.
 """
 
 from __future__ import annotations
@@ -18,9 +22,16 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    kept = outliers.judge(docs).where("kept").select("doc_id").hint("shuffle_hash")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Drop documents that the quality rules reject, each row by its own text.
+
+    A missing doc_id is replaced by a negative number made of the text.
+    """
+    made = F.lit(-1).cast("long") - F.xxhash64("text").bitwiseAND(F.lit((1 << 63) - 1))
+    docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
+    row = F.xxhash64("doc_id", "text", "lang", "source")
+    kept = (outliers.judge(docs.withColumn("doc_id", row)).where("kept")
+            .select(F.col("doc_id").alias("row")).hint("shuffle_hash"))
+    return docs.withColumn("row", row).join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,10 +43,10 @@ def shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, in one row."""
     first = (simhash.near_duplicates(docs, shingle=3, distance=3).where("doc_id = component_id")
              .select("doc_id").hint("shuffle_hash"))
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(COLUMNS)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pathoflow.llm import (bpe, chat, class_lm, decontamination, html_text, line_dedup, ngram_quality,
                            outliers, packing, simhash)
 from pathoflow.llm.components import connected_components
@@ -328,3 +329,16 @@ def test_a_few_insults_in_a_long_text_are_rejected(spark):
     kept = {r.doc_id: r.kept for r in ngram_quality.judge(
         docs, ids.where("doc_id < 200"), ids.where("doc_id between 300 and 349")).collect()}
     assert sum(kept[i] for i in range(300)) >= 290 and not any(kept[i] for i in range(300, 400))
+
+
+def test_corpus_stages_keep_one_of_repeated_rows_and_documents_without_id(spark):
+    rng = random.Random(11)
+    texts = [made_up_words(rng, 120) for _ in range(8)]
+    rows = [(i if i < 6 else None, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[0], rows[7]],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.shared_lines, corpus_pipeline.near_duplicates):
+        docs = stage(spark, docs, "").localCheckpoint()
+    got = docs.collect()
+    assert sorted(r.text for r in got) == sorted(texts)
+    assert {r.doc_id for r in got if r.doc_id >= 0} == set(range(6)) and len({r.doc_id for r in got}) == 8
