@@ -8,40 +8,31 @@ segment tree over room sizes finds that row in logarithmic time.
 
 from __future__ import annotations
 
-import base64
-import os
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pathoflow.llm import byte_bpe
+
 #: Tokens packed together; more give fuller rows and need more memory.
 SHARD_TOKENS = 2_000_000
 ROWS_PER_BATCH = 256
 
-#: How the byte-level vocabularies split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 SCHEMA = ("doc_ids array<long>, piece_starts array<int>, cu_seqlens array<int>, "
           "input_ids array<int>, position_ids array<int>")
 
 
 def _tokenizing(spark: SparkSession, ranks_file: str, folder: str | None):
     """Task function from (doc_id, text) to (doc_id, ids)."""
-    ranks = spark.sparkContext.broadcast(
-        (Path(folder or os.environ["TOKENIZER_DIR"]) / ranks_file).read_bytes())
+    ranks = spark.sparkContext.broadcast(byte_bpe.read_ranks(ranks_file, folder))
 
     def run(batches):
-        import tiktoken
-
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
-        encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        encode = byte_bpe.encoder(ranks.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = [np.array(encode(text.as_py()), "<u4").tobytes() for text in part.column(1)]
+                ids = [encode(text.as_py()).tobytes() for text in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return run

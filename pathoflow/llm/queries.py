@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathoflow.llm import (bpe, chat, class_lm, decontamination, html_text, line_dedup, ngram_quality,
-                           outliers, packing, simhash)
+from pathoflow.llm import (bpe, byte_bpe, chat, class_lm, decontamination, group_packing, html_text, importance,
+                           line_dedup, ngram_quality, outliers, packing, simhash)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -97,3 +97,18 @@ def documents_like_trusted_text(spark: SparkSession, data_dir: str) -> DataFrame
     labels = _read(spark, data_dir, "labels")
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0")
     return ngram_quality.judge(_read(spark, data_dir, "documents"), trusted, labels.where("toxic = 1"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of the documents' token ids with its place in a training sequence; ids as a checksum."""
+    docs = _read(spark, data_dir, "documents")
+    pieces = group_packing.cut_texts(docs, byte_bpe.read_ranks("byte_bpe_50k.tiktoken"), end_id=1,
+                                     special_tokens={"<|endoftext|>": 50256})
+    return group_packing.pack(pieces, group_packing.groups_for(docs)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_drawn_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's domain, with a draw of five percent."""
+    return importance.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"),
+                               percent=5, seed=42)
