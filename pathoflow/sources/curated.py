@@ -5,9 +5,13 @@ full under ``<root>/<table>/run=<id>``, a folder of the run's own, and only
 when all of them are written does a small commit record land in
 ``<root>/_commits``.  Readers resolve a table through the newest commit, so
 a failed or interrupted run replaces nothing, and a later run starts afresh.
-Commit numbers are taken by a rename that fails if the number is in use: of two
-runs at once, one commits and the other fails.  The root can be any shared file
-system the cluster reads.
+
+Runs can publish at the same time.  A run takes the next free commit number when
+its tables are complete, by a rename that fails if another run took that number
+first; it then takes the next one.  Of two rebuilds of one set of tables, the
+later commit stands as a whole.  A result that was made from a published table
+can instead insist that the table has not changed since.  The root can be any
+shared file system the cluster reads.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +28,17 @@ from pathoflow.session import checkpoint_root
 COMMITS = "_commits"
 
 
+class PublishConflict(RuntimeError):
+    """A table changed while a result that builds on it was computed.
+
+    ``run_id`` names the finished tables; ``commit`` can still publish them.
+    """
+
+    def __init__(self, tables: list[str], run_id: str):
+        super().__init__(f"published by another run in the meantime: {', '.join(tables)}")
+        self.tables, self.run_id = tables, run_id
+
+
 def default_output_root(spark: SparkSession) -> str:
     """Curated tables live in the session's warehouse folder by default."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/pathoflow"
@@ -51,14 +67,20 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _take_name(spark: SparkSession, written: str, name: str) -> None:
-    """Rename a folder; raises if the new name is taken, also by a run at the same moment."""
+def _take_name(spark: SparkSession, written: str, name: str) -> bool:
+    """Rename a folder; false if the new name is taken, also by a run at the same moment."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     source, target = hadoop.Path(written), hadoop.Path(name)
     files = hadoop.FileContext.getFileContext(source.toUri(), spark._jsc.hadoopConfiguration())
     files.mkdir(target.getParent(), hadoop.permission.FsPermission.getDirDefault(), True)
     options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
-    files.rename(source, target, options)
+    try:
+        files.rename(source, target, options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False
+    return True
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -68,29 +90,45 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema("seq LONG, run_id STRING, table_name STRING, rows LONG").json(path)
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+def versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """The run that published the current version of each table."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return {}
+    return dict(commits.groupBy("table_name").agg(F.max_by("run_id", "seq")).collect())
+
+
+def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+            builds_on: dict[str, str | None] | None = None) -> DataFrame:
     """Write every table, then commit them together; returns (table_name, rows).
 
-    If any table fails to compute or write, or another run has committed in
-    the meantime, no commit is recorded and readers keep the previous set.
+    If any table fails to compute or write, no commit is recorded and readers
+    keep the previous set.  ``builds_on`` names the version, from ``versions``,
+    of each table that must not have changed (None: not published yet).
     """
-    prior = _commits(spark, root)
-    seq = 1
-    if prior is not None:
-        latest = prior.agg(F.max("seq")).first()[0]
-        seq = (latest or 0) + 1
-    run_id = f"{seq:012d}-{uuid4().hex}"
-    counts = []
+    run_id = uuid4().hex
     for name, df in tables.items():
-        target = f"{root}/{name}/run={run_id}"
-        df.write.parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
-    record = spark.createDataFrame([(seq, run_id, n, c) for n, c in counts],
-                                   "seq LONG, run_id STRING, table_name STRING, rows LONG")
-    written = f"{root}/_pending/run={run_id}"
-    record.coalesce(1).write.json(written)
-    _take_name(spark, written, f"{root}/{COMMITS}/seq={seq:012d}")
-    return spark.createDataFrame(counts, "table_name STRING, rows LONG")
+        df.write.parquet(f"{root}/{name}/run={run_id}")
+    return commit(spark, list(tables), root, run_id, builds_on)
+
+
+def commit(spark: SparkSession, tables: list[str], root: str, run_id: str,
+           builds_on: dict[str, str | None] | None = None) -> DataFrame:
+    """Make the tables that run ``run_id`` has written the current ones, all at once."""
+    counts = [(name, spark.read.parquet(f"{root}/{name}/run={run_id}").count()) for name in tables]
+    while True:
+        prior = _commits(spark, root)
+        seq = 1 + ((prior.agg(F.max("seq")).first()[0] if prior is not None else None) or 0)
+        now = versions(spark, root) if builds_on else {}
+        changed = [name for name, version in (builds_on or {}).items() if now.get(name) != version]
+        if changed:
+            raise PublishConflict(changed, run_id)
+        record = spark.createDataFrame([(seq, run_id, n, c) for n, c in counts],
+                                       "seq LONG, run_id STRING, table_name STRING, rows LONG")
+        written = f"{root}/_pending/run={run_id}-{seq}"
+        record.coalesce(1).write.mode("overwrite").json(written)
+        if _take_name(spark, written, f"{root}/{COMMITS}/seq={seq:012d}"):
+            return spark.createDataFrame(counts, "table_name STRING, rows LONG")
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
