@@ -44,10 +44,12 @@ def simplify(geometry: str, tolerance: float) -> tuple[str, int]:
 
     def ring(found: re.Match) -> str:
         nonlocal left
-        texts = POINT.findall(found[0][1:-1])
-        keep = kept_points(np.array([[float(x) for x in t[1:-1].split(",")[:2]] for t in texts]), tolerance)
+        text, points = found[0], list(POINT.finditer(found[0], 1))
+        keep = kept_points(np.array([[float(x) for x in p[0][1:-1].split(",")[:2]] for p in points]), tolerance)
         left += int(keep.sum())
-        return found[0] if keep.all() else "[" + ",".join(t for t, k in zip(texts, keep) if k) + "]"
+        # A dropped point goes with the comma and white space before it; the first and last point stay.
+        after_first = [text[last.end():point.end()] for last, point, k in zip(points, points[1:], keep[1:]) if k]
+        return "".join([text[:points[0].end()], *after_first, text[points[-1].end():]])
 
     return RING.sub(ring, geometry), left
 

@@ -3,9 +3,11 @@
 Reports arrive in any order, late corrections included.  Each micro-batch
 is reduced to one row per (ziptext, day) holding the non-null total with the
 highest ingest_order, that ingest_order, and the highest ingest_order seen.
-The reduction is associative and idempotent, so the current table is the
-same reduction over all batch outputs: an older report can never overwrite
-a newer non-null total, and replays or exact repeats change nothing.
+The reduction is associative and idempotent, so merging a batch into the
+current table is the same reduction over both: an older report can never
+overwrite a newer non-null total, and replays or exact repeats change nothing.
+The table is kept by month, and late reports are mostly recent, so a batch
+rewrites a few months only.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathoflow.operators.series import utc_day
-from pathoflow.streaming.common import (compact, read_state, run_until_caught_up, state_dir,
-                                        stream_table, write_batch)
+from pathoflow.streaming.buckets import BucketedTable
+from pathoflow.streaming.common import run_until_caught_up, state_dir, stream_table
 
 MERGED_SCHEMA = "ziptext STRING, day DATE, case_count DOUBLE, case_ingest BIGINT, last_ingest BIGINT"
 
@@ -36,10 +38,14 @@ def reports_to_state(reports: DataFrame) -> DataFrame:
                           F.col("ingest_order").alias("last_ingest"))
 
 
-def current_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The served table: one row per ZIP and day over every merged batch."""
-    merged = reduce_reports(read_state(spark, folder, MERGED_SCHEMA))
-    return merged.select("ziptext", "day", "case_count", "last_ingest")
+def merged_reports(spark: SparkSession, folder: str) -> BucketedTable:
+    return BucketedTable(spark, folder, MERGED_SCHEMA)
+
+
+def write_batch(reports: DataFrame, folder: str, batch_id: int) -> None:
+    """Merge one batch's reduced reports into the months they belong to."""
+    month = F.coalesce(F.year("day") * 100 + F.month("day"), F.lit(0)).cast("long")
+    merged_reports(reports.sparkSession, folder).merge(batch_id, reports, month, reduce_reports)
 
 
 def case_report_upsert(spark: SparkSession, data_dir: str, state_root: str | None = None,
@@ -53,5 +59,4 @@ def case_report_upsert(spark: SparkSession, data_dir: str, state_root: str | Non
 
     stream = stream_table(spark, data_dir, "zip_case_reports", max_files_per_trigger)
     run_until_caught_up(stream, f"{root}/checkpoint", handle, "case_report_upsert")
-    compact(spark, merged, MERGED_SCHEMA, reduce_reports)
-    return current_reports(spark, merged)
+    return merged_reports(spark, merged).read().select("ziptext", "day", "case_count", "last_ingest")

@@ -1,13 +1,9 @@
 """Shared plumbing of the Structured Streaming jobs.
 
 Each job reads a landing folder as a file stream with a declared schema and
-handles every micro-batch in ``foreachBatch``.  A batch writes its output to
-a folder named by its batch id in overwrite mode, so a batch replayed after
-a restart replaces its own earlier attempt instead of adding to it; the
-stream checkpoint records which batches are done.  Served tables are
-derived from those per-batch folders with idempotent aggregations, so
-replays and repeated rows change nothing; ``compact`` folds the batches
-into a committed base snapshot so reads do not grow with the batch count.
+handles every micro-batch in ``foreachBatch``.  The stream checkpoint records
+which batches are done.  A batch updates the job's tables under its batch id
+(see ``buckets``), so one that is replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -15,10 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pathoflow.sources.curated import _path_exists, default_state_root, path_key
+from pathoflow.sources.curated import default_state_root, path_key
 from pathoflow.sources.tables import SCHEMAS, table_path
 
 
@@ -42,9 +36,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def state_dir(spark: SparkSession, job: str, data_dir: str, root: str | None = None) -> str:
-    """Folder of one job's checkpoint and batch outputs, keyed by its input."""
+    """Folder of one job's checkpoint and tables, keyed by its input."""
     base = (root or default_state_root(spark)).rstrip("/")
-    return f"{base}/{job}/{path_key(data_dir)}"
+    return f"{base}/{job}/{path_key(data_dir)}/buckets"
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
@@ -62,75 +56,3 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch's rows under ``batch=<id>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id:012d}")
-
-
-BASE = "_base"
-BASE_COMMITS = "_base_commits"
-
-
-def _committed_base(spark: SparkSession, folder: str) -> int | None:
-    """Batch id up to which a committed base snapshot covers the folder."""
-    path = f"{folder}/{BASE_COMMITS}"
-    if not _path_exists(spark, path):
-        return None
-    return spark.read.schema("upto LONG").json(path).agg(F.max("upto")).first()[0]
-
-
-def read_state(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
-    """Rows of a folder: the newest committed base plus every later batch.
-
-    Later batches are selected by partition pruning on ``batch``, so files
-    folded into the base are never read again.
-    """
-    empty = spark.createDataFrame([], schema)
-    upto = _committed_base(spark, folder)
-    if not _path_exists(spark, folder):
-        return empty
-    batches = empty
-    if _has_batches(spark, folder):
-        batches = spark.read.schema(_with_batch(empty.schema)).parquet(folder)
-        if upto is not None:
-            batches = batches.filter(F.col("batch") > upto)
-        batches = batches.select(*empty.columns)
-    if upto is None:
-        return batches
-    base = spark.read.schema(empty.schema).parquet(f"{folder}/{BASE}/upto={upto:012d}")
-    return base.unionByName(batches)
-
-
-def _with_batch(schema: T.StructType) -> T.StructType:
-    """The schema plus the ``batch`` partition column (a new object)."""
-    return T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-
-
-def _has_batches(spark: SparkSession, folder: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(p))
-
-
-def compact(spark: SparkSession, folder: str, schema: T.StructType | str,
-            reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold the base and all later batches into a new base snapshot.
-
-    ``reduce`` must be idempotent and associative over the rows (distinct,
-    latest-by-order, max); the new base is written under the highest batch
-    id it covers and committed afterwards, so an interrupted compaction is
-    simply redone and readers never see a partial base.
-    """
-    if not _path_exists(spark, folder) or not _has_batches(spark, folder):
-        return
-    upto = (spark.read.schema(_with_batch(spark.createDataFrame([], schema).schema))
-            .parquet(folder).agg(F.max("batch")).first()[0])
-    if upto is None or upto == _committed_base(spark, folder):
-        return
-    reduce(read_state(spark, folder, schema)).write.mode("overwrite").parquet(
-        f"{folder}/{BASE}/upto={upto:012d}")
-    (spark.createDataFrame([(int(upto),)], "upto LONG").coalesce(1).write.mode("overwrite")
-     .json(f"{folder}/{BASE_COMMITS}/upto={upto:012d}"))

@@ -3,12 +3,13 @@
 Metadata rows and lineage calls arrive as two streams, in any order; a call
 may arrive before or after its genome.  Each metadata batch is screened and
 attributed against the curated lists (static joins) and stored with a digest
-of its raw row; each call batch is stored with its sample key.  The served
-table joins everything seen so far, so a late call attaches to an early
-genome and vice versa.  Recency is anchored at the newest screened
-collection date seen, computed when the table is read.  Where a sample key
-repeats on either side, its genomes are withheld and the key is reported
-instead of failing the stream.
+of its raw row; each call batch is stored with its sample key.  Both are kept in
+buckets by sample key.  The curated table has the same buckets, and those in
+which something arrived are curated anew, so a late call attaches to an early
+genome and vice versa.  Recency is anchored at the newest screened collection
+date seen, computed when the table is read.  Where a sample key repeats on
+either side, its genomes are withheld and the key is reported instead of failing
+the stream.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ from pathoflow.functions.columns import clean_zip, epiweek, parse_iso_date, samp
 from pathoflow.plans.genomes import (COMPANY, CURATED_SEQUENCE_COLUMNS, FAILED_CALLS,
                                      GENOME_COLUMNS, attribute, screen)
 from pathoflow.sources.tables import read_table
-from pathoflow.streaming.common import (compact, read_state, run_until_caught_up, state_dir,
-                                        stream_table, write_batch)
+from pathoflow.streaming.buckets import BucketedTable, hash_bucket
+from pathoflow.streaming.common import run_until_caught_up, state_dir, stream_table
 
 GENOME_SCHEMA = ("key STRING, row_digest STRING, id STRING, collection_date DATE, "
                  "zipcode STRING, sequencer STRING, provider STRING, state STRING")
 CALL_SCHEMA = "key STRING, taxon STRING, lineage STRING"
+SERVED_SCHEMA = ("key STRING, side STRING, id STRING, collection_date DATE, zipcode STRING, epiweek DATE, "
+                 "sequencer STRING, provider STRING, lineage STRING, state STRING")
 
 
 def screened_batch(batch: DataFrame, lists: DataFrame) -> DataFrame:
@@ -56,19 +59,35 @@ def repeated_sample_keys_of(genomes: DataFrame, calls: DataFrame) -> DataFrame:
     return g.unionByName(c)
 
 
-def served_sequences(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(curated table, repeated keys) over everything stored so far."""
-    genomes = read_state(spark, f"{root}/genomes", GENOME_SCHEMA).dropDuplicates(["row_digest"])
-    calls = read_state(spark, f"{root}/calls", CALL_SCHEMA).dropDuplicates()
+def curated_and_repeated(genomes: DataFrame, calls: DataFrame) -> DataFrame:
+    """Curated rows, and for each repeated sample key a row that names the side it repeats on."""
     repeated = repeated_sample_keys_of(genomes, calls)
-    anchor = genomes.agg(F.max("collection_date")).scalar()
     kept = genomes.join(repeated.select("key").distinct(), "key", "left_anti")
-    joined = kept.join(calls.select("key", "lineage"), "key", "left")
-    table = (joined.filter(F.col("lineage").isNull() | ~F.col("lineage").isin(*FAILED_CALLS))
-             .withColumn("epiweek", epiweek("collection_date"))
-             .withColumn("days_past", F.datediff(anchor, F.col("collection_date")))
-             .select(*CURATED_SEQUENCE_COLUMNS))
-    return table, repeated
+    table = (kept.join(calls.select("key", "lineage"), "key", "left")
+             .filter(F.col("lineage").isNull() | ~F.col("lineage").isin(*FAILED_CALLS))
+             .withColumn("epiweek", epiweek("collection_date")))
+    columns = [c.split()[0] for c in SERVED_SCHEMA.split(", ")]
+    return table.unionByName(repeated, allowMissingColumns=True).select(*columns)
+
+
+def _tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTable, BucketedTable]:
+    return tuple(BucketedTable(spark, f"{root}/{name}", schema) for name, schema in (
+        ("genomes", GENOME_SCHEMA), ("calls", CALL_SCHEMA), ("sequences", SERVED_SCHEMA)))
+
+
+def upsert_sequences(spark: SparkSession, root: str) -> None:
+    """Curate the buckets in which genomes or calls have changed since they were last curated.
+
+    A genome and its call have the same sample key and so the same bucket.
+    """
+    genomes, calls, sequences = _tables(spark, root)
+    genome_places, call_places, served = genomes.places(), calls.places(), sequences.places()
+    made_from = {b: f"{genome_places.get(b, [None])[0]} {call_places.get(b, [None])[0]}"
+                 for b in genome_places.keys() | call_places.keys()}
+    changed = {b: source for b, source in made_from.items() if b not in served or served[b][1] != source}
+    if changed:
+        rows = curated_and_repeated(genomes.read(list(changed)), calls.read(list(changed)))
+        sequences.replace(1 + (sequences.newest_update() or 0), rows, hash_bucket("key"), changed)
 
 
 def ingest_genome_streams(spark: SparkSession, data_dir: str, state_root: str | None = None,
@@ -76,19 +95,20 @@ def ingest_genome_streams(spark: SparkSession, data_dir: str, state_root: str |
     """Process all arrived metadata rows and calls; returns the state folder."""
     root = state_dir(spark, "genome_curation_stream", data_dir, state_root)
     lists = read_table(spark, data_dir, "sample_lists")
+    genomes, calls, _ = _tables(spark, root)
 
     def handle_genomes(batch: DataFrame, batch_id: int) -> None:
-        write_batch(screened_batch(batch, lists), f"{root}/genomes", batch_id)
+        genomes.merge(batch_id, screened_batch(batch, lists), hash_bucket("key"),
+                      lambda rows: rows.dropDuplicates(["row_digest"]))
 
     def handle_calls(batch: DataFrame, batch_id: int) -> None:
-        write_batch(call_batch(batch), f"{root}/calls", batch_id)
+        calls.merge(batch_id, call_batch(batch), hash_bucket("key"), lambda rows: rows.dropDuplicates())
 
     run_until_caught_up(stream_table(spark, data_dir, "genome_metadata", max_files_per_trigger),
                         f"{root}/checkpoint_genomes", handle_genomes, "genome_stream_metadata")
     run_until_caught_up(stream_table(spark, data_dir, "lineage_calls", max_files_per_trigger),
                         f"{root}/checkpoint_calls", handle_calls, "genome_stream_calls")
-    compact(spark, f"{root}/genomes", GENOME_SCHEMA, lambda d: d.dropDuplicates(["row_digest"]))
-    compact(spark, f"{root}/calls", CALL_SCHEMA, lambda d: d.dropDuplicates())
+    upsert_sequences(spark, root)
     return root
 
 
@@ -96,11 +116,15 @@ def genome_curation_stream(spark: SparkSession, data_dir: str, state_root: str |
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The curated sequences table kept current from the two input streams."""
     root = ingest_genome_streams(spark, data_dir, state_root, max_files_per_trigger)
-    return served_sequences(spark, root)[0]
+    genomes, _, sequences = _tables(spark, root)
+    newest = genomes.read().agg(F.max("collection_date")).scalar()
+    return (sequences.read().filter(F.col("side").isNull())
+            .withColumn("days_past", F.datediff(newest, F.col("collection_date")))
+            .select(*CURATED_SEQUENCE_COLUMNS))
 
 
 def repeated_sample_keys(spark: SparkSession, data_dir: str,
                          state_root: str | None = None) -> DataFrame:
     """Sample keys withheld from the streamed table because they repeat."""
     root = ingest_genome_streams(spark, data_dir, state_root)
-    return served_sequences(spark, root)[1]
+    return _tables(spark, root)[2].read().filter(F.col("side").isNotNull()).select("key", "side")

@@ -1,64 +1,111 @@
 """Streaming smoothing of wastewater loads.
 
-qPCR readings arrive late and out of order.  A late reading changes the
-smoothed values of up to ten neighbours on either side, so each micro-batch
-stores its distinct readings and then re-smooths the series of every site it
-touched, over all readings of that site seen so far, writing the site's new
-smoothed series under the batch id.  The served table takes, per site, the
-series of the latest batch that touched it.  A site's series is bounded by
-its sampling calendar, so the re-smoothing is small whatever the stream's
-volume.
+qPCR readings arrive late and out of order.  A new reading changes the
+smoothed values of up to ten neighbours on either side, so only these are
+computed again.  Loads are kept by site and year.  A batch reads the years of a
+site in which readings arrived, and as many years before and after as it takes
+to hold two windows of neighbours; all other years stay as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pathoflow.plans.wastewater import SARS2, load_smoothed_of, site_of, target_of
-from pathoflow.streaming.common import (compact, read_state, run_until_caught_up, state_dir,
-                                        stream_table, write_batch)
+from pathoflow.plans.wastewater import SARS2, site_of, smooth_readings, target_of
+from pathoflow.streaming.buckets import BucketedTable, hash_bucket
+from pathoflow.streaming.common import run_until_caught_up, state_dir, stream_table
 
-READING_SCHEMA = "site STRING, target STRING, sample_date DATE, copies DOUBLE"
-SERVED_SCHEMA = "site STRING, sample_date DATE, copies DOUBLE, smoothed DOUBLE, version BIGINT"
+LOAD_SCHEMA = "site STRING, sample_date DATE, copies DOUBLE, smoothed DOUBLE"
+COUNT_SCHEMA = "site STRING, year INT, readings LONG"
+WINDOW, POLYORDER = 11, 2
+#: Sites share their buckets with others, so that there are never more than this many a year.
+SITE_GROUPS = 64
 
 
-def _readings(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates().select(site_of("source_file").alias("site"),
-                                         target_of("source_file").alias("target"),
-                                         "sample_date", "copies")
+def _site_group() -> Column:
+    return hash_bucket("site", buckets=SITE_GROUPS)
 
 
-def latest_per_site(served: DataFrame) -> DataFrame:
-    """Rows of the newest version of each site's smoothed series."""
-    latest = served.withColumn("_latest", F.max("version").over(Window.partitionBy("site")))
-    return latest.filter(F.col("version") == F.col("_latest")).drop("_latest")
+def _site_year(year: Column) -> Column:
+    return _site_group() * 10_000 + year
 
 
-def served_loads(spark: SparkSession, folder: str) -> DataFrame:
-    return (latest_per_site(read_state(spark, folder, SERVED_SCHEMA))
-            .select("site", "sample_date", "copies", "smoothed"))
+def _loads(batch: DataFrame) -> DataFrame:
+    """Distinct SARS-CoV-2 readings of a batch."""
+    return (batch.where(target_of("source_file") == SARS2)
+            .select(site_of("source_file").alias("site"), "sample_date", "copies").distinct())
+
+
+def years_to_read(counts: DataFrame, arrived: DataFrame, margin: int) -> DataFrame:
+    """(site, year, arrived, part) of the years that readings in the ``arrived`` years can influence.
+
+    ``counts`` has the readings of each site and year.  On both sides of an
+    arrived year, years follow until they hold ``margin`` readings.  Years
+    without a gap between them form one part of the site's series.
+    """
+    years = (counts.join(arrived.withColumn("arrived", F.lit(1)), ["site", "year"], "full")
+             .fillna(0, ["readings", "arrived"]))
+
+    def near(order: Column) -> Column:
+        """Whether fewer than ``margin`` readings lie between a year and the arrived one before it."""
+        so_far = Window.partitionBy("site").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        total = F.sum("readings").over(so_far)
+        at_arrival = F.max(F.when(F.col("arrived") == 1, total)).over(so_far)
+        return F.coalesce(total - F.col("readings") - at_arrival < margin, F.lit(False))
+
+    in_order = Window.partitionBy("site").orderBy("year")
+    return (years.withColumn("near", (F.col("arrived") == 1) | near(F.asc("year")) | near(F.desc("year")))
+            .withColumn("part", F.sum((~F.col("near")).cast("int")).over(in_order))
+            .where("near").select("site", "year", F.col("arrived") == 1, "part")
+            .toDF("site", "year", "arrived", "part"))
+
+
+def smooth_again(loads: DataFrame, years: DataFrame) -> DataFrame:
+    """``loads`` with new smoothed values in the arrived ``years`` and for their neighbours."""
+    placed = loads.withColumn("year", F.year("sample_date")).join(years, ["site", "year"], "left").withColumnRenamed("smoothed", "old")
+    near = placed.where(F.col("part").isNotNull())
+    neighbours = (Window.partitionBy("site", "part", F.isnull("copies")).orderBy("sample_date", "copies")
+                  .rowsBetween(1 - WINDOW, WINDOW - 1))
+    near = (smooth_readings(near, ["site", "part"], WINDOW, POLYORDER)
+            .withColumn("new", F.max("arrived").over(neighbours))
+            .withColumn("smoothed", F.when(F.col("new"), F.col("smoothed")).otherwise(F.col("old"))))
+    columns = ["site", "sample_date", "copies", "smoothed"]
+    rest = placed.where(F.col("part").isNull()).withColumnRenamed("old", "smoothed")
+    return near.select(*columns).unionByName(rest.select(*columns))
+
+
+def _update(loads: BucketedTable, counts: BucketedTable, new: DataFrame, batch_id: int) -> None:
+    arrived = new.select("site", F.year("sample_date").alias("year")).distinct()
+    site_groups = [r[0] for r in arrived.select(_site_group()).distinct().collect()]
+    if not site_groups:
+        return
+    known = counts.read(site_groups, before=batch_id)
+    years = years_to_read(known, arrived, 2 * (WINDOW - 1)).persist()
+    buckets = [r[0] for r in years.select(_site_year(F.col("year"))).distinct().collect()]
+    rows = (loads.read(buckets, before=batch_id).unionByName(new, allowMissingColumns=True)
+            .groupBy("site", "sample_date", "copies").agg(F.max("smoothed").alias("smoothed")))
+    loads.replace(batch_id, smooth_again(rows, years), _site_year(F.year("sample_date")), dict.fromkeys(buckets))
+    # Readings are only ever added, so the highest count is the newest.
+    sizes = loads.read(buckets).groupBy("site", F.year("sample_date").alias("year")).agg(
+        F.count("copies").alias("readings"))
+    counts.merge(batch_id, sizes, _site_group(),
+                 lambda rows: rows.groupBy("site", "year").agg(F.max("readings").alias("readings")))
+    years.unpersist()
 
 
 def ww_qpcr_stream_smoothing(spark: SparkSession, data_dir: str, state_root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep smoothed SARS-CoV-2 loads current as readings stream in."""
     root = state_dir(spark, "ww_qpcr_stream_smoothing", data_dir, state_root)
-    readings_dir, served_dir = f"{root}/readings", f"{root}/served"
+    loads = BucketedTable(spark, f"{root}/loads", LOAD_SCHEMA)
+    counts = BucketedTable(spark, f"{root}/counts", COUNT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_readings(batch), readings_dir, batch_id)
-        every = read_state(spark, readings_dir, READING_SCHEMA).dropDuplicates()
-        touched = (_readings(batch).filter(F.col("target") == SARS2)
-                   .select("site").distinct())
-        series = every.join(touched, "site", "left_semi")
-        fresh = load_smoothed_of(series).select(
-            "site", "sample_date", "copies", "smoothed",
-            F.lit(batch_id).cast("bigint").alias("version"))
-        write_batch(fresh, served_dir, batch_id)
+        new = _loads(batch).persist()
+        _update(loads, counts, new, batch_id)
+        new.unpersist()
 
     stream = stream_table(spark, data_dir, "ww_qpcr", max_files_per_trigger)
     run_until_caught_up(stream, f"{root}/checkpoint", handle, "ww_qpcr_stream_smoothing")
-    compact(spark, readings_dir, READING_SCHEMA, lambda d: d.dropDuplicates())
-    compact(spark, served_dir, SERVED_SCHEMA, latest_per_site)
-    return served_loads(spark, served_dir)
+    return loads.read()

@@ -10,7 +10,8 @@ from pathoflow.functions.columns import logistic_mixture
 from pathoflow.functions.logistic_growth import fit_growth
 from pathoflow.functions.outlines import simplify
 from pathoflow.operators import series
-from pathoflow.plans import early_warning, genomes, growth, maps, mpox, sgtf, wastewater
+from pathoflow.plans import early_warning, genomes, growth, maps, mpox, refresh, replicates, sgtf, wastewater
+from pathoflow.sources.curated import read_published
 from pathoflow.sources.tables import SCHEMAS
 
 SHARES = "date date, source_file string, lin_a double, lin_b double"
@@ -290,3 +291,28 @@ def test_outlines_keep_their_corners(spark, landed):
     got = by(maps.catchment_areas(spark, folder), "zip")
     assert {z: (r["treatment_plant"], r["points"]) for z, r in got.items()} == {
         "1": ("North Plant", 10), "2": ("Other", 8), "4": ("Other", 8)}
+
+
+def test_outlines_keep_their_spacing():
+    spaced = '{"coordinates": [ [ [0,0], [1, 0] ,[2,0.0001],\n [2,2],  [0,2] ,[0,0] ] ]}'
+    assert simplify(spaced, 0.01) == ('{"coordinates": [ [ [0,0] ,[2,0.0001],\n [2,2],  [0,2] ,[0,0] ] ]}', 5)
+
+
+def test_daily_ct_is_the_mean_of_detected_replicates(spark):
+    rows = [("s", day(0), 0, 30.0), ("s", day(0), 0, 32.0), ("s", day(0), 1, 34.0), ("s", day(0), 2, 99.0),
+            ("s", day(2), 0, None), ("s", day(2), 1, 70.0), ("s", day(3), 0, 36.5), ("t", day(3), 0, 20.0)]
+    got = by(replicates.ct_replicate_mean_of(spark.createDataFrame(rows, "series string, day date, replicate int, value double")),
+             "series", "day")
+    want = {0: (32.5, False), 1: (38.0, True), 2: (38.0, True), 3: (36.5, False)}
+    assert {n: tuple(got["s", day(n)][2:]) for n in range(4)} == want
+    assert tuple(got["t", day(0)][2:]) == (21.0, True) and len(got) == 8
+
+
+def test_wastewater_refresh_reports_what_readers_find(spark, sf0001, tmp_path):
+    root = str(tmp_path / "curated")
+    got = by(refresh.wastewater_refresh(spark, sf0001, output_root=root), "table_name")
+    assert len(got) == 6
+    for name, key, date_column in (("ww_load_smoothed", "site", "sample_date"), ("mpox_weekly_incidence", "region", "date")):
+        table = read_published(spark, root, name).toPandas()
+        assert tuple(got[name])[1:] == (len(table), table[key].nunique(), table[date_column].min(), table[date_column].max())
+    assert got["ww_load_smoothed"]["rows"] == wastewater.ww_load_smoothed(spark, sf0001).count()
