@@ -9,6 +9,7 @@ neighbours stay too unless they are mostly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from heapq import heappop, heappush
 from html import unescape
 
@@ -16,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|"
-    r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Where markup may start, and what may end a tag or hide its end.
+MARKUP = re.compile(r"<(?:(!--)|(!\[CDATA\[)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+TAG_STOP = re.compile("[>\"']")
 ATTRIBUTE = re.compile(r"([^\s=/\"'<>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,23 +34,33 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PARAGRAPHS = set("p pre td blockquote li dd div section article main h1 h2 h3 h4 h5 h6 figcaption".split())
 #: Words in class, id and role that mark what surrounds an article, or a wrapper of the whole page.
-SURROUNDINGS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|cookies?|consent|"
-    r"disqus|disclaimer|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
-    r"alert|pager|pagination|popup|promo\w*|recommend\w*|related|replies|respond|share|sharing|shoutbox|"
-    r"sidebar|side|signup|skip|social|sponsor\w*|subscribe|subscription|tags?|toolbar|topbar|widgets?|"
-    r"search|contentinfo|complementary|login|legal|copyright|outbrain|taboola)(?:$|[\s_-])")
+_WORDS = (r"ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|gdpr|header|"
+          r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|alert|pager|pagination|popup|promo\w*|"
+          r"recommend\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|"
+          r"subscribe|subscription|tags?|toolbar|topbar|widgets?|search|contentinfo|complementary|login|legal|copyright")
+#: In containers they count as part of a longer name too, as in "site-header".
+SURROUNDINGS = re.compile(rf"(?:^|[\s_-])(?:{_WORDS})(?:$|[\s_-])|(?:^|\s)side(?:$|\s)")
+#: Headings and paragraphs have such names for their looks: only the whole name counts.
+LEAF_SURROUNDINGS = re.compile(rf"(?:^|\s)(?:{_WORDS}|side)(?:$|\s)")
+LEAVES = INLINE | set("p h1 h2 h3 h4 h5 h6 pre blockquote li dd dt td th".split())
+#: Readers' comments are often marked up as articles of their own.
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies))(?:$|[\s_-])")
+#: Elements deeper than this are placed beside each other, as browsers do.
+MOST_DEPTH = 500
 MOST_LINKS = 0.5
+#: Share of the best article's score that makes another one beside it part of the story.
+LEAST_SIBLING = 0.2
 #: Marked elements are searched too while less text than this, and than this share of all, is outside of them.
 LEAST_CHARS, LEAST_SHARE = 250, 0.1
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "apart", "marked", "score", "size", "linked")
+    __slots__ = ("tag", "parent", "parts", "apart", "marked", "score", "size", "linked", "depth")
 
     def __init__(self, tag: str, parent: Element | None, apart: bool = False, marked: bool = False):
         self.tag, self.parent, self.apart, self.marked = tag, parent, apart, marked
         self.parts: list = []
+        self.depth = parent.depth + 1 if parent else 0
         self.score, self.size, self.linked = 0.0, 0, 0
 
 
@@ -58,43 +69,93 @@ def _surrounds(tag: str, attributes: str) -> tuple[bool, bool]:
     if tag in APART:
         return True, False
     marked = tag == "form"
-    if not attributes.strip() or tag in ("html", "body", "article", "main"):
+    if not attributes.strip() or tag in ("html", "body", "main"):
         return False, marked
+    surroundings = READERS if tag == "article" else LEAF_SURROUNDINGS if tag in LEAVES else SURROUNDINGS
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True, False
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True, False
-        if name in ("class", "id", "role") and SURROUNDINGS.search(value):
+        if name in ("class", "id", "role") and surroundings.search(value):
             marked = True
     return False, marked
 
 
+def _tag_end(html: str, at: int) -> int:
+    """Place of the ">" that ends a tag, outside of quoted values; -1 if there is none."""
+    while stop := TAG_STOP.search(html, at):
+        if stop[0] == ">":
+            return stop.start()
+        at = html.find(stop[0], stop.end()) + 1
+        if not at:  # the quote never ends
+            return html.find(">", stop.end())
+    return -1
+
+
+def _tokens(html: str):
+    """("text", text, ""), ("open", tag, attributes) and ("close", tag, ""), in page order.
+
+    Every character is looked at a fixed number of times.  After the last ">"
+    no more tags are looked for, so unclosed ones cost nothing; a "<" that
+    starts no markup is text.
+    """
+    at = start = 0  # text since ``start`` is not handed on yet
+    last_tag, last_data = html.rfind(">"), html.rfind("]]>")
+    while found := MARKUP.search(html, at):
+        at, inner = found.span()
+        comment, data, slash, tag = found.groups()
+        if comment:
+            end = html.find("-->", inner) + 2
+            end = end if end > 1 else len(html)  # an unclosed comment hides the rest of the page
+        elif at > last_tag:
+            break
+        elif data and at < last_data:
+            end = html.find("]]>", inner) + 2
+        else:
+            end = _tag_end(html, inner) if tag else html.find(">", inner)
+        if end < 0:
+            at = inner
+            continue
+        yield "text", unescape(html[start:at]), ""
+        at = start = end + 1
+        if data and html[end - 2:end] == "]]":
+            yield "text", html[inner:end - 2], ""
+        elif tag:
+            tag = tag.lower()
+            yield "close" if slash else "open", tag, html[inner:end]
+            if tag in RAW and not slash:
+                closing = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+                at = start = closing.end() if closing else len(html)
+    yield "text", unescape(html[start:]), ""
+
+
 def parse(html: str) -> Element:
     """Element tree of a page; unclosed and stray tags are mended as browsers do in simple cases."""
     root = node = Element("html", None)
-    at = 0
-    while at < len(html):
-        found = TOKEN.search(html, at)
-        text = html[at:found.start() if found else len(html)]
-        if text:
-            node.parts.append(unescape(text))
-        if not found:
-            break
-        at = found.end()
-        if found[1] is not None:
-            node.parts.append(found[1])
-        if not found[3]:
+    opened: Counter = Counter()
+
+    def leave(to: Element) -> Element:
+        """Close elements up to, but not including, ``to``."""
+        up = node
+        while up is not to:
+            opened[up.tag] -= 1
+            up = up.parent
+        return to
+
+    for kind, tag, attributes in _tokens(html):
+        if kind == "text":
+            if tag:
+                node.parts.append(tag)
             continue
-        tag = found[3].lower()
-        if found[2]:
-            up = node
+        if kind == "close":
+            up = node if opened[tag] > 0 else None
             while up is not None and up.tag != tag:
                 # a closing inline tag does not reach beyond its block
                 up = None if tag in INLINE | {"p"} and up.tag not in INLINE | {"p"} else up.parent
             if up is not None and up.parent is not None:
-                node = up.parent
+                node = leave(up.parent)
             continue
         if tag in ("html", "body"):
             continue
@@ -106,20 +167,18 @@ def parse(html: str) -> Element:
             while up.tag in INLINE:
                 up = up.parent
             if up.tag == "p":
-                node = up.parent
-            ends = ENDS.get(tag, ())
+                node = leave(up.parent)
+            ends = {t for t in ENDS.get(tag, ()) if opened[t] > 0}
             up = node
             while ends and up is not None and up.tag not in ("ul", "ol", "dl", "table", "select"):
                 if up.tag in ends:
-                    node = up.parent
+                    node = leave(up.parent)
                 up = up.parent
-        child = Element(tag, node, *_surrounds(tag, found[4]))
+        child = Element(tag, node, *_surrounds(tag, attributes))
         node.parts.append(child)
-        if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
-        elif not found[4].endswith("/") or tag not in ("svg", "path"):
+        if tag not in RAW and child.depth < MOST_DEPTH:
             node = child
+            opened[tag] += 1
     return root
 
 
@@ -174,7 +233,7 @@ def _measure(root: Element) -> list[Element]:
             if size >= 25:
                 points = 1 + sum(t.count(",") for t in direct) + min(size / 100, 3)
                 up, share = node if node.tag != "p" else node.parent, 1.0
-                while up is not None:
+                while up is not None and share > 1e-6:
                     up.score += points * share
                     up, share = up.parent, share / 2
     return [n for n in order if n.tag not in INLINE | {"p"}]
@@ -210,7 +269,14 @@ def main_text(html: str) -> str:
     while article is not None and article.tag not in ("article", "main"):
         article = article.parent
     out: list[str] = []
-    _text(article or best, article is not None, out)
+    if article is None:
+        _text(best, False, out)
+    else:
+        # A story may be split over several articles beside each other.
+        for part in article.parent.parts if article.tag == "article" else [article]:
+            if part is article or isinstance(part, Element) and part.tag == "article" and not part.apart \
+                    and links(part) < MOST_LINKS and part.score >= LEAST_SIBLING * article.score:
+                _text(part, True, out)
     # Without an article element, neighbours on every level up to the page itself stay too.
     before: list[list[str]] = []
     while article is None and best.parent is not None:
