@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 SPACE = " \t\n\x0b\f\r"
 FEATURES = ["word_length", "symbols", "repeats", "line_repeats"]
-#: Smallest spread taken for a feature: typical texts have no symbols or repeats at all.
-FLOORS = {"word_length": 0.05, "symbols": 0.25, "repeats": 1.0, "line_repeats": 1.0}
+#: Smallest spread taken for a feature: typical texts have no symbols or repeats at all.  Each is
+#: small enough for a document to be rejected for that feature alone.
+FLOORS = {"word_length": 0.05, "symbols": 0.25, "repeats": 0.65, "line_repeats": 0.65}
 #: Share of a group's documents that the estimate rests on.
 CORE = 0.75
 #: Makes the covariance of the core 75% unbiased for normal data in four dimensions.
@@ -40,8 +41,9 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     (doc_id, lang, source, n_words, word_chars, n_symbols, n_lines,
     n_dup_lines, n_repeat_words).  ``n_repeat_words`` counts words that lie in
     a three-word window found again in the text.  Windows are told apart by
-    64-bit hashes: their leading 40 bits are sorted together with the place, so
-    equal windows become neighbours.  A null text has no words.
+    64-bit hashes.  Their leading bits are sorted together with the place, which
+    takes as many bits as the text needs, so equal windows become neighbours.
+    A null text has no words.
     """
     lines, words = _line_and_word_lists(F.coalesce("text", F.lit("")))
     found = docs.select(
@@ -53,17 +55,18 @@ def document_statistics(docs: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("words") - 2),
         lambda i: F.xxhash64(F.get("words", i - 1), F.get("words", i), F.get("words", i + 1))))
         .otherwise(F.array().cast("array<bigint>")))
-    place = (1 << 24) - 1
+    place = F.col("place_bits")
+    found = found.withColumn("place_bits", F.pow(F.lit(2), F.length(F.bin(F.size("words")))).cast("long") - 1)
     found = found.withColumn("ordered", F.sort_array(F.transform(
-        "windows", lambda h, i: h.bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("long")))))
+        "windows", lambda h, i: h.bitwiseAND(F.bitwise_not(place)).bitwiseOR(i.cast("long")))))
 
     def window(i: Column) -> Column:
-        return F.get("windows", F.get("ordered", i).bitwiseAND(F.lit(place)).cast("int"))
+        return F.get("windows", F.get("ordered", i).bitwiseAND(place).cast("int"))
 
     found = found.withColumn("again", F.sort_array(F.transform(
         F.filter("ordered", lambda h, i: F.coalesce(window(i) == window(i + 1), F.lit(False))
                  | F.coalesce(window(i) == window(i - 1), F.lit(False))),
-        lambda h: h.bitwiseAND(F.lit(place)))))
+        lambda h: h.bitwiseAND(place))))
     covered = F.aggregate(
         F.transform("again", lambda at, i: F.least(F.coalesce(F.get("again", i + 1) - at, F.lit(3)), F.lit(3))),
         F.lit(0).cast("long"), lambda total, n: total + n)
@@ -76,12 +79,14 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
+    """Transformed statistics.  A short text repeats a line or a phrase by chance more easily, so
+    shares of repeats count as if there were 20 more lines or 100 more words without any."""
     words = F.greatest("n_words", F.lit(1))
     return {
         "word_length": F.log1p(F.col("word_chars") / words),
         "symbols": F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
-        "repeats": F.log1p(100 * F.col("n_repeat_words") / words),
-        "line_repeats": F.log1p(100 * F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))),
+        "repeats": F.log1p(100 * F.col("n_repeat_words") / (F.col("n_words") + 100)),
+        "line_repeats": F.log1p(100 * F.col("n_dup_lines") / (F.col("n_lines") + 20)),
     }
 
 
