@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathoflow.llm.cuckoo import CuckooFilter, as_pairs, build
@@ -82,8 +82,14 @@ def shared_lines(references: DataFrame) -> DataFrame:
             .where("first < last").drop("last"))
 
 
-def _shard(shards: int):
-    return F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+def _shard(shards: int) -> Column:
+    """A key's filter, by its last four bytes."""
+    return F.pmod(F.conv(F.hex(F.substring("key", 13, 4)), 16, 10).cast("long"), F.lit(shards)).cast("int")
+
+
+def _shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """``_shard`` of keys given as pairs of 64-bit numbers."""
+    return (keys[:, 1] >> np.uint64(32)).astype(np.uint32).byteswap() % np.uint32(shards)
 
 
 def build_filters(shared: DataFrame, shards: int) -> DataFrame:
@@ -121,16 +127,18 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, shar
 
 
 def _passes(filters: DataFrame, shards: int):
-    """Test of 16-byte keys against all filters, or None if they are too large to send."""
+    """Test of 16-byte keys, each against its own filter, or None if the filters are too large to send."""
     if (filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) > FILTER_BYTES:
         return None
     tables = filters.sparkSession.sparkContext.broadcast(
-        [bytes(r["filter"]) for r in filters.collect()])
+        {r["shard"]: bytes(r["filter"]) for r in filters.collect()})
 
     def passes(keys: np.ndarray) -> np.ndarray:
-        hit = np.zeros(len(keys), bool)
-        for table in tables.value:
-            hit |= CuckooFilter(table=table).contains(keys)
+        hit, shard = np.zeros(len(keys), bool), _shards_of(keys, shards)
+        order = np.argsort(shard, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+            if len(part) and (table := tables.value.get(int(shard[part[0]]))):
+                hit[part] = CuckooFilter(table=table).contains(keys[part])
         return hit
 
     return passes
