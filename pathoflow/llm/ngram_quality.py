@@ -97,9 +97,13 @@ class TrigramModel:
 
 
 def number_words(texts: DataFrame) -> tuple[dict[bytes, int], int]:
-    """Numbers of the words that occur repeatedly in ``texts``, and how many others there are."""
+    """Numbers of the words that occur repeatedly in ``texts``, and how many others there are.
+
+    If there were more than an n-gram's key can tell apart, the rarest would count as unknown.
+    """
     counts = count_words(texts, folded_words).collect()
-    words = sorted(bytes(r["word"]) for r in counts if r["n"] > 1)
+    repeated = sorted((-r["n"], bytes(r["word"])) for r in counts if r["n"] > 1)
+    words = sorted(word for _, word in repeated[:(1 << BITS) - FIRST_WORD])
     return {w: i + FIRST_WORD for i, w in enumerate(words)}, max(1, len(counts) - len(words))
 
 
@@ -214,5 +218,6 @@ def judge(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None, q
               .where(F.col("n") >= LEAST_TRUSTED))
     overall = held.agg(*[usual[s].alias(f"overall_{s}") for s in scores])
     below = [F.col(s) <= F.coalesce(f"own_{s}", f"overall_{s}", F.lit(float("inf"))) for s in scores]
-    return (scored.join(F.broadcast(overall)).join(limits, "lang", "left")
+    # One row for each language with enough trusted documents; a join by shuffle would gather a language in one task.
+    return (scored.join(F.broadcast(overall)).join(F.broadcast(limits), "lang", "left")
             .select("doc_id", "lang", "n_tokens", *scores, (below[0] & below[1]).alias("kept")))
