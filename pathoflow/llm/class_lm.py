@@ -141,25 +141,41 @@ def _transitions(counts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, n
     return np.log10((pairs + SMOOTHING * overall) / (pairs.sum(axis=1, keepdims=True) + SMOOTHING)), sizes
 
 
+def _likelihood(counts: np.ndarray, classes: np.ndarray) -> float:
+    """Log10 likelihood of the training texts' classes, and of their words within them."""
+    follows, sizes = _transitions(counts, classes)
+    pairs = np.zeros_like(follows)
+    np.add.at(pairs, classes, counts[:, 1])
+    return float((pairs * follows).sum() - (sizes * np.log10(np.maximum(sizes, 1))).sum())
+
+
 def exchange(lines: DataFrame, clustered: int) -> tuple[np.ndarray, np.ndarray]:
     """Class of every symbol, and the neighbour counts under these classes.
 
     The most frequent words start with a class each and all others share the
-    last; then every word moves to its best class, round after round.
+    last; then words move to their best class, round after round.  Words that
+    move at once can get into each other's way.  A round that makes the training
+    texts less likely is taken back, and fewer words move at once from then on.
     """
     classes = np.append(np.minimum(np.arange(clustered), CLASSES - 1), CLASSES + np.arange(SHAPES + 1))
     counts = _neighbour_counts(lines, classes)
-    for _ in range(ROUNDS):
+    best, turns = _likelihood(counts, classes), 1
+    for turn in range(ROUNDS):
         follows, sizes = _transitions(counts, classes)
         words = counts[:clustered]
         value = (words[:, 0] @ follows[:, :CLASSES] + words[:, 1] @ follows[:CLASSES].T
                  - words[:, 0].sum(axis=1)[:, None] * np.log10(np.maximum(sizes[:CLASSES], 1)))
         moved = classes.copy()
-        moved[:clustered] = value.argmax(axis=1)
+        movers = np.arange(turn % turns, clustered, turns)
+        moved[movers] = value[movers].argmax(axis=1)
         if (moved == classes).all():
             break
-        classes = moved
-        counts = _neighbour_counts(lines, classes)
+        moved_counts = _neighbour_counts(lines, moved)
+        likelihood = _likelihood(moved_counts, moved)
+        if likelihood > best:
+            classes, counts, best = moved, moved_counts, likelihood
+        else:
+            turns *= 2
     return classes, counts
 
 
@@ -175,7 +191,7 @@ def score(docs: DataFrame) -> DataFrame:
     are ignored; an empty table gives an empty result.
     """
     training = docs.where("train")
-    counts = count_words(training.select(text_bytes()), tokens_of)
+    counts = count_words(training.select(text_bytes()), tokens_of).checkpoint()
     words, total, distinct = frequent_words(counts, KNOWN_SHARE)
     clustered = sum(n >= max(2, total * CLUSTERED_SHARE) for n in words.values())
     lines = _encode(docs, words, clustered).checkpoint()
@@ -212,14 +228,13 @@ def score(docs: DataFrame) -> DataFrame:
     rare = (lines.select("row", F.explode("rare").alias("word")).join(seen, "word", "left")
             .groupBy("row").agg(F.sum(F.log10(n + 0.5)).alias("rare_log"),
                                 F.count(F.when(n > 0, 1)).alias("n_rare")))
-    zero = F.lit(0.0)
+    ends = counts.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
     out = lines.drop("line", "rare").join(scored, "row").join(rare, "row", "left")
-    rare_log = F.coalesce("rare_log", zero)
-    end_log = F.lit(float(np.log10(words[END] + 0.5)) if END in words else 0.0)
-    ends_in_tail = END in words
+    rare_log = F.coalesce("rare_log", F.lit(0.0))
     return out.select(
         "doc_id", "train", "n_tokens", (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("known_log") + rare_log - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1))))
         .alias("base_score"),
-        (F.col("class_log") + F.col("tail_log") + rare_log - (end_log if ends_in_tail else zero)).alias("score"))
+        # The end is alone in its class, so its count has no part in the class model.
+        (F.col("class_log") + F.col("tail_log") + rare_log - float(np.log10(ends + 0.5))).alias("score"))
