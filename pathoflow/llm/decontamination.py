@@ -1,17 +1,19 @@
 """Documents that contain benchmark items, verbatim or paraphrased.
 
-A latent semantic space is fitted to the TF-IDF vectors of all corpus passages
-by a randomised decomposition: tasks sketch their passages with a random
-matrix and only the sums meet.  In that space, every passage is compared with
-every item by cosine.  Close pairs are then checked word by word: a long common
-subsequence is a copy, a shorter one counts if the item's answer appears too.
-
-The vocabulary is that of the items, so all that is sent to tasks is bounded by
-the benchmark, never by the corpus.
+Texts are turned once into the numbers of the words that items use.  A latent
+semantic space is fitted to the TF-IDF vectors of all corpus passages by a
+randomised decomposition: tasks sketch their passages with a random matrix and
+only the sums meet.  In that space, every passage is compared with every item by
+cosine.  Close pairs are then checked word by word: a long common subsequence is
+a copy, a shorter one counts if the item's answer appears too.
+
+All that is sent to tasks is bounded by the items, never by the corpus, and a
+large benchmark is searched in groups of bounded size.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -31,9 +33,19 @@ OVERSAMPLING = 16
 COMMON = 0.002
 #: Tokens added to the corpus size, so that a tiny corpus does not make all words common.
 PRIOR_TOKENS = 100_000
+#: Largest inverse frequency of a word.  An item that many documents copy has words of low
+#: inverse frequency; rare words around it must not outweigh them.
+MOST_WEIGHT = 5.0
 #: How much more an item weighs in the decomposition than a corpus passage.
 ITEM_WEIGHT = 30.0
-CHUNK_BYTES = 1_000_000
+#: Words whose passages are compared together.
+CHUNK_WORDS = 200_000
+#: Cells whose vectors are summed at once, so that they stay in the processor's cache.
+BLOCK = 1024
+#: Text bytes of the items that are searched for together.
+BENCHMARK_BYTES = 8_000_000
+#: Tasks whose sums are added up in one group.
+TASKS_A_GROUP = 1000
 ANSWER_WORDS = 5
 
 NO_PUNCTUATION = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -45,9 +57,9 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(NO_PUNCTUATION).split()
 
 
-def common_length(a: list[bytes], b: list[bytes]) -> int:
+def common_length(a: list, b: list) -> int:
     """Length of the longest common subsequence, with one bit per word of ``a``."""
-    at: dict[bytes, int] = {}
+    at: dict = {}
     for i, word in enumerate(a):
         at[word] = at.get(word, 0) | 1 << i
     full = left = (1 << len(a)) - 1
@@ -57,131 +69,157 @@ def common_length(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - left.bit_count()
 
 
+def _encode(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+    """(doc_id, terms): the term number of every word, or the vocabulary's size where there is none."""
+    known = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches):
+        number, none = known.value.get, len(known.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                terms = []
+                for text in part.column(1):
+                    words = plain_words(text.as_py())
+                    terms.append(np.fromiter(map(number, words, repeat(none)), np.int32, len(words)).tobytes())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(terms, pa.binary())], names=["doc_id", "terms"])
+
+    return (docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+            .mapInArrow(run, "doc_id long, terms binary"))
+
+
 def _chunks(batches):
-    """Lists of (doc_id, words) with about CHUNK_BYTES of text each."""
+    """Lists of (doc_id, terms) with about CHUNK_WORDS words each."""
     docs, size = [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_py()
-            docs.append((doc_id, plain_words(text)))
-            size += len(text)
-            if size > CHUNK_BYTES:
+        for doc_id, terms in zip(batch.column(0).to_pylist(), batch.column(1)):
+            docs.append((doc_id, np.frombuffer(terms.as_py(), np.int32)))
+            size += len(docs[-1][1])
+            if size > CHUNK_WORDS:
                 yield docs
                 docs, size = [], 0
     if docs:
         yield docs
 
 
-def _terms(docs, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers of all known words of a chunk, and the cell each lies in.
-
-    Every document starts a new cell after an empty one.
-    """
-    terms = [np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int32, len(words)) for _, words in docs]
-    cells = [np.arange(len(t)) // CELL + first for t, first in zip(terms, _first_cells(docs))]
-    terms, cells = np.concatenate(terms), np.concatenate(cells)
-    known = terms >= 0
-    return terms[known], cells[known]
-
-
-def _first_cells(docs) -> np.ndarray:
-    return np.cumsum([0] + [len(words) // CELL + 2 for _, words in docs])
-
-
-def _sum_runs(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of a sorted array and the sums of their rows."""
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[starts], np.add.reduceat(values, starts, axis=0)
-
-
-def _collect_sum(texts: DataFrame, totals) -> dict[int, np.ndarray]:
-    """Sum per-task rows (key, values) of float32 vectors; one row per key reaches the caller."""
+def _cells(texts: list[np.ndarray], none: int) -> tuple[np.ndarray, np.ndarray]:
+    """Terms in rows of one cell each, and the first row of every text; each has an even number of rows."""
+    first = np.cumsum([0] + [2 * -(-len(terms) // (2 * CELL)) for terms in texts])
+    cells = np.full(first[-1] * CELL, none, np.int32)
+    for start, terms in zip(first * CELL, texts):
+        cells[start:start + len(terms)] = terms
+    return cells.reshape(-1, CELL), first
+
+
+def _sum_vectors(cells: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Sum of the vectors of each row's terms; the last vector is that of no term."""
+    sums = np.empty((len(cells), vectors.shape[1]), np.float32)
+    for start in range(0, len(cells), BLOCK):
+        terms, total = cells[start:start + BLOCK], sums[start:start + BLOCK]
+        total[:] = vectors[terms[:, 0]]
+        for place in range(1, terms.shape[1]):
+            total += vectors[terms[:, place]]
+    return sums
+
+
+def _sketch(passages: np.ndarray, weights: np.ndarray, random: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms and their rows of A'AS, for the unit TF-IDF vectors A of the passages and a random matrix S."""
+    norms = np.maximum((weights[passages] ** 2).sum(axis=1), 1e-9)
+    sums = _sum_vectors(passages, weights[:, None] * random) / norms[:, None]
+    row, place = np.nonzero(weights[passages])
+    terms = passages[row, place]
+    order = np.argsort(terms, kind="stable")
+    terms, row = terms[order], row[order]
+    starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[:len(terms)])
+    if not len(starts):
+        return terms, np.zeros((0, random.shape[1]), np.float32)
+    return terms[starts], np.add.reduceat(sums[row], starts, axis=0) * weights[terms[starts], None]
+
+
+def _words_present(cells: np.ndarray, rows: np.ndarray, items: np.ndarray, none: int) -> np.ndarray:
+    """How many words of each row's item occur within two cells of the row's passage."""
+    small = np.uint16 if none < 1 << 16 else np.int32  # half the size, half the time
+    around, items = np.pad(cells, ((2, 3), (0, 0)), constant_values=none).ravel().astype(small), items.astype(small)
+    regions = np.lib.stride_tricks.sliding_window_view(around, 6 * CELL)[::CELL]
+    present = np.zeros(len(rows), np.int64)
+    for start in range(0, len(rows), BLOCK):
+        words, region = items[start:start + BLOCK], regions[rows[start:start + BLOCK]]
+        found = (words[:, :, None] == region[:, None, :]).any(axis=2) & (words != none)
+        present[start:start + BLOCK] = found.sum(axis=1)
+    return present
+
+
+def _count_terms(encoded: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """How often each term occurs in the corpus, and the number of all words."""
     def run(batches):
-        rows = list(totals(batches))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k for k, _ in rows], pa.int32()), pa.array([v.tobytes() for _, v in rows], pa.binary())],
-            names=["key", "part"])
-
-    def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(p, np.float32).astype(np.float64) for p in parts["part"]], axis=0)
-        return pd.DataFrame({"key": [key[0]], "total": [total.tobytes()]})
-
-    rows = (texts.mapInArrow(run, "key int, part binary").groupBy("key")
-            .applyInPandas(add, "key int, total binary").collect())
-    return {r["key"]: np.frombuffer(r["total"], np.float64) for r in rows}
-
-
-def _count_terms(texts: DataFrame, vocabulary) -> tuple[np.ndarray, float]:
-    """How often each known word occurs in the corpus, and the number of all words."""
-    def totals(batches):
-        counts = np.zeros(len(vocabulary.value) + 1)
+        counts = np.zeros(size + 1, np.int64)
         for docs in _chunks(batches):
-            terms, _ = _terms(docs, vocabulary.value)
-            counts[:-1] += np.bincount(terms, minlength=len(counts) - 1)
-            counts[-1] += sum(len(words) for _, words in docs)
-        yield 0, counts.astype(np.float32)
+            counts += np.bincount(np.concatenate([terms for _, terms in docs]), minlength=size + 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["term", "n"])
 
-    counts = _collect_sum(texts, totals).get(0, np.zeros(len(vocabulary.value) + 1))
-    return counts[:-1], counts[-1]
+    counts = np.zeros(size + 1, np.int64)
+    for term, n in encoded.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+        counts[term] = n
+    return counts[:-1], int(counts.sum())
 
 
-def _word_weights(parts: list, vocabulary: dict[bytes, int], counts: np.ndarray, tokens: float) -> np.ndarray:
-    """Inverse frequency of each word, zero for common ones.
+def _word_weights(parts: list, counts: np.ndarray, tokens: int) -> np.ndarray:
+    """Inverse frequency of each term, zero for common ones and, at the end, for no term.
 
     The rarer half of every part's words always count: an item that many
     documents copy makes its own words common, and must still be found.
     """
     common = counts > COMMON * tokens
     for part in parts:
-        words = np.array(sorted({vocabulary[w] for w in part["words"]}), np.int64)
-        rarest = words[np.argsort(counts[words], kind="stable")]
+        terms = np.unique(part["terms"])
+        rarest = terms[np.argsort(counts[terms], kind="stable")]
         common[rarest[:-(-len(rarest) // 2)]] = False
-    return np.where(common, 0, np.log(tokens / (counts + 1))).astype(np.float32)
+    weights = np.clip(np.log(tokens / (counts + 1)), 0.1, MOST_WEIGHT)
+    return np.append(np.where(common, 0, weights), 0).astype(np.float32)
+
 
+def _add_up(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum the float32 vectors in ``part`` for each combination of ``keys``."""
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(p, np.float32) for p in group["part"]], axis=0, dtype=np.float64)
+        return group[keys].head(1).assign(part=[total.astype(np.float32).tobytes()])
 
-def _item_rows(parts: list, vocabulary: dict[bytes, int], weights: np.ndarray) -> np.ndarray:
-    rows = np.zeros((len(parts), len(weights)), np.float32)
-    for row, part in zip(rows, parts):
-        for word in part["words"]:
-            if word in vocabulary:
-                row[vocabulary[word]] += weights[vocabulary[word]]
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    return parts.groupBy(*keys).applyInPandas(add, ", ".join(f"{k} long" for k in keys) + ", part binary")
 
 
-def _latent_space(texts: DataFrame, vocabulary, weights: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors of all passages' TF-IDF vectors, one row per term.
+def _latent_space(encoded: DataFrame, weights: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Leading right singular vectors of all passages' TF-IDF vectors, one row per term and one for no term.
 
     With A the passages and S a random matrix, tasks add up A'AS.  The leading
-    eigenvectors of A'A follow from that one pass (Nystrom's method).
+    eigenvectors of A'A follow from that one pass (Nystrom's method).  The sums
+    of many tasks meet in groups first.
     """
     size = len(weights)
     width = min(size, RANK + OVERSAMPLING)
     sketch = np.linalg.qr(np.random.default_rng(7).standard_normal((size, width)))[0].astype(np.float32)
     block = 512
-    shared = texts.sparkSession.sparkContext.broadcast((weights, sketch))
+    shared = encoded.sparkSession.sparkContext.broadcast((weights, sketch))
 
-    def totals(batches):
+    def run(batches):
         weight, random = shared.value
         total = np.zeros((size, width), np.float32)
         for docs in _chunks(batches):
-            terms, cells = _terms(docs, vocabulary.value)
-            terms, cells = terms[weight[terms] > 0], cells[weight[terms] > 0] // 2
-            if not len(terms):
-                continue
-            w = weight[terms]
-            rows = np.cumsum(np.append(False, cells[1:] != cells[:-1]))
-            norm = np.maximum(np.bincount(rows, w * w), 1e-9).astype(np.float32)
-            _, passages = _sum_runs(w[:, None] * random[terms], rows)
-            order = np.argsort(terms, kind="stable")
-            back = (passages / norm[:, None])[rows[order]] * w[order, None]
-            found, sums = _sum_runs(back, terms[order])
+            cells, _ = _cells([terms for _, terms in docs], size - 1)
+            found, sums = _sketch(cells.reshape(-1, 2 * CELL), weight, random)
             total[found] += sums
-        for at in range(0, size, block):
-            yield at, total[at:at + block]
+        starts = range(0, size, block)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(starts, pa.int64()), pa.array([total[at:at + block].tobytes() for at in starts], pa.binary())],
+            names=["key", "part"])
 
-    product = ITEM_WEIGHT ** 2 * items.T.astype(np.float64) @ (items @ sketch)
-    for at, total in _collect_sum(texts, totals).items():
-        product[at:at + block] += total.reshape(-1, width)
+    product = np.zeros((size, width))
+    found, sums = _sketch(items, weights, sketch)
+    product[found] = ITEM_WEIGHT ** 2 * sums
+    tasks = (encoded.mapInArrow(run, "key long, part binary")
+             .withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_A_GROUP)))
+    for at, total in _add_up(_add_up(tasks, ["key", "tasks"]), ["key"]).collect():
+        product[at:at + block] += np.frombuffer(total, np.float32).reshape(-1, width)
     shift = 1e-6 * np.linalg.norm(product)
     product += shift * sketch
     core = sketch.T.astype(np.float64) @ product
@@ -190,19 +228,24 @@ def _latent_space(texts: DataFrame, vocabulary, weights: np.ndarray, items: np.n
     return np.linalg.svd(root, full_matrices=False)[0][:, :RANK].astype(np.float32)
 
 
-def _parts(benchmark: DataFrame) -> list[dict]:
-    """Items cut into passages of equal length, at most two cells long."""
+def _parts(benchmark: DataFrame) -> tuple[list[dict], dict[bytes, int]]:
+    """Items cut into passages of equal length, at most two cells long, and the numbers of their words."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    parts = []
+    parts: list[dict] = []
+    vocabulary: dict[bytes, int] = {}
+
+    def numbers(words: list[bytes]) -> list[int]:
+        return [vocabulary.setdefault(w, len(vocabulary)) for w in words]
+
     for item_id, text, answer in benchmark.select(
             F.col("item_id").cast("long"), text_bytes(), answer.cast("string").cast("binary")).toLocalIterator():
-        words = plain_words(bytes(text))
-        told = set(plain_words(bytes(answer)) if answer else words[-ANSWER_WORDS:])
-        pieces = -(-len(words) // (2 * CELL))
+        terms = numbers(plain_words(bytes(text)))
+        told = set(numbers(plain_words(bytes(answer))) if answer else terms[-ANSWER_WORDS:])
+        pieces = -(-len(terms) // (2 * CELL))
         for i in range(pieces):
-            piece = words[i * len(words) // pieces:(i + 1) * len(words) // pieces]
-            parts.append({"item_id": item_id, "words": piece, "distinct": frozenset(piece), "answer": told})
-    return parts
+            piece = terms[i * len(terms) // pieces:(i + 1) * len(terms) // pieces]
+            parts.append({"item_id": item_id, "terms": piece, "answer": told})
+    return parts, vocabulary
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5,
@@ -216,54 +259,60 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5,
     on it is a leak, from ``paraphrased`` on if the whole answer occurs too.
     Null and empty texts match nothing, on either side; repeated rows are
     searched each; other columns are ignored; an empty table on either side
-    gives an empty result.  The benchmark is held in memory.
+    gives an empty result.
     """
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = 1 + size // BENCHMARK_BYTES
+    group = F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))
+    return reduce(DataFrame.union, [_find(docs, benchmark.where(group == g) if groups > 1 else benchmark,
+                                          similarity, copied, paraphrased) for g in range(groups)])
+
+
+def _find(docs: DataFrame, benchmark: DataFrame, similarity: float, copied: float, paraphrased: float) -> DataFrame:
+    """``find_leaks`` for items that fit into memory together."""
     schema = "doc_id long, item_id long, similarity double, overlap double"
-    parts = _parts(benchmark)
+    parts, vocabulary = _parts(benchmark)
     spark = docs.sparkSession
     if not parts:
         return spark.createDataFrame([], schema)
-    vocabulary = {w: i for i, w in enumerate(sorted({w for p in parts for w in p["words"]}))}
-    known = spark.sparkContext.broadcast(vocabulary)
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    counts, tokens = _count_terms(texts, known)
-    tokens += PRIOR_TOKENS
-    weights = _word_weights(parts, vocabulary, counts, tokens)
-    items = _item_rows(parts, vocabulary, weights)
-    space = _latent_space(texts, known, weights, items)
-    places = items @ space
+    none = len(vocabulary)
+    encoded = _encode(docs, vocabulary).checkpoint()
+    counts, tokens = _count_terms(encoded, none)
+    weights = _word_weights(parts, counts, tokens + PRIOR_TOKENS)
+    items = _cells([np.array(p["terms"], np.int32) for p in parts], none)[0].reshape(-1, 2 * CELL)
+    vectors = weights[:, None] * _latent_space(encoded, weights, items)
+    places = _sum_vectors(items, vectors)
     places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
-    shared = spark.sparkContext.broadcast((parts, weights, weights[:, None] * space, places))
+    sizes = np.array([len(p["terms"]) for p in parts])
+    shared = spark.sparkContext.broadcast((parts, vectors, places, items, sizes))
     least = min(copied, paraphrased)
 
     def run(batches):
-        parts, weight, vectors, places = shared.value
+        parts, vectors, places, items, sizes = shared.value
         for docs in _chunks(batches):
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            terms, cells = _terms(docs, known.value)
-            terms, cells = terms[weight[terms] > 0], cells[weight[terms] > 0]
-            first = _first_cells(docs)
-            if len(terms):
-                at, sums = _sum_runs(vectors[terms], cells)
-                follows = np.append(at[1:] == at[:-1] + 1, False)
-                passages = sums.copy()
-                passages[:-1][follows[:-1]] += sums[1:][follows[:-1]]
-                passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-                for start in range(0, len(at), 4096):
-                    near = passages[start:start + 4096] @ places.T
-                    for row, part in zip(*np.nonzero(near >= similarity)):
-                        doc = int(np.searchsorted(first, at[start + row], "right")) - 1
-                        words, item = docs[doc][1], parts[part]
-                        begin = (at[start + row] - first[doc]) * CELL
-                        size = len(item["words"])
-                        region = words[max(0, begin - size):begin + 2 * CELL + size]
-                        # Every missing word shortens the common subsequence by one at least.
-                        if size - len(item["distinct"].difference(region)) < least * size:
-                            continue
-                        overlap = common_length(item["words"], region) / size
-                        if overlap >= copied or overlap >= paraphrased and item["answer"] <= set(words):
-                            key = (doc, item["item_id"])
-                            found[key] = max(found.get(key, (0.0, 0.0)), (overlap, float(near[row, part])))
+            cells, first = _cells([terms for _, terms in docs], none)
+            passages = _sum_vectors(cells, vectors)
+            # A passage is a cell and the next one of the same document.
+            follows = np.ones(len(cells), bool)
+            follows[first[first > 0] - 1] = False
+            passages[follows] += passages[np.flatnonzero(follows) + 1]
+            passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
+            for start in range(0, len(cells), BLOCK):
+                near = passages[start:start + BLOCK] @ places.T
+                rows, close = np.nonzero(near >= similarity)
+                # A common subsequence is no longer than the number of the item's words that occur at all.
+                enough = _words_present(cells, start + rows, items[close], none) >= least * sizes[close]
+                for row, part in zip(rows[enough].tolist(), close[enough].tolist()):
+                    doc = int(np.searchsorted(first, start + row, "right")) - 1
+                    terms, item = docs[doc][1], parts[part]
+                    begin = (start + row - int(first[doc])) * CELL
+                    size = len(item["terms"])
+                    region = terms[max(0, begin - size):begin + 2 * CELL + size].tolist()
+                    overlap = common_length(item["terms"], region) / size
+                    if overlap >= copied or overlap >= paraphrased and item["answer"] <= set(terms.tolist()):
+                        key = (doc, item["item_id"])
+                        found[key] = max(found.get(key, (0.0, 0.0)), (overlap, float(near[row, part])))
             yield pa.RecordBatch.from_arrays([
                 pa.array([docs[doc][0] for doc, _ in found], pa.int64()),
                 pa.array([item for _, item in found], pa.int64()),
@@ -271,4 +320,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.5,
                 pa.array([o for o, _ in found.values()], pa.float64())],
                 names=["doc_id", "item_id", "similarity", "overlap"])
 
-    return texts.mapInArrow(run, schema)
+    return encoded.mapInArrow(run, schema)
