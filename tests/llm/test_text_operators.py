@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -169,7 +170,9 @@ def brute_line_dedup(docs: dict) -> dict:
                          if len(key(x)) < 10 or min(holders[key(x)]) == i) for i, t in docs.items()}
 
 
-def test_line_dedup_and_its_reversal(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("shard_keys", [100_000, 1])
+def test_line_dedup_and_its_reversal(spark, odd_docs, no_docs, monkeypatch, shard_keys):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", shard_keys)
     docs = dict(enumerate(odd_texts()))
     got = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(odd_docs).collect()}
     assert got.pop(None) == "a line without id" and got == brute_line_dedup(docs)
@@ -214,6 +217,25 @@ def test_quality_statistics_and_outliers(spark, no_docs):
     assert outliers.judge(no_docs).count() == 0
 
 
+def test_each_statistic_can_reject_a_document(spark):
+    rng = random.Random(13)
+
+    def lines(n):
+        return "\n".join(" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(9)) for _ in range(n))
+
+    clean = [lines(rng.randint(20, 120)) for _ in range(400)]
+    phrase = " an often heard phrase of eight words here"
+    odd = [lines(51) + "\nof all" * 50,
+           "\n".join(line + (phrase if i % 9 < 7 else "") for i, line in enumerate(lines(150).split("\n"))),
+           " ".join(w + "#" for w in clean[0].split()),
+           " ".join(w * 4 for w in clean[1].split())]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(clean + odd)],
+                                 "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in outliers.judge(docs).collect()}
+    assert sum(got[i].kept for i in range(400)) >= 398
+    assert [(got[i].base_failed, got[i].kept) for i in range(400, 404)] == [(False, False)] * 4
+
+
 def test_chat_events_fold_render_and_read_back(spark):
     marks = "</s>[INST] \\ok\n [/INST]<s>"
     events = [(1, 1, 0, "user", "delta", "wrong"), (1, 1, 1, "user", "edit", marks),
@@ -257,6 +279,32 @@ def test_page_text(spark):
     assert got == dict(enumerate([*PAGES.values(), ""]))
 
 
+LONG = "A sentence of the story, with a comma. " * 5
+MARKED_PAGES = {
+    # Readers' comments that are articles too; names that only describe looks; a story in two articles.
+    f"<body><article class=post><p>{LONG}</p></article><section><article class='comment'><p>{LONG * 3}</p></article></section>":
+        LONG.strip(),
+    f"<body><article><h2 class='section-header'>Head</h2><div class='side-by-side'><p>{LONG}</p></div>"
+    f"<p class='copyright-law'>On the law.</p><p class=copyright>(c) us</p><div class=sidebar>Side</div></article>":
+        f"Head {LONG}On the law.",
+    f"<body><div><article><p>{LONG}</p></article><div class=ad>Buy</div><article><p>{LONG}</p></article></div>": (LONG * 2).strip(),
+    "<p>1 < 2 and a <b title='x > y'>bold</b> <![CDATA[a <b> c]]> end <i": "1 < 2 and a bold a <b> c end <i",
+}
+
+
+def test_marks_inside_articles_and_odd_markup():
+    assert {page: html_text.main_text(page) for page in MARKED_PAGES} == MARKED_PAGES
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<a '", "<a \">", "<li>", "<b><i>", "<div></p>", "<![CDATA[", "<!", "<p>text, text</i>",
+                                   "<div><p>some text, long enough to count", "<script", "&amp", "<a 'x' \"y\""])
+def test_malformed_pages_take_linear_time(piece):
+    html_text.main_text(piece * 1000)
+    start = time.process_time()
+    html_text.main_text("<p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 15
+
+
 def test_leaks_verbatim_and_paraphrased(spark):
     rng = random.Random(6)
     letters = "abcdefghiklmnoprstuvz"
@@ -288,6 +336,19 @@ def test_item_in_a_third_of_all_documents_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 0) for i in range(0, 1200, 3)}
 
 
+@pytest.mark.parametrize("words", [12, 18])
+def test_every_copy_of_a_very_frequent_item_is_found(spark, monkeypatch, words):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES", 2500)  # search in more than one group
+    rng = random.Random(12)
+    vocabulary = ["".join(rng.choices("abcdefghiklmnoprstuvz", k=7)) for _ in range(3000)]
+    items = [" ".join(rng.sample(vocabulary, words)) for _ in range(20)]
+    docs = [" ".join([*rng.choices(vocabulary, k=rng.randint(0, 20)), *([items[0]] if i % 10 else []),
+                      *rng.choices(vocabulary, k=20)]) for i in range(2000)]
+    found = decontamination.find_leaks(spark.createDataFrame([*enumerate(docs), (-1, "")], "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 0) for i in range(2000) if i % 10}
+
+
 def test_class_model_beats_the_unigram_model(spark, no_docs):
     rng = random.Random(7)
     kinds = [f"noun{i}" for i in range(40)], [f"verb{i}" for i in range(40)]
@@ -338,7 +399,7 @@ def test_corpus_stages_keep_one_of_repeated_rows_and_documents_without_id(spark)
     docs = spark.createDataFrame([*rows, rows[0], rows[0], rows[7]],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     for stage in (corpus_pipeline.quality_rules, corpus_pipeline.shared_lines, corpus_pipeline.near_duplicates):
-        docs = stage(spark, docs, "").localCheckpoint()
+        docs = stage(spark, docs, "").checkpoint()
     got = docs.collect()
     assert sorted(r.text for r in got) == sorted(texts)
     assert {r.doc_id for r in got if r.doc_id >= 0} == set(range(6)) and len({r.doc_id for r in got}) == 8
