@@ -6,6 +6,11 @@ written as Parquet and read again as the next stage's documents.
 Rows that repeat a doc_id and its text are one document, of which one row is
 left after the near duplicates.  Documents without a doc_id get one in the first
 stage, so that the later ones can tell them apart.
+
+A null text counts as empty: the quality rules drop it, and the later stages
+would keep it as an empty document.  Languages and sources may be null.  Columns
+beyond those of the documents table are ignored, whatever their names, and an
+empty table gives an empty result in every stage.
 """
 
 from __future__ import annotations
