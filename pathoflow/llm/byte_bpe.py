@@ -40,18 +40,22 @@ def encoder(ranks: bytes, special_tokens: dict[str, int] | None = None) -> Calla
     words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=table, special_tokens=special)
     whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=table, special_tokens={})
 
+    def encode_words(text: str) -> np.ndarray:
+        ids = words.encode(text, allowed_special="all") if special else words.encode_ordinary(text)
+        return np.array(ids, "<u4")
+
     def sliced(text: str) -> list[np.ndarray]:
         ids, at = [], 0
         while at < len(text):
             cut = _CUT.search(text, at + SLICE) if len(text) - at > SLICE else None
             to = cut.start() if cut else len(text)
-            ids.append(np.array(words.encode(text[at:to], allowed_special="all", disallowed_special=()), "<u4"))
+            ids.append(encode_words(text[at:to]))
             at = to
         return ids
 
     def encode(text: str) -> np.ndarray:
         if len(text) <= SLICE:
-            return np.array(words.encode(text, allowed_special="all", disallowed_special=()), "<u4")
+            return encode_words(text)
         ids, at = [], 0
         for run in _LONG_SPACE.finditer(text):
             # The last space of a run belongs to the word that follows it.
