@@ -78,6 +78,22 @@ def monotone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.running_max(d, ["ziptext"], "day", "case_count", "repaired")
 
 
+def zip_daily_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per ZIP and day, whatever the rhythm of its reports.
+
+    The rise of the repaired total since the previous report day is spread
+    evenly over the days after that one, so no case is lost or counted twice.
+    The first report of a ZIP gives no days.  ``report_day`` is the day of the
+    report that the cases came with.
+    """
+    w = Window.partitionBy("ziptext").orderBy("day")
+    rises = monotone_repair(spark, data_dir).select(
+        "ziptext", "day", (F.col("repaired") - F.lag("repaired").over(w)).alias("rise"),
+        F.datediff("day", F.lag("day").over(w)).alias("days")).filter(F.col("days").isNotNull())
+    return rises.select("ziptext", F.explode(F.sequence(F.date_sub("day", F.col("days") - 1), "day")).alias("day"),
+                        (F.col("rise") / F.col("days")).alias("cases"), F.col("day").alias("report_day"))
+
+
 def daily_densify(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ZIP and day between its first and last report day."""
     d = (report_dedup(spark, data_dir)
@@ -365,6 +381,19 @@ select ziptext, day, case_count,
            as repaired
 from dedup"""
 
+ZIP_DAILY_CASES_CTE = f"""{_DEDUP_CTE},
+repaired as (select ziptext, day, max(coalesce(case_count, 0)) over (
+                 partition by ziptext order by day rows between unbounded preceding and current row) as total
+             from dedup),
+rises as (select ziptext, day, total - lag(total) over w as rise, cast(day - lag(day) over w as integer) as days
+          from repaired window w as (partition by ziptext order by day)),
+zip_daily_cases as (select ziptext, cast(unnest(generate_series(day - days + 1, day, interval 1 day)) as date) as day,
+                           rise / days as cases, day as report_day
+                    from rises where days is not null)
+"""
+
+ZIP_DAILY_CASES_SQL = f"with {ZIP_DAILY_CASES_CTE} select ziptext, day, cases, report_day from zip_daily_cases"
+
 DAILY_DENSIFY_SQL = f"""with {_DEDUP_CTE},
 bounds as (select ziptext, min(day) as lo, max(day) as hi from dedup group by 1),
 days as (select ziptext, cast(unnest(generate_series(lo, hi, interval 1 day)) as date) as day

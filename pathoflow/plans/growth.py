@@ -25,6 +25,8 @@ GROWTH_WINDOW_DAYS = 112
 #: Days between the cases of an infection chain; turns a daily rate into an advantage.
 SERIAL_INTERVAL_DAYS = 3.1
 BOOTSTRAP_DRAWS = 1000
+#: An interval as reports state it: 9.1% to 12.8%.
+INTERVAL = r"^(-?\d+(?:\.\d+)?)% to (-?\d+(?:\.\d+)?)%$"
 
 
 def growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,48 @@ def growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("trend", F.when(rate > CLEAR_GROWTH, "up").when(rate < -CLEAR_GROWTH, "down")))
 
 
+def forecast_check_of(reports: DataFrame) -> DataFrame:
+    """Compare projected prevalences with what the region's next report found for the same day.
+
+    That report's own growth rates take its estimates back to the day the
+    projection was made for.  ``naive_error`` is the error had nothing been
+    projected, ``inside`` whether the stated interval held.
+    """
+    none = F.lit(None).cast("double")
+    rows = reports.select("region", "lineage", "last_date", "today", "now_proportion_str",
+                          *[F.nanvl(c, none).alias(c) for c in ("now_proportion", "est_proportion", "growth_rate")])
+    # The first report that ends on or after a day: the least one among all that follow it.
+    ends = rows.select("region", F.col("last_date").alias("at"), F.struct("last_date", "today").alias("report"))
+    asked = rows.select("region", F.col("today").alias("at"), F.col("today").alias("asked"))
+    onwards = (Window.partitionBy("region").orderBy(F.col("at").desc())
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    later = (ends.distinct().unionByName(asked.distinct(), allowMissingColumns=True)
+             .withColumn("report", F.min("report").over(onwards)).filter(F.col("asked").isNotNull())
+             .select("region", F.col("asked").alias("today"), F.col("report.last_date").alias("checked_on"),
+                     F.col("report.today").alias("checked_by")))
+    back = F.col("est_proportion") * F.exp(F.col("growth_rate") * F.datediff("l.today", "checked_on"))
+    found = (later.alias("l").join(rows.alias("r"), (F.col("l.region") == F.col("r.region"))
+                                   & (F.col("checked_on") == F.col("r.last_date"))
+                                   & (F.col("checked_by") == F.col("r.today")))
+             .select("l.region", "l.today", "lineage", back.alias("value")))
+    sums = found.groupBy("region", "today").agg(F.sum("value").alias("all_values"))
+    checked = (rows.filter(F.col("now_proportion").isNotNull()).join(later, ["region", "today"])
+               .join(sums, ["region", "today"], "left")
+               .join(found.withColumn("listed", F.lit(True)), ["region", "today", "lineage"], "left"))
+    value = F.when(F.col("listed"), F.col("value")).otherwise(0.0)
+    bounds = [F.regexp_extract("now_proportion_str", INTERVAL, i).try_cast("double") / 100 for i in (1, 2)]
+    return (checked.withColumn("observed", F.try_divide(value, "all_values"))
+            .select("region", "lineage", "today", "now_proportion", "checked_on", "observed",
+                    (F.col("now_proportion") - F.col("observed")).alias("error"),
+                    (F.col("est_proportion") - F.col("observed")).alias("naive_error"),
+                    F.when(bounds[0].isNotNull(), F.col("observed").between(*bounds)).alias("inside")))
+
+
+def growth_forecast_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each projected prevalence of the landed growth reports was off."""
+    return forecast_check_of(read_table(spark, data_dir, "growth_rates"))
+
+
 def ww_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth advantage of every site's lineages in wastewater, as landed."""
     lineage = F.when(F.col("lineage") == "Recombinants", "Other recombinants").otherwise(F.col("lineage"))
@@ -138,6 +182,30 @@ select *, case when isnan(growth_rate) then null when growth_rate > 0.05 then 'u
                when growth_rate < -0.05 then 'down' end as trend
 from growth_rates where total_count > 5"""
 
+GROWTH_FORECAST_CHECK_SQL = r"""
+with clean as (select region, lineage, last_date, today, now_proportion_str,
+                      case when not isnan(now_proportion) then now_proportion end as now_p,
+                      case when not isnan(est_proportion) then est_proportion end as est_p,
+                      case when not isnan(growth_rate) then growth_rate end as rate
+               from growth_rates),
+later as (select a.region, a.today, min((b.last_date, b.today)) as report
+          from (select distinct region, today from clean) a
+          join (select distinct region, last_date, today from clean) b
+            on a.region = b.region and b.last_date >= a.today group by all),
+found as (select l.region, l.today, c.lineage, c.est_p * exp(c.rate * (l.today - c.last_date)) as value
+          from later l join clean c on l.region = c.region and l.report = (c.last_date, c.today)),
+sums as (select region, today, sum(value) as total from found group by all),
+checked as (select c.*, l.report[1] as checked_on,
+                   case when f.lineage is null then 0 else f.value end / nullif(s.total, 0) as observed,
+                   regexp_extract(now_proportion_str, '^([0-9.]+)% to ([0-9.]+)%$', ['low', 'high']) as bounds
+            from clean c left join later l on c.region = l.region and c.today = l.today
+            left join sums s on c.region = s.region and c.today = s.today
+            left join found f on c.region = f.region and c.today = f.today and c.lineage = f.lineage
+            where c.now_p is not null)
+select region, lineage, today, now_p, checked_on, observed, now_p - observed, est_p - observed,
+       observed between try_cast(bounds.low as double) / 100 and try_cast(bounds.high as double) / 100
+from checked"""
+
 WW_GROWTH_REPORT_SQL = r"""
 select regexp_extract(source_file, '([^/_]*)[^/]*$', 1) as site,
        case when lineage = 'Recombinants' then 'Other recombinants' else lineage end as lineage,

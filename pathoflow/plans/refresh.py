@@ -8,16 +8,20 @@ publish under ``output_root``, by default a folder of the warehouse.
 from __future__ import annotations
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathoflow.plans import mpox, wastewater
-from pathoflow.plans.cases import DEFAULT_AS_OF, case_curation, zip_case_curation
+from pathoflow.plans import coverage, mpox, variants, wastewater
+from pathoflow.plans.cases import BORDER_REGION, DEFAULT_AS_OF, HOME_REGION, case_curation, zip_case_curation
 from pathoflow.plans.genomes import genome_curation
 from pathoflow.plans.growth import lineage_growth
 from pathoflow.sources.curated import default_output_root, publish, read_published
 
+#: Recency choices of the main dashboard page, in days; None is no limit.
+RECENCY_CHOICES = {"All": None, "Last week": 7, "Last month": 30, "Last 6 month": 183, "Last year": 365}
+
 
 def _publish_one(spark: SparkSession, name: str, table: DataFrame, output_root: str | None) -> DataFrame:
     root = output_root or default_output_root(spark)
@@ -85,3 +89,49 @@ def wastewater_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
         summary("ww_composition_smoothed"), summary("ww_variant_load"),
         summary("mpox_load_smoothed", date="sample_date"),
         summary("mpox_weekly_incidence", series="region")])
+
+
+def clinical_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                     output_root: str | None = None, curated_root: str | None = None) -> DataFrame:
+    """Rebuild and publish the seven tables behind the main dashboard page.
+
+    Each holds the results for every region and recency choice, told apart by
+    the columns ``region`` and ``recency``.  Returns the rows of each table,
+    region and choice.  Sequences and cases are curated once for all of them,
+    into a folder of this run, or read from ``curated_root`` if given.
+    """
+    root = output_root or default_output_root(spark)
+    if curated_root is None:
+        curated_root = f"{root}/_curated/run={uuid4().hex}"
+        surveillance_refresh(spark, data_dir, as_of, curated_root)
+
+    def sequences(query, region: str, window: int | None) -> DataFrame:
+        return query(spark, data_dir, region=region, window=window, curated_root=curated_root)
+
+    def coverages(query, region: str, window: int | None) -> DataFrame:
+        return query(spark, data_dir, region=region, as_of=as_of, window=window, curated_root=curated_root)
+
+    def zips(region: str, window: int | None) -> DataFrame:
+        return coverage.zip_sequencing_coverage(spark, data_dir, as_of, window, curated_root=curated_root)
+
+    both = [HOME_REGION, BORDER_REGION]
+    views = {
+        "daily_sequencing_coverage": (both, lambda *c: coverages(coverage.daily_sequencing_coverage, *c)),
+        "weekly_sequencing_fraction": (both, lambda *c: coverages(coverage.weekly_sequencing_fraction, *c)),
+        "lineage_ranking": (both, lambda *c: sequences(variants.lineage_ranking, *c)),
+        "lineage_weekly_counts": (both, lambda *c: sequences(variants.lineage_weekly_counts, *c)),
+        "variant_class_weekly": (both, lambda *c: sequences(variants.variant_class_weekly, *c)),
+        "facet_counts": (both, lambda *c: sequences(coverage.facet_counts, *c)),
+        "zip_sequencing_coverage": ([HOME_REGION], zips),
+    }
+    publish(spark, {name: reduce(DataFrame.unionByName, [
+        view(region, window).withColumns({"region": F.lit(region), "recency": F.lit(recency)})
+        for region in regions for recency, window in RECENCY_CHOICES.items()])
+        for name, (regions, view) in views.items()}, root)
+    written = reduce(DataFrame.unionByName, [
+        read_published(spark, root, name).groupBy(F.lit(name).alias("table_name"), "region", "recency")
+        .agg(F.count(F.lit(1)).alias("rows")) for name in views])
+    choices = spark.createDataFrame([(name, region, recency) for name, (regions, _) in views.items()
+                                     for region in regions for recency in RECENCY_CHOICES],
+                                    "table_name string, region string, recency string")
+    return choices.join(written, ["table_name", "region", "recency"], "left").fillna(0, "rows")

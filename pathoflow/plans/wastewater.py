@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pathoflow.functions.columns import clip_at_zero
+from pathoflow.functions.columns import clip_at_zero, epiweek
 from pathoflow.functions.savgol import savgol_smooth_series
-from pathoflow.plans.cases import DEFAULT_AS_OF, zip_case_curation
+from pathoflow.plans.cases import (DEFAULT_AS_OF, WEEKLY_ERA_AFTER, zip_case_curation, zip_daily_cases,
+                                   zip_dimension)
 from pathoflow.sources.tables import WW_LINEAGE_COLUMN, read_table, value_columns
 
 SARS2 = "sars2"
@@ -130,6 +131,34 @@ def ww_load_vs_cases(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS
         "site", "date", "copies", "smoothed", "cases_per_100k")
 
 
+def ascertainment_of(load: DataFrame, daily_cases: DataFrame) -> DataFrame:
+    """Reported cases of each site and week against those that its viral load stands for.
+
+    ``load`` holds (site, day, smoothed), ``daily_cases`` (site, day, cases).
+    What a unit of load means is learned from the weeks of daily reports.
+    """
+    weekly = (load.filter(F.col("smoothed").isNotNull()).groupBy("site", epiweek("day").alias("epiweek"))
+              .agg(F.avg(clip_at_zero(F.col("smoothed"))).alias("load"))
+              .join(daily_cases.groupBy("site", epiweek("day").alias("epiweek"))
+                    .agg(F.sum("cases").alias("reported")), ["site", "epiweek"]))
+    daily_era = F.col("epiweek") < epiweek(F.lit(WEEKLY_ERA_AFTER).cast("date"))
+    site = Window.partitionBy("site")
+    base = [F.sum(F.when(daily_era, F.col(c))).over(site) for c in ("reported", "load")]
+    return (weekly.withColumn("cases_per_load", F.try_divide(*base))
+            .withColumn("expected", F.col("load") * F.col("cases_per_load"))
+            .withColumn("ascertainment", F.try_divide("reported", "expected"))
+            .select("site", "epiweek", "load", "reported", "cases_per_load", "expected", "ascertainment"))
+
+
+def ww_case_ascertainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What part of the cases that wastewater suggests was reported, per site and week."""
+    load = ww_load_smoothed(spark, data_dir).select("site", F.col("sample_date").alias("day"), "smoothed")
+    plants = zip_dimension(spark, data_dir).select("ziptext", "plant")
+    cases = (zip_daily_cases(spark, data_dir).join(plants, "ziptext", "left")
+             .select(F.coalesce("plant", F.lit("Other")).alias("site"), "day", "cases"))
+    return ascertainment_of(load, cases)
+
+
 # ------------------------------------------------------- lineages in sewage
 
 def lineage_of_column(name: str) -> str:

@@ -17,6 +17,7 @@ shared file system the cluster reads.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from pathoflow.session import checkpoint_root
 
 COMMITS = "_commits"
+#: Tables of one job that are written at the same time.
+TABLES_AT_ONCE = 4
 
 
 class PublishConflict(RuntimeError):
@@ -107,8 +110,10 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     of each table that must not have changed (None: not published yet).
     """
     run_id = uuid4().hex
-    for name, df in tables.items():
-        df.write.parquet(f"{root}/{name}/run={run_id}")
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as writers:
+        written = [writers.submit(df.write.parquet, f"{root}/{name}/run={run_id}") for name, df in tables.items()]
+    for table in written:
+        table.result()
     return commit(spark, list(tables), root, run_id, builds_on)
 
 
