@@ -5,6 +5,10 @@ values from 1e-11 to 0.1), so the fit runs Levenberg-Marquardt on their
 logarithms.  The covariance is ``pinv(J'J) * RSS / (n - p)`` with ``J`` the
 Jacobian in the original parameters; sigma is the root of its diagonal.
 One series is fitted per call, inside ``applyInPandas`` grouped by lab.
+
+A series can leave a component without any effect; its parameters then drift
+towards zero or infinity.  They stop at ``MOST_LOG``, where the squares that
+the covariance needs are still finite numbers.
 """
 
 from __future__ import annotations
@@ -18,6 +22,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+#: Largest size of a parameter's natural logarithm.
+MOST_LOG = 300.0
+
+
 def _logistic(t, x0, r):
     with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
         return 1.0 / (1.0 + (1.0 / x0 - 1.0) * np.exp(-r * t))
@@ -40,7 +48,10 @@ def _jacobian_log(t, q, step=1e-6):
 
 
 def fit_mixture(t, y, start, max_iter: int = 400, tol: float = 1e-12):
-    """Return (theta, sigma, converged, rss) for one series."""
+    """Return (theta, sigma, converged, rss) for one series.
+
+    sigma is infinite if the series gives no finite covariance.
+    """
     t = np.asarray(t, float)
     y = np.asarray(y, float)
     q = np.log(np.asarray(start, float))
@@ -50,12 +61,12 @@ def fit_mixture(t, y, start, max_iter: int = 400, tol: float = 1e-12):
     converged = False
     for _ in range(max_iter):
         jac = _jacobian_log(t, q)
-        if not np.all(np.isfinite(jac)):
-            break
         jtj = jac.T @ jac
+        if not np.all(np.isfinite(jtj)):
+            break
         grad = jac.T @ resid
         step = np.linalg.lstsq(jtj + lam * np.diag(np.diag(jtj) + 1e-12), -grad, rcond=None)[0]
-        trial = q + step
+        trial = np.clip(q + step, -MOST_LOG, MOST_LOG)
         r_new = mixture(t, np.exp(trial)) - y
         rss_new = float(r_new @ r_new)
         if np.isfinite(rss_new) and rss_new < rss:
@@ -73,7 +84,10 @@ def fit_mixture(t, y, start, max_iter: int = 400, tol: float = 1e-12):
     theta = np.exp(q)
     jac_p = _jacobian_log(t, q) / theta
     dof = max(len(t) - len(theta), 1)
-    cov = np.linalg.pinv(jac_p.T @ jac_p) * rss / dof
+    information = jac_p.T @ jac_p
+    if not np.all(np.isfinite(information)):
+        return theta, np.full(len(theta), np.inf), converged, rss
+    cov = np.linalg.pinv(information) * rss / dof
     sigma = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     return theta, sigma, converged, rss
 

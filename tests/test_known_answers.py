@@ -164,6 +164,15 @@ def test_mixture_fit_recovers_a_known_curve():
     assert np.all(theta > 0) and sigma.shape == (10,)
 
 
+def test_mixture_fit_survives_components_without_effect():
+    from pathoflow.functions.mixture_fit import fit_mixture
+    start = np.array([0.01, 0.1, 0.003, 0.1, 2e-7, 0.1, 1e-9, 0.1, 1e-11, 0.05])
+    t = np.arange(1, 61, dtype=float)
+    for y in ((t % 10 == 0).astype(float), (t > 30).astype(float)):
+        theta, sigma, _, rss = fit_mixture(t, y, start)
+        assert np.all(np.isfinite(theta)) and np.isfinite(rss) and not np.any(np.isnan(sigma))
+
+
 def test_ct_bootstrap_matches_numpy_on_the_same_draws(spark):
     from pathoflow.plans.replicates import bootstrap_draws, ct_bootstrap_of
     rng = np.random.default_rng(3)
