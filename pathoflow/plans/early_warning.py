@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathoflow.plans.cases import DEFAULT_AS_OF, HOME_REGION
@@ -33,12 +33,21 @@ def lineage_first_detection(spark: SparkSession, data_dir: str, curated_root: st
 
 def lead_of(load: DataFrame, incidence: DataFrame) -> DataFrame:
     """Correlation of smoothed loads (site, date, smoothed) with the incidence
-    (site, date, rate) of every lag; ``best`` marks each site's highest."""
-    lags = F.sequence(F.lit(-MOST_LAG), F.lit(MOST_LAG))
-    pairs = (load.filter(F.col("smoothed").isNotNull())
-             .select("site", "date", "smoothed", F.explode(lags).alias("lag"))
-             .withColumn("date", F.date_add("date", F.col("lag")))
-             .join(incidence.filter(F.col("rate").isNotNull()), ["site", "date"]))
+    (site, date, rate) of every lag; ``best`` marks each site's highest.
+
+    Both sides meet by period, as long as the range of lags: a load's lags
+    reach into two periods at most, so it is sent twice, not once per lag.
+    """
+    def period(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (2 * MOST_LAG + 1))
+
+    periods = F.array_distinct(F.array(*[period(F.date_add("date", lag)) for lag in (-MOST_LAG, MOST_LAG)]))
+    loads = (load.filter(F.col("smoothed").isNotNull())
+             .select("site", "date", "smoothed", F.explode(periods).alias("period")))
+    rates = (incidence.filter(F.col("rate").isNotNull())
+             .select("site", F.col("date").alias("day"), "rate", period(F.col("date")).alias("period")))
+    pairs = (loads.join(rates, ["site", "period"]).withColumn("lag", F.datediff("day", "date"))
+             .filter(F.abs("lag") <= MOST_LAG))
     varied = (F.min("smoothed") < F.max("smoothed")) & (F.min("rate") < F.max("rate"))
     correlation = F.try_divide(F.covar_pop("smoothed", "rate"), F.stddev_pop("smoothed") * F.stddev_pop("rate"))
     lagged = pairs.groupBy("site", "lag").agg(

@@ -1,7 +1,9 @@
 """Physical-plan properties that matter at scale: filters reach the scans,
 aggregations combine map-side, and genomes are never sorted whole."""
 
-from pathoflow.plans import cases, coverage, genomes, wastewater
+import pytest
+
+from pathoflow.plans import cases, coverage, early_warning, genomes, wastewater
 
 
 def _plan(df) -> str:
@@ -10,6 +12,28 @@ def _plan(df) -> str:
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def _sent(df, column: str) -> int:
+    """How many shuffles carry a column."""
+    nodes = _plan(df).split("\n\n")
+    return sum(") Exchange\n" in node and f"{column}#" in node for node in nodes)
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins as Spark plans them for tables too large to send to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, usual)
+
+
+def test_load_rows_are_not_multiplied_by_lag_before_the_join(spark):
+    days = spark.range(9).selectExpr("'S' site", "date_add(date'2024-01-01', int(id)) date", "double(id) value")
+    load, rate = (days.withColumnRenamed("value", name) for name in ("smoothed", "rate"))
+    assert "[-28,-27" not in _plan(early_warning.lead_of(load, rate))
+
+
 def test_screen_filters_reach_the_genome_scan(spark, sf0001):
     plan = _plan(genomes.metadata_screen(spark, sf0001))
     scan = [line for line in plan.split("\n") if "PushedFilters" in line]
