@@ -34,6 +34,10 @@ def test_load_rows_are_not_multiplied_by_lag_before_the_join(spark):
     assert "[-28,-27" not in _plan(early_warning.lead_of(load, rate))
 
 
+def test_lineage_join_sends_no_long_text(spark, sf0001, large_tables):
+    assert _sent(genomes.lineage_join_validation(spark, sf0001), "authors") == 0
+
+
 def test_screened_genomes_are_sent_once(spark, sf0001, large_tables):
     assert _sent(genomes.metadata_screen(spark, sf0001), "authors") == 1
 
