@@ -2,11 +2,11 @@
 
 Metadata rows and lineage calls arrive as two streams, in any order; a call
 may arrive before or after its genome.  Each metadata batch is screened and
-attributed against the curated lists (static joins) and stored with a digest
-of its raw row; each call batch is stored with its sample key.  Both are kept in
-buckets by sample key.  The curated table has the same buckets, and those in
-which something arrived are curated anew, so a late call attaches to an early
-genome and vice versa.  Recency is anchored at the newest screened collection
+stored with a hash of its raw row; each call batch is stored with its sample key.
+Both are kept in buckets by sample key, repeated rows included.  The curated table
+has the same buckets, and those in which something arrived are curated anew: the
+rows of a sample key come together once, where repeats collapse and labs are
+attributed, so a late call attaches to an early genome and vice versa.  Recency is anchored at the newest screened collection
 date seen, computed when the table is read.  Where a sample key repeats on
 either side, its genomes are withheld and the key is reported instead of failing
 the stream.
@@ -14,60 +14,58 @@ the stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathoflow.functions.columns import clean_zip, epiweek, parse_iso_date, sample_key
 from pathoflow.plans.genomes import (COMPANY, CURATED_SEQUENCE_COLUMNS, FAILED_CALLS,
-                                     GENOME_COLUMNS, attribute, screen)
+                                     GENOME_COLUMNS, attribute, row_hash, screen)
 from pathoflow.sources.tables import read_table
 from pathoflow.streaming.buckets import BucketedTable, hash_bucket
 from pathoflow.streaming.common import run_until_caught_up, state_dir, stream_table
 
-GENOME_SCHEMA = ("key STRING, row_digest STRING, id STRING, collection_date DATE, "
-                 "zipcode STRING, sequencer STRING, provider STRING, state STRING")
+GENOME_SCHEMA = ("key STRING, row_hash LONG, id STRING, collection_date DATE, "
+                 "zipcode STRING, originating_lab STRING, _company BOOLEAN, state STRING")
 CALL_SCHEMA = "key STRING, taxon STRING, lineage STRING"
 SERVED_SCHEMA = ("key STRING, side STRING, id STRING, collection_date DATE, zipcode STRING, epiweek DATE, "
                  "sequencer STRING, provider STRING, lineage STRING, state STRING")
 
 
 def screened_batch(batch: DataFrame, lists: DataFrame) -> DataFrame:
-    """Screen, clean and attribute one batch of raw metadata rows."""
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in GENOME_COLUMNS])), 256)
-    folded = (batch.withColumn("row_digest", digest)
-              .dropDuplicates(["row_digest"])
-              .withColumn("_company", F.coalesce(F.col("authors") == COMPANY, F.lit(False)))
-              .drop("authors"))
-    s = (screen(folded, lists)
-         .withColumn("collection_date", parse_iso_date("collection_date"))
-         .withColumn("zipcode", clean_zip("zipcode"))
-         .withColumn("key", sample_key("id")))
-    return attribute(s, lists).select("key", "row_digest", "id", "collection_date", "zipcode",
-                                      "sequencer", "provider", "state")
+    """Screen and clean one batch of raw metadata rows."""
+    hashed = (batch.withColumn("row_hash", row_hash(GENOME_COLUMNS))
+              .withColumn("_company", F.coalesce(F.col("authors") == COMPANY, F.lit(False))))
+    return (screen(hashed, lists)
+            .withColumn("collection_date", parse_iso_date("collection_date"))
+            .withColumn("zipcode", clean_zip("zipcode"))
+            .withColumn("key", sample_key("id"))
+            .select(*[c.split()[0] for c in GENOME_SCHEMA.split(", ")]))
 
 
 def call_batch(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates().select(sample_key("taxon").alias("key"), "taxon", "lineage")
+    return batch.select(sample_key("taxon").alias("key"), "taxon", "lineage")
 
 
-def repeated_sample_keys_of(genomes: DataFrame, calls: DataFrame) -> DataFrame:
-    """Keys on two or more distinct rows of either side, with the side."""
-    g = (genomes.groupBy("key").agg(F.countDistinct("row_digest").alias("rows"))
-         .filter(F.col("rows") > 1).select("key", F.lit("genome").alias("side")))
-    c = (calls.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
-         .filter(F.col("rows") > 1).select("key", F.lit("call").alias("side")))
-    return g.unionByName(c)
+def curated_and_repeated(genomes: DataFrame, calls: DataFrame, lists: DataFrame) -> DataFrame:
+    """Curated rows, and for each repeated sample key a row that names the side it repeats on.
 
-
-def curated_and_repeated(genomes: DataFrame, calls: DataFrame) -> DataFrame:
-    """Curated rows, and for each repeated sample key a row that names the side it repeats on."""
-    repeated = repeated_sample_keys_of(genomes, calls)
-    kept = genomes.join(repeated.select("key").distinct(), "key", "left_anti")
-    table = (kept.join(calls.select("key", "lineage"), "key", "left")
-             .filter(F.col("lineage").isNull() | ~F.col("lineage").isin(*FAILED_CALLS))
-             .withColumn("epiweek", epiweek("collection_date")))
+    A key repeats if its rows differ; exact repeats of a row count once.
+    """
+    def one_per_key(rows: DataFrame, hashed: Column, repeats: str) -> DataFrame:
+        return rows.groupBy("key").agg(*[F.first(c).alias(c) for c in rows.columns if c != "key"],
+                                       (F.min(hashed) != F.max(hashed)).alias(repeats))
+
+    attributed = attribute(one_per_key(genomes, F.col("row_hash"), "genome_repeats"), lists)
+    called = one_per_key(calls, row_hash(["taxon", "lineage"]), "call_repeats").drop("taxon")
+    sides = F.array_compact(F.array(F.when(F.col("genome_repeats"), F.lit("genome")),
+                                    F.when(F.col("call_repeats"), F.lit("call"))))
+    curated = F.col("id").isNotNull() & (F.col("lineage").isNull() | ~F.col("lineage").isin(*FAILED_CALLS))
     columns = [c.split()[0] for c in SERVED_SCHEMA.split(", ")]
-    return table.unionByName(repeated, allowMissingColumns=True).select(*columns)
+    return (attributed.join(called, "key", "full")
+            .withColumn("epiweek", epiweek("collection_date"))
+            .withColumn("side", F.explode_outer(sides))
+            .filter(F.col("side").isNotNull() | curated)
+            .select("key", "side", *[F.when(F.col("side").isNull(), F.col(c)).alias(c) for c in columns[2:]]))
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTable, BucketedTable]:
@@ -75,7 +73,7 @@ def _tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTabl
         ("genomes", GENOME_SCHEMA), ("calls", CALL_SCHEMA), ("sequences", SERVED_SCHEMA)))
 
 
-def upsert_sequences(spark: SparkSession, root: str) -> None:
+def upsert_sequences(spark: SparkSession, root: str, lists: DataFrame) -> None:
     """Curate the buckets in which genomes or calls have changed since they were last curated.
 
     A genome and its call have the same sample key and so the same bucket.
@@ -86,29 +84,28 @@ def upsert_sequences(spark: SparkSession, root: str) -> None:
                  for b in genome_places.keys() | call_places.keys()}
     changed = {b: source for b, source in made_from.items() if b not in served or served[b][1] != source}
     if changed:
-        rows = curated_and_repeated(genomes.read(list(changed)), calls.read(list(changed)))
+        rows = curated_and_repeated(genomes.read(list(changed)), calls.read(list(changed)), lists)
         sequences.replace(1 + (sequences.newest_update() or 0), rows, hash_bucket("key"), changed)
 
 
 def ingest_genome_streams(spark: SparkSession, data_dir: str, state_root: str | None = None,
                           max_files_per_trigger: int | None = None) -> str:
     """Process all arrived metadata rows and calls; returns the state folder."""
-    root = state_dir(spark, "genome_curation_stream", data_dir, state_root)
+    root = state_dir(spark, "genome_curation_stream", data_dir, state_root) + "/rows"
     lists = read_table(spark, data_dir, "sample_lists")
     genomes, calls, _ = _tables(spark, root)
 
     def handle_genomes(batch: DataFrame, batch_id: int) -> None:
-        genomes.merge(batch_id, screened_batch(batch, lists), hash_bucket("key"),
-                      lambda rows: rows.dropDuplicates(["row_digest"]))
+        genomes.merge(batch_id, screened_batch(batch, lists), hash_bucket("key"), lambda rows: rows)
 
     def handle_calls(batch: DataFrame, batch_id: int) -> None:
-        calls.merge(batch_id, call_batch(batch), hash_bucket("key"), lambda rows: rows.dropDuplicates())
+        calls.merge(batch_id, call_batch(batch), hash_bucket("key"), lambda rows: rows)
 
     run_until_caught_up(stream_table(spark, data_dir, "genome_metadata", max_files_per_trigger),
                         f"{root}/checkpoint_genomes", handle_genomes, "genome_stream_metadata")
     run_until_caught_up(stream_table(spark, data_dir, "lineage_calls", max_files_per_trigger),
                         f"{root}/checkpoint_calls", handle_calls, "genome_stream_calls")
-    upsert_sequences(spark, root)
+    upsert_sequences(spark, root, lists)
     return root
 
 

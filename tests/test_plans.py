@@ -4,6 +4,8 @@ aggregations combine map-side, and genomes are never sorted whole."""
 import pytest
 
 from pathoflow.plans import cases, coverage, early_warning, genomes, wastewater
+from pathoflow.sources.tables import read_table
+from pathoflow.streaming.genomes import screened_batch
 
 
 def _plan(df) -> str:
@@ -34,6 +36,11 @@ def test_load_rows_are_not_multiplied_by_lag_before_the_join(spark):
     assert "[-28,-27" not in _plan(early_warning.lead_of(load, rate))
 
 
+def test_stream_batches_are_screened_where_they_arrive(spark, sf0001, large_tables):
+    batch, lists = (read_table(spark, sf0001, name) for name in ("genome_metadata", "sample_lists"))
+    assert _sent(screened_batch(batch, lists), "originating_lab") == 0
+
+
 def test_lineage_join_sends_no_long_text(spark, sf0001, large_tables):
     assert _sent(genomes.lineage_join_validation(spark, sf0001), "authors") == 0
 
