@@ -83,3 +83,9 @@ def test_zip_cases_are_read_once(spark, sf0001):
     scans = [line for line in _plan(cases.zip_case_curation(spark, sf0001)).split("\n")
              if "Location" in line and "zip_case_reports" in line]
     assert len(scans) == 1
+
+
+def test_genomes_meet_in_as_many_partitions_as_the_session_shuffles_to(spark, sf0001):
+    """Merged into a few large partitions, many genomes would not fit in memory where they are sorted."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert genomes.genome_curation(spark, sf0001).rdd.getNumPartitions() == partitions
