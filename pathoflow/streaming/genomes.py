@@ -14,12 +14,12 @@ the stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathoflow.functions.columns import clean_zip, epiweek, parse_iso_date, sample_key
 from pathoflow.plans.genomes import (COMPANY, CURATED_SEQUENCE_COLUMNS, FAILED_CALLS,
-                                     GENOME_COLUMNS, attribute, row_hash, screen)
+                                     GENOME_COLUMNS, attribute, gathered, row_hash, screen)
 from pathoflow.sources.tables import read_table
 from pathoflow.streaming.buckets import BucketedTable, hash_bucket
 from pathoflow.streaming.common import run_until_caught_up, state_dir, stream_table
@@ -51,12 +51,12 @@ def curated_and_repeated(genomes: DataFrame, calls: DataFrame, lists: DataFrame)
 
     A key repeats if its rows differ; exact repeats of a row count once.
     """
-    def one_per_key(rows: DataFrame, hashed: Column, repeats: str) -> DataFrame:
-        return rows.groupBy("key").agg(*[F.first(c).alias(c) for c in rows.columns if c != "key"],
-                                       (F.min(hashed) != F.max(hashed)).alias(repeats))
+    def one_per_key(rows: DataFrame, repeats: str) -> DataFrame:
+        return gathered(rows).groupBy("key").agg(*[F.first(c).alias(c) for c in rows.columns if c != "key"],
+                                                 (F.count(F.lit(1)) > 1).alias(repeats))
 
-    attributed = attribute(one_per_key(genomes, F.col("row_hash"), "genome_repeats"), lists)
-    called = one_per_key(calls, row_hash(["taxon", "lineage"]), "call_repeats").drop("taxon")
+    attributed = attribute(one_per_key(genomes, "genome_repeats"), lists)
+    called = one_per_key(calls, "call_repeats").drop("taxon")
     sides = F.array_compact(F.array(F.when(F.col("genome_repeats"), F.lit("genome")),
                                     F.when(F.col("call_repeats"), F.lit("call"))))
     curated = F.col("id").isNotNull() & (F.col("lineage").isNull() | ~F.col("lineage").isin(*FAILED_CALLS))

@@ -5,7 +5,7 @@ import pytest
 
 from pathoflow.plans import cases, coverage, early_warning, genomes, wastewater
 from pathoflow.sources.tables import read_table
-from pathoflow.streaming.genomes import screened_batch
+from pathoflow.streaming.genomes import call_batch, curated_and_repeated, screened_batch
 
 
 def _plan(df) -> str:
@@ -89,3 +89,9 @@ def test_genomes_meet_in_as_many_partitions_as_the_session_shuffles_to(spark, sf
     """Merged into a few large partitions, many genomes would not fit in memory where they are sorted."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert genomes.genome_curation(spark, sf0001).rdd.getNumPartitions() == partitions
+
+
+def test_streamed_genomes_meet_in_as_many_partitions_as_the_session_shuffles_to(spark, sf0001):
+    batch, calls, lists = (read_table(spark, sf0001, n) for n in ("genome_metadata", "lineage_calls", "sample_lists"))
+    rows = curated_and_repeated(screened_batch(batch, lists), call_batch(calls), lists)
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
