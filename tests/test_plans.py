@@ -95,3 +95,9 @@ def test_streamed_genomes_meet_in_as_many_partitions_as_the_session_shuffles_to(
     batch, calls, lists = (read_table(spark, sf0001, n) for n in ("genome_metadata", "lineage_calls", "sample_lists"))
     rows = curated_and_repeated(screened_batch(batch, lists), call_batch(calls), lists)
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_meet_by_sample_key_before_they_are_grouped(spark):
+    """Nearly every key has one row: a task that reads a large file could not hold the keys of all its rows."""
+    calls = spark.createDataFrame([("GENO-1", "V.1"), ("GENO-2", "V.2")], "taxon string, lineage string")
+    assert _sent(genomes.keys_of_rows(calls, "taxon"), "row") == 1
