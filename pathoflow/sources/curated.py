@@ -71,7 +71,11 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _take_name(spark: SparkSession, written: str, name: str) -> bool:
-    """Rename a folder; false if the new name is taken, also by a run at the same moment."""
+    """Rename a folder; false if the new name is taken, also by a run at the same moment.
+
+    Local file systems look for the new name before they rename.  If another run
+    takes it in between, they move the folder into the other one instead.
+    """
     hadoop = spark._jvm.org.apache.hadoop.fs
     source, target = hadoop.Path(written), hadoop.Path(name)
     files = hadoop.FileContext.getFileContext(source.toUri(), spark._jsc.hadoopConfiguration())
@@ -83,7 +87,7 @@ def _take_name(spark: SparkSession, written: str, name: str) -> bool:
         if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
             raise
         return False
-    return True
+    return not files.util().exists(hadoop.Path(target, source.getName()))
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -130,7 +134,8 @@ def commit(spark: SparkSession, tables: list[str], root: str, run_id: str,
             raise PublishConflict(changed, run_id)
         record = spark.createDataFrame([(seq, run_id, n, c) for n, c in counts],
                                        "seq LONG, run_id STRING, table_name STRING, rows LONG")
-        written = f"{root}/_pending/run={run_id}-{seq}"
+        # Readers pass over names with an underscore, should the record end up in another run's.
+        written = f"{root}/_pending/run={run_id}-{seq}/_{run_id}-{seq}"
         record.coalesce(1).write.mode("overwrite").json(written)
         if _take_name(spark, written, f"{root}/{COMMITS}/seq={seq:012d}"):
             return spark.createDataFrame(counts, "table_name STRING, rows LONG")

@@ -40,6 +40,24 @@ def test_jobs_that_commit_at_once_all_succeed(spark, tmp_path, monkeypatch):
     assert values(spark, root, "left") == values(spark, root, "right") and len(values(spark, root, "left")) == 1
 
 
+def test_only_one_of_many_takes_a_name(spark, tmp_path):
+    jobs, rounds = 8, 100
+    together = Barrier(jobs)
+
+    def take(job, turn):
+        written = tmp_path / f"{turn}" / f"_job{job}"
+        written.mkdir(parents=True)
+        (written / "record").write_text(f"{job}")
+        together.wait(60)
+        return curated._take_name(spark, str(written), str(tmp_path / f"{turn}" / "name"))
+
+    with ThreadPoolExecutor(jobs) as pool:
+        for turn in range(rounds):
+            taken = list(pool.map(take, range(jobs), [turn] * jobs))
+            assert taken.count(True) == 1
+            assert (tmp_path / f"{turn}" / "name" / "record").read_text() == f"{taken.index(True)}"
+
+
 def test_a_result_on_an_outdated_table_is_kept_but_not_published(spark, tmp_path):
     root = str(tmp_path)
     curated.publish(spark, {"a": table(spark, 1)}, root, builds_on={"a": None})
